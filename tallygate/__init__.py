@@ -5,6 +5,7 @@ from tallygate.operators.validation import Validation, validate_not_null, valida
 from tallygate.plans.reconciliation.run import Reconciliation, RunReport, reconcile, reconcile_files
 from tallygate.session import build_session
 from tallygate.sources.csv_files import read_csv
+from tallygate.sources.folders import workspace
 
 __all__ = [
     "ConfigError",
@@ -21,4 +22,5 @@ __all__ = [
     "reconcile_files",
     "validate_not_null",
     "validate_unique",
+    "workspace",
 ]

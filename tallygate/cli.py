@@ -11,6 +11,7 @@ from tallygate.catalog import jobs
 from tallygate.errors import TallygateError
 from tallygate.plans.reconciliation.run import DUPLICATE_POLICIES, reconcile_files
 from tallygate.session import build_session
+from tallygate.sources.folders import workspace
 from tallygate.sources.stored import publish_version
 
 logger = logging.getLogger("tallygate")
@@ -32,8 +33,9 @@ def _reconcile(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(), jobs()[options.job]
     keeps_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, f"{options.output}/tables") if keeps_tables else job(spark, options.data)
-    logger.info("Result written to %s", publish_version(spark, f"{options.output}/result", result.write.parquet))
+    with workspace(spark):
+        result = job(spark, options.data, f"{options.output}/tables") if keeps_tables else job(spark, options.data)
+        logger.info("Result written to %s", publish_version(spark, f"{options.output}/result", result.write.parquet))
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -53,3 +53,8 @@ def unquote(field: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The value of a raw data field. An empty one, quoted or not, is null."""
     return F.when(~field.isin("", '""'), unquote(field))
+
+
+def integer_value(value: Column) -> Column:
+    """The number that a value spells, or null. A plain cast would also take spaces, signs and fractions."""
+    return F.when(spelled_as(value, INTEGER), value.try_cast("bigint"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygate.functions.columns import named
+
 # How a missing value and the gap between two items are written.
 NULL_TEXT = "None"
 SEPARATOR = ", "
@@ -30,7 +32,7 @@ def _quote(item: Column) -> Column:
 def row_to_text(columns: Sequence[str]) -> Column:
     """Some columns of a row as ``"barcode": 41, "order_id": None``: no braces, and values unquoted."""
     fields = (
-        F.concat(F.lit(f'"{name}": '), F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT)))
+        F.concat(F.lit(f'"{name}": '), F.coalesce(named(name).cast("string"), F.lit(NULL_TEXT)))
         for name in columns
     )
     return F.concat_ws(SEPARATOR, *fields)

@@ -19,16 +19,6 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
-def hour_of(column: str) -> Column:
-    """The start of the clock hour."""
-    return day_of(column).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(column))
-
-
-def minute_number(column: str) -> Column:
-    """Whole minutes since 1970, counted downwards before it."""
-    return F.unix_date(day_of(column)).cast("bigint") * 1440 + F.hour(column) * 60 + F.minute(column)
-
-
 def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
 

@@ -1,49 +1,58 @@
-"""Connected components and distances among nodes that are tied together by shared links.
+"""Connected components of nodes that are tied together by shared links.
 
-A graph is given as ``memberships``: rows of an integer ``node`` and a ``link`` of any type. All nodes of a
-link are neighbours, but their pairs are never formed, so a link may hold any share of the nodes.
+A graph is given as ``memberships``: rows of the integers ``node`` and ``link``. All nodes of a link are
+neighbours, but their pairs are never formed, so a link may hold any share of the nodes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallygate.operators import small_graphs
 from tallygate.operators.joins import spread_join
-from tallygate.sources.folders import materialize, scratch_folder
+from tallygate.sources.folders import materialize, workspace
+
+# The largest piece of a graph, in edges or memberships, that one task is left to solve.
+PIECE_SIZE = 200_000
+
 
+def shared_links(memberships: DataFrame) -> DataFrame:
+    """Each ``link`` of two or more nodes, with the lowest of them as its ``hub``."""
+    ends = memberships.groupBy("link").agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
+    return ends.filter("hub < highest").drop("highest")
 
-def connected_components(memberships: DataFrame, edges_per_task: int = small_graphs.EDGES_PER_TASK) -> DataFrame:
+
+def connected_components(
+    memberships: DataFrame, links: DataFrame | None = None, piece_size: int = PIECE_SIZE
+) -> DataFrame:
     """Each ``node`` that has a neighbour, with its ``component``, named by one of that component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into one of
     its neighbours, so the number of passes grows with the logarithm of a component's size and not with the
-    length of its chains. Once at most ``edges_per_task`` edges are left, one task finishes them.
+    length of its chains. Once at most ``piece_size`` edges are left, one task finishes them.
+
+    A caller that has stored the :func:`shared_links` already can pass them as ``links``.
     """
-    with scratch_folder(memberships.sparkSession, "components") as scratch:
-        hubs = memberships.groupBy("link").agg(F.min("node").alias("low"), F.max("node").alias("_highest"))
-        spokes = spread_join(memberships, hubs.filter("low < _highest"), ["link"]).filter("low < node")
-        edges = materialize(spokes.selectExpr("low", "node AS high").distinct(), scratch)
+    with workspace(memberships.sparkSession) as keep:
+        spokes = spread_join(memberships, shared_links(memberships) if links is None else links, ["link"])
+        edges = materialize(spokes.filter("hub < node").selectExpr("hub AS low", "node AS high").distinct())
 
         merges = []
-        while not merges or edges.count() > edges_per_task:
-            merges.append(materialize(_choose_neighbours(edges, seed=len(merges)), scratch))
-            edges = materialize(_contract(edges, merges[-1]), scratch)
+        while not merges or edges.count() > piece_size:
+            merges.append(materialize(_choose_neighbours(edges, seed=len(merges))))
+            edges = materialize(_contract(edges, merges[-1]))
 
         labels = edges.groupBy().applyInPandas(small_graphs.components, "node bigint, component bigint")
         for merge in reversed(merges):
-            labels = spread_join(merge, labels.toDF("target", "component"), ["target"], "left").select(
-                "node", F.coalesce("component", "target").alias("component")
-            )
-        return materialize(labels)
+            labelled = spread_join(merge, labels.toDF("target", "component"), ["target"], "left")
+            labels = labelled.select("node", F.coalesce("component", "target").alias("component"))
+        return keep(labels)
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``target``: the first of itself and its neighbours in an order that depends on ``seed``."""
-    # The first pass goes by id, which folds the star around each link's lowest node in one step.
+    # The first pass goes by id, which folds the star around each hub in one step.
     precedence = F.xxhash64("neighbour", F.lit(seed)) if seed else F.col("neighbour")
     around = edges.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, neighbour)")
     return around.groupBy("node").agg(F.min_by("neighbour", precedence).alias("target"))
@@ -51,26 +60,26 @@ def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = spread_join(edges, merge.toDF("low", "one"), ["low"])
-    moved = spread_join(moved, merge.toDF("high", "other"), ["high"], probe=edges)
-    return moved.filter("one != other").selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct()
+    moved = spread_join(moved, merge.toDF("high", "other"), ["high"], probe=edges).filter("one != other")
+    return moved.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct()
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that some source node reaches, with the fewest ``hops`` and the lowest ``source`` that near.
+def split_by_size(memberships: DataFrame, piece_size: int = PIECE_SIZE) -> tuple[GroupedData, DataFrame]:
+    """Part stored memberships, which may have further columns, by the size of their component.
 
-    A breadth-first search from all sources at once. The neighbours of one ring lie in the rings next to it,
-    so only the last two are needed to tell which nodes are new.
+    Components of up to ``piece_size`` rows are hashed, whole, into groups of about that size, for tasks to
+    solve. The rows of the larger ones are returned apart and must be solved by joins.
     """
-    with scratch_folder(memberships.sparkSession, "distances") as scratch:
-        memberships = materialize(memberships, scratch)
-        rings = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct(), scratch)]
-        while not rings[-1].isEmpty():
-            links = spread_join(memberships, rings[-1], ["node"]).groupBy("link").agg(F.min("source").alias("source"))
-            reached = spread_join(memberships, links, ["link"]).selectExpr("node", f"{len(rings)} AS hops", "source")
-            nearest = (
-                reduce(DataFrame.union, rings[-2:], reached)
-                .groupBy("node")
-                .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            )
-            rings.append(materialize(nearest.filter(F.col("hops") == len(rings)), scratch))
-        return materialize(reduce(DataFrame.union, rings))
+    components = connected_components(memberships.select("node", "link"), piece_size=piece_size)
+    labelled = spread_join(memberships, components, ["node"], "left")
+    small = labelled.withColumn("component", F.coalesce("component", "node"))
+    oversized = memberships.limit(0)
+    row_count = memberships.count()
+    if row_count > piece_size:
+        labelled = materialize(small)
+        large = materialize(labelled.groupBy("component").count().filter(F.col("count") > piece_size))
+        small = spread_join(labelled, large, ["component"], "left_anti")
+        oversized = materialize(spread_join(labelled, large, ["component"], "left_semi").drop("component"))
+
+    groups = max(memberships.sparkSession.sparkContext.defaultParallelism, row_count // max(piece_size, 1))
+    return small.groupBy(F.pmod(F.xxhash64("component"), F.lit(groups))), oversized

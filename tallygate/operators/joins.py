@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallygate.errors import InputError
-from tallygate.operators.skew import hot_keys, is_small
+from tallygate.functions.columns import named
+from tallygate.operators.skew import gets_broadcast, hot_keys, reads_little
 
 _SALT = "_salt"
 _KEEPS_UNMATCHED = ("left", "left_anti")
@@ -28,6 +29,12 @@ def require_comparable(left: DataFrame, right: DataFrame, key: str) -> None:
         raise InputError(f"Unable to join on {key}: {types[0].simpleString()} against {types[1].simpleString()}.")
 
 
+def _matchable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    for key in keys:
+        rows = rows.filter(named(key).isNotNull())
+    return rows
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -35,7 +42,7 @@ def join_on(
     if not null_safe:
         return left.join(right, list(keys), how)
     aliases = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
@@ -57,9 +64,9 @@ def spread_join(
     cheap table in which the same keys are hot, such as the one it was derived from.
     """
     probe = rows if probe is None else probe
-    if not null_safe and how not in _KEEPS_UNMATCHED:
-        probe = probe.dropna(subset=list(keys))
-    hot = None if is_small(lookup) else hot_keys(probe, keys)
+    hot = None
+    if not reads_little(probe) and not gets_broadcast(lookup):
+        hot = hot_keys(probe if null_safe or how in _KEEPS_UNMATCHED else _matchable(probe, keys), keys)
     if hot is None:
         return join_on(rows, lookup, keys, how, null_safe)
 
@@ -76,7 +83,7 @@ def pair_join(
 
     Keys that are hot on the right, as judged by ``probe`` if given, are joined with the sides swapped.
     """
-    crowded = hot_keys((right if probe is None else probe).dropna(subset=list(keys)), keys)
+    crowded = hot_keys(_matchable(right if probe is None else probe, keys), keys)
     if crowded is None:
         return spread_join(left, right, keys, how)
     few, many = left.filter(crowded), right.filter(crowded)

@@ -1,4 +1,4 @@
-"""Maximum bipartite matching: give as many takers as possible one item each, and no item twice."""
+"""Maximum matching in a graph of memberships as in ``components``: one link for as many nodes as possible."""
 
 from __future__ import annotations
 
@@ -8,87 +8,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators import small_graphs
-from tallygate.operators.components import connected_components
+from tallygate.operators.components import PIECE_SIZE, split_by_size
 from tallygate.operators.joins import spread_join
-from tallygate.sources.folders import materialize, scratch_folder
+from tallygate.sources.folders import materialize, workspace
 
 
-def maximum_matching(edges: DataFrame, edges_per_task: int = small_graphs.EDGES_PER_TASK) -> DataFrame:
-    """A largest subset of the distinct integer ``taker``-``item`` edges in which no end occurs twice.
+def maximum_matching(memberships: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """A largest subset of the distinct memberships in which no ``node`` and no ``link`` occurs twice.
 
-    Ends with a single edge are matched first, which is always safe and dissolves the stars around hot items.
-    The rest falls into independent components. Those of at most ``edges_per_task`` edges are solved inside
-    tasks; larger ones by the same method as a loop of joins. Both are exact.
+    A link that is some node's only one goes to such a node. That is always safe, and it dissolves the star
+    around a hot link. The rest falls into independent components: small ones are solved inside tasks, and
+    those beyond ``piece_size`` by the same method as a loop of joins. Both ways are exact.
     """
-    with scratch_folder(edges.sparkSession, "matching") as scratch:
-        edges = materialize(edges.select("taker", "item"), scratch)
-        matched = []
-        for end, other in (("taker", "item"), ("item", "taker")):
-            matched.append(materialize(_only_choices(edges, end, other), scratch))
-            edges = spread_join(edges, matched[-1].select(other), [other], "left_anti")
-            edges = materialize(edges, scratch)
+    with workspace(memberships.sparkSession) as keep:
+        memberships = materialize(memberships.select("node", "link"))
+        choices = memberships.groupBy("node").agg(F.count("*").alias("choices"), F.min("link").alias("link"))
+        forced = materialize(choices.filter("choices = 1").groupBy("link").agg(F.min("node").alias("node")))
+        rest = materialize(spread_join(memberships, forced.select("link"), ["link"], "left_anti"))
 
-        components = connected_components(edges.selectExpr("taker AS node", "item AS link"), edges_per_task)
-        edges = spread_join(edges, components.toDF("taker", "component"), ["taker"], "left")
-        edges = materialize(edges.withColumn("component", F.coalesce("component", "taker")), scratch)
-        edge_count = edges.count()
-        if edge_count > edges_per_task:
-            large = edges.groupBy("component").count().filter(F.col("count") > edges_per_task).drop("count")
-            oversized = materialize(spread_join(edges, large, ["component"], "left_semi").drop("component"), scratch)
-            matched.append(_match_by_joins(oversized, scratch))
-            edges = spread_join(edges, large, ["component"], "left_anti")
+        pieces, oversized = split_by_size(rest, piece_size)
+        matched = pieces.applyInPandas(small_graphs.matching, "node bigint, link bigint")
+        return keep(matched.unionByName(forced).unionByName(_match_by_joins(oversized)))
 
-        bins = max(edges.sparkSession.sparkContext.defaultParallelism, edge_count // max(edges_per_task, 1))
-        binned = edges.groupBy(F.pmod(F.xxhash64("component"), F.lit(bins)))
-        matched.append(binned.applyInPandas(small_graphs.matching, "taker bigint, item bigint"))
-        return materialize(reduce(DataFrame.unionByName, matched).select("taker", "item"))
 
-
-def _only_choices(edges: DataFrame, end: str, other: str) -> DataFrame:
-    """Match each ``other`` that is the only choice of some ``end`` with the lowest such one."""
-    choices = edges.groupBy(end).agg(F.count("*").alias("choices"), F.min(other).alias(other))
-    return choices.filter("choices = 1").groupBy(other).agg(F.min(end).alias(end))
-
-
-def _match_by_joins(edges: DataFrame, scratch: str) -> DataFrame:
+def _match_by_joins(memberships: DataFrame) -> DataFrame:
     """Flip alternating paths until none is left, at which point the matching is largest (Berge, 1957)."""
-    matching = edges.select("taker", "item").limit(0)
-    while flipped := _flipped_edges(_grow_trees(edges, matching, scratch), scratch):
-        gained = reduce(DataFrame.union, flipped)
-        matching = materialize(matching.join(gained, "taker", "left_anti").unionByName(gained), scratch)
+    matching = memberships.select("node", "link").limit(0)
+    while paths := _trace_paths(_grow_trees(memberships, matching)):
+        gained = reduce(DataFrame.union, paths)
+        matching = materialize(matching.join(gained, "node", "left_anti").unionByName(gained))
     return matching
 
 
-def _grow_trees(edges: DataFrame, matching: DataFrame, scratch: str) -> list[DataFrame]:
-    """Search from all unmatched takers at once, each claiming items for a tree of its own.
+def _grow_trees(memberships: DataFrame, matching: DataFrame) -> list[DataFrame]:
+    """Search from all unmatched nodes at once, each claiming links for a tree of its own.
 
-    A level has one row per newly reached ``item``: the ``taker`` it was reached from, the tree's ``root``,
-    and the ``holder`` who has it now, if any. A tree stops growing when it finds an item without a holder.
+    A level has one row per newly reached ``link``: the ``node`` it was reached from, the tree's ``root``,
+    and the ``holder`` who has it now, if any. A tree stops growing when it finds a link without a holder.
     """
-    holders = matching.selectExpr("item", "taker AS holder")
-    frontier = edges.select("taker").distinct().join(matching, "taker", "left_anti").withColumn("root", F.col("taker"))
+    holders = matching.selectExpr("link", "node AS holder")
+    frontier = memberships.selectExpr("node", "node AS root").distinct().join(matching, "node", "left_anti")
+    any_claim = F.min_by(F.struct("node", "root"), F.xxhash64("node", "link")).alias("claim")
     levels = []
     while not frontier.isEmpty():
-        claims = spread_join(edges, frontier, ["taker"]).groupBy("item").agg(F.min_by(
-            F.struct("taker", "root"), F.xxhash64("taker", "item")).alias("claim"))
-        level = materialize(claims.select("item", "claim.*").join(holders, "item", "left"), scratch)
+        claims = spread_join(memberships, frontier, ["node"]).groupBy("link").agg(any_claim)
+        level = materialize(claims.select("link", "claim.*").join(holders, "link", "left"))
         levels.append(level)
-        edges = materialize(spread_join(edges, level.select("item"), ["item"], "left_anti"), scratch)
+        memberships = materialize(spread_join(memberships, level.select("link"), ["link"], "left_anti"))
         finished = level.filter("holder IS NULL").select("root").distinct()
-        frontier = spread_join(level, finished, ["root"], "left_anti").selectExpr("holder AS taker", "root")
+        frontier = spread_join(level, finished, ["root"], "left_anti").selectExpr("holder AS node", "root")
     return levels
 
 
-def _flipped_edges(levels: list[DataFrame], scratch: str) -> list[DataFrame]:
-    """Walk from one free item of each tree back to its root, and return the edges that become matched."""
-    flipped = []
+def _trace_paths(levels: list[DataFrame]) -> list[DataFrame]:
+    """Walk from one free link of each tree back to its root, and return the memberships that become matched."""
+    steps = []
     for level in reversed(levels):
-        free = level.filter("holder IS NULL").groupBy("root").agg(F.min(F.struct("taker", "item")).alias("edge"))
-        step = free.select("edge.*")
-        if flipped:
-            given_up = level.join(flipped[-1].selectExpr("taker AS holder"), "holder", "left_semi")
-            step = step.union(given_up.select("taker", "item"))
-        step = materialize(step, scratch)
-        if not step.isEmpty():
-            flipped.append(step)
-    return flipped
+        free = level.filter("holder IS NULL").groupBy("root").agg(F.min(F.struct("node", "link")).alias("end"))
+        step = free.select("end.*")
+        if steps:
+            given_up = level.join(steps[-1].selectExpr("node AS holder"), "holder", "left_semi")
+            step = step.union(given_up.select("node", "link"))
+        if steps or not step.isEmpty():
+            steps.append(materialize(step))
+    return steps

@@ -1,13 +1,17 @@
-"""Runs of consecutive integers."""
+"""Sets of integers as ranges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.operators.ordered import along, running_sum
 from tallygate.sources.folders import materialize
 
+_MAX_BLOCKS = 10_000
+
 
 def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) -> DataFrame:
     """The maximal runs among distinct, non-null integers: ``first``, ``last`` and ``length``.
@@ -32,3 +36,22 @@ def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) ->
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"))
     )
     return pieces.filter(~at_edge).unionByName(joined.drop("_run"))
+
+
+def covering_filter(values: DataFrame, column: str, max_ranges: int = 64) -> Column:
+    """A condition of a few ranges that holds for all the given integers, and for null if that is among them.
+
+    It holds for some other values too, but unlike a join it reaches the file scan. The values are reduced
+    to a bounded number of blocks, and the ranges leave out the widest gaps between these.
+    """
+    for block_bits in range(8, 64, 6):
+        blocks = values.groupBy(F.shiftright(column, block_bits)).agg(F.min(column), F.max(column)).take(_MAX_BLOCKS)
+        if len(blocks) < _MAX_BLOCKS:
+            break
+    spans = sorted((low, high) for _, low, high in blocks if low is not None)
+    terms = [f"{column} IS NULL" if len(spans) < len(blocks) else "false"]
+    if spans:
+        by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+        cuts = [0, *sorted(by_gap[: max_ranges - 1]), len(spans)]
+        terms += (f"{column} >= {spans[at][0]}L AND {column} <= {spans[end - 1][1]}L" for at, end in pairwise(cuts))
+    return F.expr(" OR ".join(terms))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.columns import named
+
 HOT_KEY_ROWS_SETTING = "spark.tallygate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -23,11 +25,23 @@ MAX_HOT_KEYS = 1_000
 _SIGHTINGS_PER_HOT_KEY = 100
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` below its own limit for handing a table whole to every task."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= limit
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def gets_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark sizes ``rows`` within its limit for a broadcast join, in which nothing is shuffled."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether each source of ``rows`` is so small that Spark would hand it whole to every task.
+
+    Whole sources are judged, because the estimate for a few well-compressed key columns is far too low.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    limit = _broadcast_limit(rows)
+    return all(sources.apply(number).stats().sizeInBytes() <= limit for number in range(sources.size()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -36,14 +50,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     It depends on the key columns alone, so it applies to any table that has them. For several columns it
     also holds for other combinations of the same values, which costs little and changes no result.
     """
-    key_rows = rows.select(*keys)
-    if is_small(key_rows):
+    if reads_little(rows):
         return None
     hot_size = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_size)
     hottest = (
-        key_rows.sample(fraction, seed=0)
-        .groupBy(*keys)
+        rows.sample(fraction, seed=0)
+        .groupBy(*map(named, keys))
         .agg(F.count("*").alias("_sightings"))
         .filter(F.col("_sightings") >= hot_size * fraction)
         .orderBy(F.desc("_sightings"))
@@ -55,4 +68,4 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _among(column: str, values: set) -> Column:
-    return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(values - {None}))
+    return F.when(named(column).isNull(), None in values).otherwise(named(column).isin(values - {None}))

@@ -1,4 +1,4 @@
-"""The last step of two graph operators, for pieces that Spark has cut down to a checked size."""
+"""The step of the graph operators that runs inside a task, on pieces that Spark has cut to a checked size."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-# The most edges that are handed to one task.
-EDGES_PER_TASK = 200_000
-
 
 def components(edges: pd.DataFrame) -> pd.DataFrame:
     """The lowest node that each end of the edges ``low``-``high`` is connected to."""
@@ -25,36 +22,56 @@ def components(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def matching(edges: pd.DataFrame) -> pd.DataFrame:
-    """A largest set of ``taker``-``item`` edges that share no end, grown along alternating paths."""
-    options = defaultdict(list)
-    for taker, item in zip(edges["taker"].tolist(), edges["item"].tolist(), strict=True):
-        options[taker].append(item)
-    item_of, taker_of = {}, {}
+def distances(memberships: pd.DataFrame) -> pd.DataFrame:
+    """Hops and nearest source of the nodes that are reached from those marked ``is_source``.
+
+    The queue starts sorted by source and stays so within each hop, so the lowest source arrives first.
+    """
+    links_of, nodes_of = _lists(memberships, "node", "link"), _lists(memberships, "link", "node")
+    sources = sorted(set(memberships["node"][memberships["is_source"]].tolist()))
+    queue, seen = [(node, 0, node) for node in sources], set(sources)
+    for node, hops, source in queue:
+        fresh = {other for link in links_of[node] for other in nodes_of.pop(link, ())} - seen
+        seen |= fresh
+        queue.extend((other, hops + 1, source) for other in fresh)
+    return pd.DataFrame(queue[len(sources) :], columns=["node", "hops", "source"], dtype="int64")
+
+
+def matching(memberships: pd.DataFrame) -> pd.DataFrame:
+    """A largest set of memberships that share neither node nor link, grown along alternating paths."""
+    links_of = _lists(memberships.sort_values("link"), "node", "link")
+    link_of, node_of = {}, {}
     matched = -1
-    while len(item_of) > matched:
-        matched = len(item_of)
+    while len(link_of) > matched:
+        matched = len(link_of)
         reached_from = {}
-        for start in sorted(options.keys() - item_of.keys()):
-            item = _free_item(start, options, taker_of, reached_from)
-            while item is not None:
-                taker = taker_of[item] = reached_from[item]
-                item_of[taker], item = item, item_of.get(taker)
-    return pd.DataFrame({"taker": list(item_of), "item": list(item_of.values())}, dtype="int64")
+        for start in sorted(links_of.keys() - link_of.keys()):
+            link = _free_link(start, links_of, node_of, reached_from)
+            while link is not None:
+                node = node_of[link] = reached_from[link]
+                link_of[node], link = link, link_of.get(node)
+    return pd.DataFrame({"node": list(link_of), "link": list(link_of.values())}, dtype="int64")
 
 
-def _free_item(start: int, options: dict, taker_of: dict, reached_from: dict) -> int | None:
+def _free_link(start: int, links_of: dict, node_of: dict, reached_from: dict) -> int | None:
     queue = deque([start])
     while queue:
-        taker = queue.popleft()
-        for item in sorted(options[taker]):
-            if item not in reached_from:
-                reached_from[item] = taker
-                if item not in taker_of:
-                    return item
-                queue.append(taker_of[item])
+        node = queue.popleft()
+        for link in links_of[node]:
+            if link not in reached_from:
+                reached_from[link] = node
+                if link not in node_of:
+                    return link
+                queue.append(node_of[link])
     return None
 
 
+def _lists(rows: pd.DataFrame, key: str, value: str) -> dict[int, list[int]]:
+    lists = defaultdict(list)
+    for row_key, row_value in zip(rows[key].tolist(), rows[value].tolist(), strict=True):
+        lists[row_key].append(row_value)
+    return lists
+
+
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

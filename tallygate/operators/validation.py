@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.errors import EmptyInputError
+from tallygate.functions.columns import named
 from tallygate.operators.joins import spread_join
 
 # The reasons that rejected rows are stored and logged under.
@@ -52,23 +53,23 @@ def require_rows(rows: DataFrame, label: str) -> None:
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    return rows.filter(F.col(column).isNull())
+    return rows.filter(named(column).isNull())
 
 
 def drop_null_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows with a value in ``column``. NaN is a value, and nulls in other columns stay."""
-    return rows.filter(F.col(column).isNotNull())
+    return rows.filter(named(column).isNotNull())
 
 
 def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(_COPIES)).filter(F.col(_COPIES) > 1)
+    return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_COPIES)).filter(F.col(_COPIES) > 1)
 
 
 def unique_rows(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs exactly once. One aggregation: a group of one row is that row."""
-    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias(_COPIES), *others)
-    return groups.filter(F.col(_COPIES) == 1).select(*rows.columns)
+    others = [F.first(named(name)).alias(name) for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_COPIES), *others)
+    return groups.filter(F.col(_COPIES) == 1).select(*map(named, rows.columns))
 
 
 def valid_key_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -102,7 +103,7 @@ def validate_unique(
     """
     keys = [*within, column]
     try:
-        rows.groupBy(*keys).count()
+        rows.groupBy(*map(named, keys)).count()
     except AnalysisException as error:
         cause = error.getMessage().splitlines()[0]
         return Validation(rows.limit(0), rows.withColumn("rule", F.lit(f"{FAILED_CHECK_RULE}: {cause}")))
@@ -116,7 +117,7 @@ def validate_not_null(rows: DataFrame, column: str, rule: str = NO_BARCODE_RULE)
 
 def column_flags(rows: DataFrame, column: str) -> DataFrame:
     """One row, also for an empty table: ``row_count``, ``has_null`` and ``has_duplicate``."""
-    values = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    values = rows.groupBy(named(column).alias("value")).agg(F.count("*").alias("copies"))
     return values.selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "count_if(value IS NULL) > 0 AS has_null",
@@ -131,13 +132,13 @@ def key_violations(rows: DataFrame, primary_key: str, foreign_key: str, parent:
     """
 
     def labelled(faulty: DataFrame, violation: str, column: str) -> DataFrame:
-        return faulty.select(*rows.columns, F.lit(violation).alias("violation"), F.col(column).alias("bad_value"))
+        return faulty.withColumns({"violation": F.lit(violation), "bad_value": named(column)})
 
     repeated = duplicate_rows(drop_null_rows(rows, primary_key), primary_key)
     known = parent.select(foreign_key).distinct()
     orphans = spread_join(drop_null_rows(rows, foreign_key), known, [foreign_key], "left_anti")
     return (
         labelled(null_rows(rows, primary_key), "null_key", primary_key)
-        .union(labelled(repeated, "repeated_key", primary_key))
-        .union(labelled(orphans, "missing_parent", foreign_key))
+        .unionByName(labelled(repeated, "repeated_key", primary_key))
+        .unionByName(labelled(orphans, "missing_parent", foreign_key))
     )

@@ -35,7 +35,12 @@ def assignment_history(barcodes: DataFrame, changes: DataFrame) -> DataFrame:
         version_no=running_sum(F.expr("int(NOT state.is_deleted)")),
     )
     return periods.filter("NOT state.is_deleted").selectExpr(
-        "barcode", "version_no", "state.order_id", "changed_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        "barcode",
+        "version_no",
+        "state.order_id",
+        "changed_at AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 

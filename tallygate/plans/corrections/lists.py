@@ -9,7 +9,7 @@ from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import ordered_lists
 from tallygate.operators.validation import drop_null_rows
 from tallygate.plans.corrections.tables import STARTING_BATCH, barcode_table, order_table
-from tallygate.sources.folders import materialize, scratch_folder
+from tallygate.sources.folders import materialize, workspace
 from tallygate.sources.stored import KeyedTable
 
 
@@ -40,10 +40,10 @@ class PublishedLists:
         batch = max(pending, self.barcodes.rows.next_batch(), self.orders.rows.next_batch())
         self.barcodes.merge(barcode_changes, batch)
         self.orders.merge(order_changes, batch)
-        with scratch_folder(self.spark, "refresh") as scratch:
-            touched = materialize(self._orders_touched_since(pending), scratch)
+        with workspace(self.spark):
+            touched = materialize(self._orders_touched_since(pending))
             held = spread_join(self.barcodes.current(), touched, ["order_id"], "left_semi")
-            rebuilt = _build(self.orders.rows.lookup(touched).filter("NOT is_deleted"), materialize(held, scratch))
+            rebuilt = _build(self.orders.rows.lookup(touched).filter("NOT is_deleted"), materialize(held))
             different = _side_by_side(self.lists.lookup(touched), rebuilt).filter(
                 "NOT (old_customer_id <=> new_customer_id AND old_barcodes <=> new_barcodes)"
             )

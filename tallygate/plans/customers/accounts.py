@@ -10,19 +10,19 @@ from tallygate.operators.components import connected_components
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import with_rank
 from tallygate.operators.validation import drop_null_rows
-from tallygate.plans.tickets import barcodes_per_buyer
+from tallygate.plans.tickets import barcodes_per_customer
 from tallygate.sources.folders import materialize
 
 
-def _with_tickets(accounts: DataFrame, orders: DataFrame, barcodes: DataFrame) -> DataFrame:
-    totals = barcodes_per_buyer(drop_null_rows(orders, "customer_id"), barcodes).toDF("customer_id", "tickets")
-    return accounts.join(totals, "customer_id", "left").fillna({"tickets": 0})
+def _with_tickets(accounts: DataFrame, orders: DataFrame, barcodes: DataFrame, how: str) -> DataFrame:
+    totals = barcodes_per_customer(drop_null_rows(orders, "customer_id"), barcodes).toDF("customer_id", "tickets")
+    return accounts.join(totals, "customer_id", how).fillna({"tickets": 0})
 
 
 def duplicate_names(customers: DataFrame, orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     """The accounts whose name another account has too, apart from case and white space."""
     named = customers.select("customer_id", name_key("customer_name").alias("name_key")).filter("name_key != ''")
-    accounts = materialize(_with_tickets(named, orders, barcodes))
+    accounts = materialize(_with_tickets(named, orders, barcodes, "left"))
     names = accounts.groupBy("name_key").agg(
         F.count("*").alias("account_count"),
         F.min("customer_id").alias("first_customer_id"),
@@ -42,17 +42,23 @@ def match_accounts(customers: DataFrame) -> DataFrame:
     variants = (
         accounts.filter("size(words) > 0")
         .repartition(accounts.sparkSession.sparkContext.defaultParallelism, "customer_id")
-        .select(F.col("customer_id").alias("node"), F.explode(name_variants("words")).alias("link"))
+        .select(F.col("customer_id").alias("node"), F.explode(name_variants("words")).alias("variant"))
+        .select("node", F.xxhash64("variant").alias("link"))
     )
     members = connected_components(materialize(variants))
     people = members.groupBy("component").agg(F.min("node").alias("person_id"))
     matched = spread_join(members, people, ["component"]).selectExpr("node AS customer_id", "person_id")
-    return customers.join(matched, "customer_id", "left").withColumn("person_id", F.coalesce("person_id", "customer_id"))
+    person_id = F.coalesce("person_id", "customer_id")
+    return customers.join(matched, "customer_id", "left").withColumn("person_id", person_id)
 
 
 def rank_people(customers: DataFrame, orders: DataFrame, barcodes: DataFrame) -> DataFrame:
-    """Every account with the person it belongs to, and that person's accounts, tickets and rank."""
-    accounts = materialize(_with_tickets(match_accounts(customers), orders, barcodes))
+    """Every account with the person it belongs to, and that person's accounts, tickets and rank.
+
+    A buyer who is missing from the customer list takes part as a person without a name.
+    """
+    accounts = _with_tickets(match_accounts(customers), orders, barcodes, "full")
+    accounts = materialize(accounts.withColumn("person_id", F.coalesce("person_id", "customer_id")))
     people = accounts.groupBy("person_id").agg(
         F.count("*").alias("account_count"), F.sum("tickets").alias("person_tickets")
     )

@@ -34,4 +34,5 @@ def reseller_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide customers into four learned segments by how often, how much and how recently they buy."""
-    return segments.with_segments(segments.buying_profiles(ORDERS.read(spark, data_dir), BARCODES.read(spark, data_dir)))
+    profiles = segments.buying_profiles(ORDERS.read(spark, data_dir), BARCODES.read(spark, data_dir))
+    return segments.with_segments(profiles)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import minute_number
+from tallygate.functions.times import day_of
 from tallygate.plans.tickets import with_tickets
 from tallygate.sources.stored import latest_version, publish_version
 
@@ -39,7 +39,7 @@ def buying_habits(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     """One row per customer with an order: ``tickets`` and the array of model inputs ``habits``."""
     hours = (
         with_tickets(orders.filter("customer_id IS NOT NULL"), barcodes)
-        .groupBy("customer_id", F.floor(minute_number("ordered_at") / 60).alias("hour"))
+        .groupBy("customer_id", day_of("ordered_at"), F.hour("ordered_at").alias("hour"))
         .agg(
             F.count("*").alias("order_rows"),
             F.expr("count_if(tickets > 0)").alias("served_rows"),
@@ -70,7 +70,9 @@ class ResellerModel:
 
     @classmethod
     def train(cls, labelled: DataFrame) -> ResellerModel:
-        examples = labelled.filter("label_use = 'train'").selectExpr("habits", "int(is_reseller) AS label", "1D AS weight")
+        examples = labelled.filter("label_use = 'train'").selectExpr(
+            "habits", "int(is_reseller) AS label", "1D AS weight"
+        )
         # One all but weightless example of each verdict keeps the fit defined when real ones are lacking.
         anchors = labelled.sparkSession.range(2, numPartitions=1).selectExpr(
             f"array_repeat(0D, {len(_FEATURES)})", "int(id)", "1E-3D"
@@ -96,7 +98,9 @@ def model_quality(scored: DataFrame) -> DataFrame:
 
     Both areas are null unless both verdicts occur.
     """
-    held_out = scored.filter("label_use = 'test'").selectExpr("double(is_reseller) AS label", "score", "double(tickets)")
+    held_out = scored.filter("label_use = 'test'").selectExpr(
+        "double(is_reseller) AS label", "score", "double(tickets) AS tickets"
+    )
     customers, resellers = held_out.selectExpr("count(*)", "count_if(label = 1)").first()
     areas = [
         BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(held_out) if 0 < resellers < customers else None

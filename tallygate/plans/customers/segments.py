@@ -32,14 +32,14 @@ def buying_profiles(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
 
 def with_segments(profiles: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Add ``segment`` by k-means on the standardised axes. Equal profiles are clustered as one weighted point."""
-    if profiles.isEmpty():
+    points = profiles.groupBy("order_count", "tickets", "idle_days").count()
+    moments = profiles.selectExpr(
+        *(f"if(min({axis}) < max({axis}), array(avg({axis}), stddev_pop({axis})), NULL)" for axis in _AXES)
+    ).first()
+    varying = [(F.expr(axis) - moment[0]) / moment[1] for axis, moment in zip(_AXES, moments, strict=True) if moment]
+    if not varying:
         return profiles.withColumn("segment", F.lit(0))
-    moments = profiles.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
-    standardised = (
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(_AXES, moments, strict=True)
-    )
-    features = array_to_vector(F.array(*standardised))
-    points = profiles.groupBy("order_count", "tickets", "idle_days").count().withColumn("features", features)
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3).fit(points)
+    features = array_to_vector(F.array(*varying))
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3)
+    model = k_means.fit(points.withColumn("features", features))
     return model.transform(profiles.withColumn("features", features)).drop("features")

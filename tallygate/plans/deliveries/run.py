@@ -12,7 +12,7 @@ from tallygate.plans.reconciliation.run import lists_as_text
 from tallygate.plans.tickets import order_lists, orders_without_barcodes
 from tallygate.sources.csv_files import read_written_csv, write_csv
 from tallygate.sources.drops import parsed_lines
-from tallygate.sources.folders import materialize, scratch_folder
+from tallygate.sources.folders import materialize, workspace
 from tallygate.sources.stored import publish_version
 
 _RUN = ("drop_id",)
@@ -26,9 +26,9 @@ def reconcile_drops(drops: DataFrame, output_dir: str) -> DataFrame:
     the reason) and ``rejects`` (duplicate barcodes and orders without any), all with their ``drop_id``.
     """
     spark = drops.sparkSession
-    with scratch_folder(spark, "drops") as scratch:
-        lines = materialize(parsed_lines(drops).drop("file_name", "line_text", "fields"), scratch)
-        stopped = materialize(drop_outcomes(lines).filter("outcome != 'ok'").select(*_RUN, "outcome"), scratch)
+    with workspace(spark):
+        lines = materialize(parsed_lines(drops).drop("file_name", "line_text", "fields"))
+        stopped = materialize(drop_outcomes(lines).filter("outcome != 'ok'").select(*_RUN, "outcome"))
         loaded = spread_join(lines.filter("is_data"), stopped, _RUN, "left_anti")
         barcodes = loaded.filter("dataset = 'barcodes'").select(*_RUN, "line_no", "barcode", "order_id")
         orders = loaded.filter("dataset = 'orders'").select(*_RUN, "order_id", "customer_id")

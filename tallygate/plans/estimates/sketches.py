@@ -56,7 +56,7 @@ def heavy_customers(orders: DataFrame, barcodes: DataFrame, one_in: int = 1_000)
     sketch = sold.selectExpr(
         f"approx_top_k(customer_id, {2 * one_in}, {20 * one_in}) AS counts", "count(*) AS all_barcodes"
     )
-    estimates = sketch.select(F.inline("counts"), "all_barcodes").toDF("customer_id", "estimated_barcodes", "all_barcodes")
+    estimates = sketch.select(F.inline("counts").alias("customer_id", "estimated_barcodes"), "all_barcodes")
     return estimates.filter(F.col("estimated_barcodes") >= F.col("all_barcodes") * (0.75 / one_in))
 
 

@@ -50,7 +50,7 @@ class RelationalStore:
         def write(path: str) -> None:
             parent = None
             for relation, rows in zip(_RELATIONS, (customers, orders, barcodes), strict=True):
-                judged = _judge(rows.to(StructType.fromDDL(relation.schema)), relation, parent)
+                judged = _with_outcome(rows.to(StructType.fromDDL(relation.schema)), relation, parent)
                 judged.write.partitionBy("outcome").parquet(f"{path}/{relation.name}")
                 parent = self._read(path, relation).filter(F.col("outcome") == LOADED)
 
@@ -84,7 +84,7 @@ class RelationalStore:
         return self.spark.read.schema(f"{relation.schema}, outcome string").parquet(f"{version}/{relation.name}")
 
 
-def _judge(rows: DataFrame, relation: _Relation, parent: DataFrame | None) -> DataFrame:
+def _with_outcome(rows: DataFrame, relation: _Relation, parent: DataFrame | None) -> DataFrame:
     judged = with_copies(rows, relation.primary_key)
     outcome = F.when(F.isnull(relation.primary_key), "null_key").when(F.col("copies") > 1, "repeated_key")
     if parent is not None:

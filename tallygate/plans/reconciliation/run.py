@@ -18,7 +18,7 @@ from tallygate.operators.validation import require_rows, validate_unique
 from tallygate.plans import tickets
 from tallygate.plans.reconciliation.rejects import RejectTable, reject_records
 from tallygate.sources.csv_files import FILE_ORDER, load_columns, read_csv, write_csv
-from tallygate.sources.folders import materialize, publish, scratch_folder
+from tallygate.sources.folders import materialize, publish, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +34,19 @@ def require_policy(duplicates: str) -> None:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The results of one run. ``kept`` is what the duplicate policy leaves of ``barcodes``."""
+    """The results of one run. ``kept`` is what the duplicate policy leaves of the barcodes."""
 
     orders: DataFrame
-    barcodes: DataFrame
     kept: DataFrame
     duplicates: DataFrame
     order_by: Sequence[str]
+    probe: DataFrame | None = None
 
     def order_lists(self, page_size: int | None = None) -> DataFrame:
         """``customer_id``, ``order_id`` and the array ``barcodes``; in pages if a size is given."""
         if page_size is None:
-            return tickets.order_lists(self.orders, self.kept, self.order_by, probe=self.barcodes)
-        return tickets.order_list_pages(self.orders, self.kept, page_size, self.order_by, probe=self.barcodes)
+            return tickets.order_lists(self.orders, self.kept, self.order_by, probe=self.probe)
+        return tickets.order_list_pages(self.orders, self.kept, page_size, self.order_by, probe=self.probe)
 
     def top_customers(self, top_n: int = 5) -> DataFrame:
         return tickets.top_customers(self.orders, self.kept, top_n)
@@ -65,8 +65,9 @@ def reconcile(
     """Match orders with their barcodes. Lists follow the barcodes' ``order_by`` columns, then the barcode."""
     require_policy(duplicates)
     check = validate_unique(barcodes, "barcode")
-    kept = check.clean if duplicates == "drop" else barcodes
-    return Reconciliation(orders, barcodes, kept, check.rejects, order_by)
+    if duplicates == "report":
+        return Reconciliation(orders, barcodes, check.rejects, order_by)
+    return Reconciliation(orders, check.clean, check.rejects, order_by, probe=barcodes)
 
 
 def lists_as_text(lists: DataFrame) -> DataFrame:
@@ -106,12 +107,14 @@ def reconcile_files(
     """
     require_policy(duplicates)
     tickets.require_top_n(top_n)
+    if page_size is not None:
+        tickets.require_page_size(page_size)
     run_at = started_at or datetime.now(UTC)
-    with scratch_folder(spark, "reconcile") as scratch:
-        orders, barcodes = _load_exports(spark, orders_path, barcodes_path, barcode_type, scratch)
+    with workspace(spark):
+        orders, barcodes = _load_exports(spark, orders_path, barcodes_path, barcode_type)
         run = reconcile(orders, barcodes, duplicates, FILE_ORDER)
         if duplicates == "drop":
-            run = replace(run, kept=materialize(run.kept, scratch))
+            run = replace(run, kept=materialize(run.kept), probe=None)
 
         run_id = f"{_stem(orders_path)}_{_stem(barcodes_path)}_{run_at:%Y%m%d%H%M%S}"
         rejects = RejectTable(spark, f"{output_dir}/rejects").add_run(run.rejects(), run_id, run_at)
@@ -132,17 +135,13 @@ def reconcile_files(
 
 
 def _load_exports(
-    spark: SparkSession,
-    orders_path: str | os.PathLike,
-    barcodes_path: str | os.PathLike,
-    barcode_type: str,
-    folder: str,
+    spark: SparkSession, orders_path: str | os.PathLike, barcodes_path: str | os.PathLike, barcode_type: str
 ) -> tuple[DataFrame, DataFrame]:
     # A missing orders file should show before the much larger barcodes file is parsed.
     read_csv(spark, orders_path, infer_types=False)
-    barcodes = load_columns(spark, barcodes_path, {"barcode": barcode_type, "order_id": "bigint"}, folder)
+    barcodes = load_columns(spark, barcodes_path, {"barcode": barcode_type, "order_id": "bigint"})
     require_rows(barcodes, f"barcodes file {barcodes_path}")
-    orders = load_columns(spark, orders_path, {"order_id": "bigint", "customer_id": "bigint"}, folder)
+    orders = load_columns(spark, orders_path, {"order_id": "bigint", "customer_id": "bigint"})
     require_rows(orders, f"orders file {orders_path}")
     return orders.drop(*FILE_ORDER), barcodes
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import along, ordered_lists, row_place
-from tallygate.plans.tickets import assigned_barcodes, valid_barcodes
+from tallygate.plans.tickets import assigned_barcodes, require_page_size, valid_barcodes
 from tallygate.sources.stored import publish_version
 
 
@@ -15,6 +15,7 @@ def voucher_pages(
     barcodes: DataFrame, orders: DataFrame, customers: DataFrame, orders_per_page: int = 100
 ) -> DataFrame:
     """One row per customer and page. ``orders`` holds the page's orders by id, each with its valid barcodes."""
+    require_page_size(orders_per_page)
     tickets = assigned_barcodes(valid_barcodes(barcodes))
     lists = ordered_lists(tickets, ["order_id"], "barcode", ["seq"], "barcodes", assigned_barcodes(barcodes))
     claims = orders.select("customer_id", "order_id").dropna()

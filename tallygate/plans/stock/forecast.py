@@ -50,11 +50,12 @@ def forecast_demand(demand: DataFrame, last_day: date, horizon: int) -> DataFram
         .groupBy("weekday")
         .agg(F.median(F.col("log_demand") + trend * F.col("age")).alias("level"))
     )
+    expected = F.expm1(F.col("level") + trend * F.col("ahead"))
     return (
         levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("day", F.date_add(F.lit(last_day), "ahead"))
         .filter(F.weekday("day") == F.col("weekday"))
-        .select("day", F.greatest(F.expm1(F.col("level") + trend * F.col("ahead")), F.lit(0.0)).alias("forecast_tickets"))
+        .select("day", F.greatest(expected, F.lit(0.0)).alias("forecast_tickets"))
     )
 
 

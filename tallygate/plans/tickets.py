@@ -118,6 +118,11 @@ def order_lists(
     return claimed.select(*within, "customer_id", "order_id", claimed_barcodes().alias("barcodes"))
 
 
+def require_page_size(page_size: int) -> None:
+    if page_size < 1:
+        raise ConfigError(f"A page must hold at least one item, not {page_size}.")
+
+
 def order_list_pages(
     orders: DataFrame,
     barcodes: DataFrame,
@@ -129,8 +134,7 @@ def order_list_pages(
 
     In the order of ``page_no`` the pages make up the whole list.
     """
-    if page_size < 1:
-        raise ConfigError(f"A page must hold at least one barcode, not {page_size}.")
+    require_page_size(page_size)
     probe = None if probe is None else assigned_barcodes(probe)
     tickets = assigned_barcodes(barcodes).select("order_id", "barcode", *order_by)
     numbered = along(tickets, ["order_id"], [*order_by, "barcode"], probe, place=row_place())

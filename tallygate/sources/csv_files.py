@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.errors import InputError
+from tallygate.functions.columns import named
 from tallygate.operators.joins import require_columns, spread_join
 from tallygate.sources.folders import materialize
 
@@ -51,32 +52,31 @@ def _content_fault(error: Exception) -> str | None:
 def read_csv(spark: SparkSession, path: str | os.PathLike, infer_types: bool = True) -> DataFrame:
     """Read a file, or a folder of files with the same header. An empty field is null.
 
-    Inferring types costs an extra pass; without it every column is text.
+    Inferring types costs an extra pass; without it every column is text. Integers are always 64 bits wide.
 
     :raises InputError: if ``path`` is not a path, does not exist or has no header.
     """
-    if not isinstance(path, (str, os.PathLike)):
+    if not isinstance(path, (str, os.PathLike)) or path == "":
         raise InputError(f"Unable to read file {path}: not a path.")
     with _reading(path):
         rows = spark.read.options(**_DIALECT, **_STRICT).csv(os.fspath(path), inferSchema=infer_types)
     if not rows.columns:
         raise InputError(f"Unable to read file {path}: it has no header.")
-    return rows
+    narrow = [name for name, data_type in rows.dtypes if data_type == "int"]
+    return rows.withColumns({name: named(name).cast("bigint") for name in narrow}) if narrow else rows
 
 
-def load_columns(
-    spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str], folder: str | None = None
-) -> DataFrame:
+def load_columns(spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str]) -> DataFrame:
     """Load the named ``columns`` with the given types, wherever they stand, plus :data:`FILE_ORDER`.
 
-    The text is parsed once, into a table in ``folder`` or the shared folder. So a bad line anywhere raises
+    The text is parsed once, into a table in the shared folder. So a bad line anywhere raises
     :class:`InputError` here, before the caller has written anything.
     """
     text = read_csv(spark, path, infer_types=False)
     require_columns(text, list(columns), os.fspath(path))
     typed = [_strict_cast(name, data_type).alias(name) for name, data_type in columns.items()]
     with _reading(path):
-        return materialize(_with_file_order(text, list(columns)).select(*typed, *FILE_ORDER), folder)
+        return materialize(_with_file_order(text, list(columns)).select(*typed, *FILE_ORDER))
 
 
 def _strict_cast(name: str, data_type: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
+from tallygate.functions.columns import computed_once
 
 NEEDED_COLUMNS = {"barcodes": ("barcode", "order_id"), "orders": ("order_id", "customer_id")}
 DATASETS = tuple(NEEDED_COLUMNS)
@@ -24,22 +25,28 @@ _LINES_PER_BLOCK = 2_000
 
 def file_texts(drops: DataFrame, datasets: Sequence[str] = DATASETS, keep: Sequence[str] = ("drop_id",)) -> DataFrame:
     """One row per file with its ``dataset``, ``file_name`` and plain ``text``, which is null if it is missing."""
-    files = ", ".join(f"struct('{name}' AS dataset, {name}_file AS file_name, {name}_csv AS text)" for name in datasets)
-    return drops.selectExpr(*keep, f"inline(array({files}))").withColumn("text", csv_text.plain_text(F.col("text")))
-
-
-def with_header_no(files: DataFrame) -> DataFrame:
-    """Add ``header_no``, the number of the first non-empty line."""
-    text = F.col("text")
-    return files.withColumn("header_no", F.octet_length(text) - F.octet_length(csv_text.from_header(text)) + 1)
+    files = (
+        F.struct(
+            F.lit(name).alias("dataset"),
+            F.col(f"{name}_file").alias("file_name"),
+            csv_text.plain_text(F.col(f"{name}_csv")).alias("text"),
+        )
+        for name in datasets
+    )
+    return drops.select(*keep, F.inline(F.array(*files)))
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add the column names as ``header``; null if no line has content or the first one's quoting is invalid."""
-    line = F.col("header")
-    names = F.transform(csv_text.raw_fields(line), csv_text.unquote)
-    first_line = F.substring_index(csv_text.from_header(F.col("text")), "\n", 1)
-    return files.withColumn("header", first_line).withColumn("header", F.when(line != "", names))
+    """Add the first non-empty line's number as ``header_no`` and its names as ``header``.
+
+    The header is null if there is no such line or its quoting is invalid.
+    """
+    rest = csv_text.from_header(F.col("text"))
+    files = computed_once(
+        files, header_no=F.octet_length("text") - F.octet_length(rest) + 1, line=F.substring_index(rest, "\n", 1)
+    )
+    names = F.transform(csv_text.raw_fields(F.col("line")), csv_text.unquote)
+    return computed_once(files, header=F.when(F.col("line") != "", names)).drop("line")
 
 
 def split_lines(files: DataFrame, file_key: Sequence[str] = FILE_KEY) -> DataFrame:
@@ -68,7 +75,7 @@ def parsed_lines(drops: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFr
     which is ``quoting``, ``field_count`` or ``not_integer``. ``barcode``, ``order_id`` and ``customer_id``
     hold the values of the file's needed columns; barcodes stay text.
     """
-    files = with_header(with_header_no(file_texts(drops, datasets))).select(
+    files = with_header(file_texts(drops, datasets)).select(
         *FILE_KEY,
         "file_name",
         "text",
@@ -77,34 +84,33 @@ def parsed_lines(drops: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFr
         F.array_size("header").alias("width"),
         *(_position(name).alias(f"{name}_at") for name in _VALUE_COLUMNS),
     )
-    lines = (
-        split_lines(files)
-        .withColumn("is_data", F.expr("width IS NOT NULL AND line_no > header_no AND line_text != ''"))
-        .withColumn("fields", F.when(F.col("is_data"), csv_text.raw_fields(F.col("line_text"))))
-        .withColumns({name: csv_text.field_value(F.expr(f"get(fields, {name}_at - 1)")) for name in _VALUE_COLUMNS})
-    )
-    is_integer = {name: csv_text.spelled_as(F.col(name), csv_text.INTEGER) for name in _INTEGER_COLUMNS}
-    fault = (
-        F.when(~F.col("is_data"), None)
-        .when(F.isnull("fields"), "quoting")
-        .when(F.expr("size(fields) != width"), "field_count")
-        .when(~is_integer["order_id"] | ~is_integer["customer_id"], "not_integer")
+    lines = split_lines(files).selectExpr(
+        "*", "width IS NOT NULL AND line_no > header_no AND line_text != '' AS is_data"
     )
-    return lines.select(
+    lines = computed_once(lines, fields=F.when(F.col("is_data"), csv_text.raw_fields(F.col("line_text"))))
+    values = {name: csv_text.field_value(F.expr(f"get(fields, {name}_at - 1)")) for name in _VALUE_COLUMNS}
+    numbers = {f"{name}_number": csv_text.integer_value(F.col(name)) for name in _INTEGER_COLUMNS}
+    lines = computed_once(computed_once(lines, **values), **numbers)
+    return lines.selectExpr(
         *FILE_KEY,
         "file_name",
         "is_missing",
-        F.expr("width IS NOT NULL AS has_header"),
-        F.expr("order_id_at > 0 AND greatest(barcode_at, customer_id_at) > 0 AS has_columns"),
-        F.expr("barcode_at > 0 AS has_barcode"),
+        "width IS NOT NULL AS has_header",
+        "order_id_at > 0 AND greatest(barcode_at, customer_id_at) > 0 AS has_columns",
+        "barcode_at > 0 AS has_barcode",
         "line_no",
         "line_text",
         "is_data",
-        F.expr("is_data AND array_size(fields) <=> width AS is_well_formed"),
+        "is_data AND array_size(fields) <=> width AS is_well_formed",
         "fields",
-        fault.alias("fault"),
+        """CASE WHEN NOT is_data THEN NULL
+                WHEN fields IS NULL THEN 'quoting'
+                WHEN size(fields) != width THEN 'field_count'
+                WHEN order_id IS NOT NULL AND order_id_number IS NULL
+                  OR customer_id IS NOT NULL AND customer_id_number IS NULL THEN 'not_integer' END AS fault""",
         "barcode",
-        *(F.when(is_integer[name], F.col(name).try_cast("bigint")).alias(name) for name in _INTEGER_COLUMNS),
+        "order_id_number AS order_id",
+        "customer_id_number AS customer_id",
     )
 
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from tallygate.errors import ConfigError, StorageError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that API wants it."""
@@ -72,30 +75,38 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the current :func:`workspace`, or else in the shared folder."""
+    return f"{_workspace.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new shared folder that is removed when the block ends. Nothing lazy may outlive it."""
-    folder = new_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        _discard(spark, folder)
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint`` it keeps column pruning and gives
     the optimizer true sizes, which otherwise compound from join to join in a loop.
     """
-    spark = rows.sparkSession
-    path = f"{folder or shared_root(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized within the block when it ends.
+
+    No DataFrame that depends on them may be used afterwards. The block is given a function with which it
+    can materialize one result outside.
+    """
+    result, folder = new_folder(spark, "step"), new_folder(spark, "workspace")
+    token = _workspace.set(folder)
+    try:
+        yield lambda rows: _store(rows, result)
+    finally:
+        _workspace.reset(token)
+        _discard(spark, folder)
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygate.errors import StorageError
 from tallygate.operators.joins import join_on, spread_join
-from tallygate.sources.folders import children, publish
+from tallygate.operators.ranges import covering_filter
+from tallygate.operators.skew import reads_little
+from tallygate.sources.folders import children, materialize, publish
 
 
 def _numbers(spark: SparkSession, folder: str, label: str, before: int | None = None) -> list[int]:
@@ -45,12 +49,17 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return spread_join(rows, wanted.distinct(), wanted.columns, "left_semi", null_safe=True)
+    (column,) = wanted.columns
+    wanted = wanted.distinct()
+    if not reads_little(rows):
+        wanted = materialize(wanted)
+        rows = rows.filter(covering_filter(wanted, column))
+    return spread_join(rows, wanted, [column], "left_semi", null_safe=True)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by numbered batches. It expects one writer at a time.
+    """A table that grows by numbered batches, each sorted by the first column. It expects one writer at a time.
 
     Reads can be limited to the batches ``before`` a number. A job that derives batch N only from batches
     before N computes the same rows however often it is interrupted and replayed.
@@ -68,7 +77,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch unless it is there already, and return it as stored."""
-        publish(self.spark, f"{self.path}/batch={batch}", rows.to(self._empty().schema).write.parquet)
+        self._publish(rows.to(self._fields), f"{self.path}/batch={batch}")
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -78,16 +87,24 @@ class AppendTable:
         return self._scan(self.path, batches).drop("batch")
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that equal a row of ``wanted`` in all its columns."""
+        """The rows that have one of the ``wanted`` values in the integer column of that name.
+
+        Ids that arrive together tend to lie close together, so most stored files and pages are skipped.
+        """
         return _matching(self.read(before), wanted)
 
-    def _empty(self) -> DataFrame:
-        nulls = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
-        return self.spark.range(0).filter(F.lit(False)).select(nulls).select("row.*")
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        publish(self.spark, folder, rows.sortWithinPartitions(self._fields.names[0]).write.parquet)
 
     def _scan(self, folder: str, batches: Sequence[int]) -> DataFrame:
         if not batches:
-            return self._empty().withColumn("batch", F.lit(None).cast("bigint"))
+            # Unlike an empty list, this is known to be empty, so Spark drops the joins that it takes part in.
+            no_row = self.spark.sql(f"SELECT CAST(NULL AS struct<{self.schema}, batch bigint>) AS row WHERE false")
+            return no_row.select("row.*")
         reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
 
@@ -109,37 +126,37 @@ class KeyedTable(AppendTable):
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().write(rows, batch)
         if batch > 0 and batch % self.snapshot_every == 0:
-            current = self.read(before=batch + 1)
-            publish(self.spark, f"{self._snapshot_folder}/batch={batch}", current.write.parquet)
+            self._publish(self.read(before=batch + 1), f"{self._snapshot_folder}/batch={batch}")
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. The oldest layer, usually by far the largest, is filtered but not regrouped."""
         oldest, newer = self._layers(before)
-        if newer is None:
+        if not newer:
             return oldest.drop("batch")
-        untouched = join_on(oldest, newer.select(*self.keys), self.keys, "left_anti", null_safe=True)
-        return untouched.drop("batch").unionByName(self._newest(newer))
+        changed = self._scan(self.path, newer)
+        untouched = join_on(oldest, changed.select(*self.keys), self.keys, "left_anti", null_safe=True)
+        return untouched.drop("batch").unionByName(self._newest(changed) if newer[1:] else changed.drop("batch"))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in all its columns.
+    def lookup(self, wanted: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows that have one of the ``wanted`` values in the integer column of that name.
 
-        These columns must be ones that never change for a key. Only the matching rows are regrouped.
+        Rows are picked before their older versions are dropped. So the column must be one that never changes
+        for a key, and a further condition ``where`` must go on holding for a key once it does.
         """
         oldest, newer = self._layers(before)
-        versions = oldest if newer is None else oldest.unionByName(newer)
-        found = _matching(versions, wanted)
-        return found.drop("batch") if newer is None else self._newest(found)
+        versions = oldest.unionByName(self._scan(self.path, newer)) if newer else oldest
+        found = _matching(versions if where is None else versions.filter(where), wanted)
+        return self._newest(found) if newer else found.drop("batch")
 
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
         batches = self.batches(before)
         snapshot = _numbers(self.spark, self._snapshot_folder, "batch", before)[-1:]
         start = snapshot or batches[:1]
-        newer = [batch for batch in batches if batch > start[0]]
         oldest = self._scan(self._snapshot_folder if snapshot else self.path, start)
-        return oldest, self._scan(self.path, newer) if newer else None
+        return oldest, [batch for batch in batches if batch > start[0]]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*values).select(*columns)
+        values = [F.max_by(name, "batch").alias(name) for name in self._fields.names if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*values).select(*self._fields.names)

@@ -15,11 +15,11 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, data_dir: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-        """The table as a stream of its files, oldest first. A batch always takes at least one file."""
+    def stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        """The table as a stream of its files. A batch takes all new ones, unless the reader ``options`` limit it."""
         # The file source refuses a path that names a single file, but takes a pattern that matches one.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
 
 
 BARCODES = InputTable(

@@ -28,8 +28,8 @@ class DuplicateAlerts(StreamJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["barcode"])
 
     def start(self, barcodes: DataFrame) -> list[StreamingQuery]:
-        rows = barcodes.filter("barcode IS NOT NULL").selectExpr("barcode", "seq", "order_id", "received_at", "1L AS copies")
-        return [self._each_batch(rows, self._apply)]
+        rows = barcodes.selectExpr("barcode", "seq", "order_id", "received_at", "1L AS copies")
+        return [self._each_batch(rows.filter("barcode IS NOT NULL"), self._apply)]
 
     def read(self) -> DataFrame:
         return self.alerts.read().selectExpr(
@@ -48,7 +48,9 @@ class DuplicateAlerts(StreamJob):
         candidates = self.seen.lookup(touched, before=batch).unionByName(known_seconds).unionByName(rows)
         seen = self.seen.write(candidates.groupBy("barcode").agg(F.sum("copies").alias("copies"), *_earliest()), batch)
 
-        repeated = seen.filter("copies > 1").selectExpr("barcode", "copies", "struct(seq, order_id, received_at) AS first")
+        repeated = seen.filter("copies > 1").selectExpr(
+            "barcode", "copies", "struct(seq, order_id, received_at) AS first"
+        )
         later = spread_join(candidates.drop("copies"), repeated, ["barcode"], probe=rows).filter("seq > first.seq")
         alerts = later.groupBy(*repeated.columns).agg(F.struct(*_earliest()).alias("second"))
         self.alerts.write(alerts, batch)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygate.functions.times import hour_of
 from tallygate.sources.stored import KeyedTable
 from tallygate.sources.tables import BARCODES
 from tallygate.streaming.job import StreamJob
@@ -30,12 +29,13 @@ class HourlyCounts(StreamJob):
         counts = (
             barcodes.filter("issued_at IS NOT NULL")
             .withColumn("is_late", F.expr(_IS_LATE))
-            .groupBy(hour_of("issued_at").alias("hour_start"))
+            .groupBy(F.window("issued_at", "1 hour"))
             .agg(
                 F.expr("count_if(NOT is_late AND order_id IS NOT NULL)").alias("sold_rows"),
                 F.expr("count_if(NOT is_late AND order_id IS NULL)").alias("unused_rows"),
                 F.count_if("is_late").alias("late_rows"),
             )
+            .withColumn("hour_start", F.col("window.start"))
         )
         reason = F.when(F.isnull("issued_at"), "no_issue_time").when(F.expr(_IS_LATE), "late")
         set_aside = barcodes.withColumn("reason", reason).filter("reason IS NOT NULL")

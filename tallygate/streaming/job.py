@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallygate.sources.folders import workspace
+
 
 class StreamJob(ABC):
     """A job with its tables and checkpoints in one ``folder``.
@@ -48,7 +50,11 @@ class StreamJob(ABC):
     def _each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(apply), "batches")
+        def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+            with workspace(self.spark):
+                apply(rows, batch)
+
+        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy), "batches")
 
     def _append_to(self, stream: DataFrame, table: str) -> StreamingQuery:
         return self._launch(stream.writeStream.format("parquet").option("path", f"{self.folder}/{table}"), table)

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygate.functions.times import minute_number
 from tallygate.operators.joins import spread_join
-from tallygate.sources.folders import materialize, scratch_folder
+from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob
 
@@ -29,9 +28,9 @@ class OrderBursts(StreamJob):
     ):
         super().__init__(spark, folder, interval)
         self.gap_minutes, self.min_orders = gap_minutes, min_orders
-        self.orders = AppendTable(
-            spark, f"{folder}/orders", "customer_id bigint, order_id bigint, ordered_at timestamp_ntz, slot bigint"
-        )
+        self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+        schema = "slot timestamp_ntz, customer_id bigint, order_id bigint, ordered_at timestamp_ntz"
+        self.orders = AppendTable(spark, f"{folder}/orders", schema)
         # A run that was swallowed by an earlier-starting one stays with a count of 0.
         self.runs = KeyedTable(
             spark,
@@ -46,38 +45,43 @@ class OrderBursts(StreamJob):
     def read(self) -> DataFrame:
         return self.runs.read().filter(F.col("order_count") >= self.min_orders)
 
-    def _slot(self, column: str) -> Column:
-        return F.floor(minute_number(column) / self.gap_minutes)
-
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        new_orders = self.orders.write(rows.withColumn("slot", self._slot("ordered_at")), batch)
-        with scratch_folder(self.spark, "bursts") as scratch:
-            spans = materialize(self._merged_spans(new_orders, batch), scratch)
-            grown = (
-                spans.groupBy("customer_id", "run_start")
-                .agg(F.max("last_ordered_at"), F.bool_or("is_new"))
-                .toDF(*_SPAN, "is_new")
-                .filter("is_new")
-            )
-            slots = F.explode(F.sequence(self._slot("first_ordered_at"), self._slot("last_ordered_at")))
-            counted = (
-                spread_join(self.orders.read(before=batch + 1), grown.withColumn("slot", slots), ["customer_id", "slot"])
-                .groupBy(*_SPAN)
-                .agg(F.count_distinct("order_id").alias("order_count"))
-            )
-            swallowed = spans.filter("NOT is_new AND first_ordered_at > run_start").selectExpr(*_SPAN, "0L")
-            self.runs.write(counted.union(swallowed), batch)
+        slot = F.window("ordered_at", f"{self.gap_minutes} minutes").start
+        new_orders = self.orders.write(rows.withColumn("slot", slot), batch)
+        spans = materialize(self._merged_spans(new_orders, batch))
+        grown = materialize(
+            spans.groupBy("customer_id", "run_start")
+            .agg(F.max("last_ordered_at"), F.bool_or("is_new"))
+            .toDF(*_SPAN, "is_new")
+            .filter("is_new")
+            .withColumn("slot", F.window("first_ordered_at", f"{self.gap_minutes} minutes").start)
+            .withColumn("slot", F.explode(F.sequence("slot", "last_ordered_at", self._gap)))
+        )
+        orders = self.orders.read(before=batch + 1).filter(F.col("slot") >= _earliest(grown, "slot"))
+        counted = (
+            spread_join(orders, grown, ["customer_id", "slot"])
+            .groupBy(*_SPAN)
+            .agg(F.count_distinct("order_id").alias("order_count"))
+        )
+        swallowed = spans.filter("NOT is_new AND first_ordered_at > run_start").selectExpr(*_SPAN, "0L")
+        self.runs.write(counted.union(swallowed), batch)
 
     def _merged_spans(self, new_orders: DataFrame, batch: int) -> DataFrame:
-        """The new slots and their customers' stored runs, each with the start of the run it is now part of."""
+        """The new slots and their customers' recent runs, each with the start of the run it is now part of."""
         fresh = new_orders.groupBy("customer_id", "slot").agg(
             F.min("ordered_at").alias("first_ordered_at"), F.max("ordered_at").alias("last_ordered_at")
         )
-        stored = self.runs.lookup(new_orders.select("customer_id"), before=batch).filter("order_count > 0")
+        within_reach = F.col("last_ordered_at") >= _earliest(new_orders, "ordered_at") - self._gap
+        stored = self.runs.lookup(new_orders.select("customer_id"), batch, within_reach).filter("order_count > 0")
         spans = fresh.selectExpr(*_SPAN, "true AS is_new").union(stored.selectExpr(*_SPAN, "false"))
 
         timeline = Window.partitionBy("customer_id").orderBy("first_ordered_at", "is_new")
         reached = F.max("last_ordered_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("first_ordered_at") <= reached + F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        continues = F.col("first_ordered_at") <= reached + self._gap
         starts = spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("first_ordered_at")))
         return starts.withColumn("run_start", F.max("run_start").over(timeline))
+
+
+def _earliest(rows: DataFrame, column: str) -> Column:
+    """The earliest time as a constant, so that a filter on it reaches the file scan."""
+    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")

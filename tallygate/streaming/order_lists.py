@@ -25,7 +25,7 @@ class LiveOrderLists(StreamJob):
         # Every barcode with its number of copies. It stays filed under the order it was first stored with.
         schema = "barcode bigint, seq bigint, order_id bigint, copies bigint"
         self.seen = KeyedTable(spark, f"{folder}/seen", schema, ["barcode"])
-        schema = "customer_id bigint, order_id bigint, order_rows bigint"
+        schema = "order_id bigint, customer_id bigint, order_rows bigint"
         self.claims = AppendTable(spark, f"{folder}/claims", schema)
         schema = "customer_id bigint, order_id bigint, status string, tickets bigint, barcodes string"
         self.lists = KeyedTable(spark, f"{folder}/lists", schema, ["order_id", "customer_id"])
@@ -45,9 +45,10 @@ class LiveOrderLists(StreamJob):
         sighted = self._record_barcodes(rows.filter("NOT is_order"), batch)
         touched = new_claims.select("order_id").union(sighted.select("order_id")).dropna()
 
-        valid = self.seen.lookup(touched, before=batch + 1).filter("copies = 1")
+        earlier = self.seen.lookup(touched, before=batch).join(sighted, "barcode", "left_anti")
+        valid = earlier.unionByName(sighted).filter("copies = 1 AND order_id IS NOT NULL")
         barcodes = ordered_lists(valid, ["order_id"], "barcode", ["seq"], "barcodes")
-        claim_rows = self.claims.lookup(touched, before=batch + 1)
+        claim_rows = self.claims.lookup(touched, before=batch).unionByName(new_claims)
         claims = claim_rows.groupBy("customer_id", "order_id").agg(F.sum("order_rows").alias("order_rows"))
         lists = (
             spread_join(claims, barcodes, ["order_id"], "left", probe=claim_rows)
@@ -64,6 +65,7 @@ class LiveOrderLists(StreamJob):
 
     def _record_barcodes(self, barcodes: DataFrame, batch: int) -> DataFrame:
         known = self.seen.lookup(barcodes.select("barcode"), before=batch).withColumn("is_new", F.lit(False))
-        sightings = known.unionByName(barcodes.selectExpr("barcode", "seq", "order_id", "1L AS copies", "true AS is_new"))
+        new = barcodes.selectExpr("barcode", "seq", "order_id", "1L AS copies", "true AS is_new")
+        sightings = known.unionByName(new)
         filed_under = (F.min_by(name, "is_new").alias(name) for name in ("seq", "order_id"))
         return self.seen.write(sightings.groupBy("barcode").agg(F.sum("copies").alias("copies"), *filed_under), batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +42,12 @@ class OverdueOrders(StreamJob):
         )
         return [self._each_batch(rows, self._apply)]
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The open alerts. Given a time ``as_of``, leave out the orders whose hour is not over by then."""
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        """The open alerts. Given a UTC time ``as_of``, leave out the orders whose hour is not over by then."""
         alerts = self.alerts.read().filter("status != 'cleared'")
         if as_of is None:
             return alerts
-        return alerts.filter(F.lit(as_of).cast("timestamp_ntz") > F.expr("ordered_at + INTERVAL 1 HOUR"))
+        return alerts.filter(F.lit(as_of.isoformat()).cast("timestamp_ntz") > F.expr("ordered_at + INTERVAL 1 HOUR"))
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         issued = self.issues.write(_first_issues(rows.filter("NOT is_order")), batch)

@@ -28,7 +28,8 @@ class StockCounts(StreamJob):
         """Begin with the valid rows of the table ``export``, unless resuming, and follow the ``changes``."""
         self.barcodes.start(export)
         counts = self.barcodes.current(before=STARTING_BATCH + 1).groupBy("order_id").count()
-        self.counts.write(counts.selectExpr("*", "count AS starting_barcodes", "count AS current_barcodes"), STARTING_BATCH)
+        counts = counts.selectExpr("order_id", "count AS starting_barcodes", "count AS current_barcodes")
+        self.counts.write(counts, STARTING_BATCH)
         return [self._each_batch(changes, lambda rows, number: self._apply(rows, STARTING_BATCH + 1 + number))]
 
     def read(self) -> DataFrame:

@@ -18,14 +18,14 @@ class WeeklyBoard(StreamJob):
     """The first ``top_n`` customers of every window of ``days`` days; a window starts at each midnight.
 
     A batch adds only the sales that it completes: its orders with all barcodes so far, and earlier orders
-    with its barcodes. Then the windows that gained sales are ranked again from the daily totals.
+    with its barcodes. Then the windows around those sales are ranked again from the daily totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, top_n: int = 5, days: int = 7):
         super().__init__(spark, folder, interval)
         self.top_n, self.days = top_n, days
         self.claims = AppendTable(
-            spark, f"{folder}/claims", "day date, customer_id bigint, order_id bigint, order_rows bigint"
+            spark, f"{folder}/claims", "order_id bigint, customer_id bigint, day date, order_rows bigint"
         )
         self.tickets = AppendTable(spark, f"{folder}/tickets", "order_id bigint, tickets bigint")
         self.sales = AppendTable(spark, f"{folder}/sales", "day date, customer_id bigint, sold bigint")
@@ -60,17 +60,13 @@ class WeeklyBoard(StreamJob):
 
     def _rank_windows(self, new_sales: DataFrame, batch: int) -> DataFrame:
         reach = self.days - 1
-        window_days = (
-            new_sales.select("day")
-            .distinct()
-            .selectExpr(f"explode(sequence(day - {reach}, day)) AS window_start")
-            .distinct()
-            .selectExpr("window_start", f"explode(sequence(window_start, window_start + {reach})) AS day")
-        )
-        # One row per window and day in it, which the calendar bounds.
+        first, last = map(F.lit, new_sales.agg(F.min("day"), F.max("day")).first())
         totals = (
             self.sales.read(before=batch + 1)
-            .join(F.broadcast(window_days), "day")
+            .filter(F.col("day").between(F.date_sub(first, reach), F.date_add(last, reach)))
+            .withColumn("days_back", F.explode(F.lit(list(range(self.days)))))
+            .withColumn("window_start", F.date_sub("day", "days_back"))
+            .filter(F.col("window_start").between(F.date_sub(first, reach), last))
             .groupBy("window_start", "customer_id")
             .agg(F.sum("sold").alias("total_barcodes"))
         )

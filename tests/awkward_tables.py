@@ -22,12 +22,14 @@ _NAMES = [
     *[None, "", " \t", "Ana Lima", "ana  lima", " ANA\N{NO-BREAK SPACE}LIMA\r\n", "Lima Ana", "Ana Lima"],
     *['Bo "B", Ek', "Zoë Roux", "Zoe\N{COMBINING DIAERESIS} Roux", "ZOË ROUX", "Иво Рак", "иво рак", "a\\b 🎟"],
 ]
+_LOG_FILES = ["a.log", "a.log", "b.log", "c/a.log"]
+_MESSAGES = ["Duplicate barcodes found ", "Orders without barcodes found  ", "Orders without barcodes found"]
 _BARCODE_HEADERS = ["barcode,order_id"] * 6 + ['"order_id","barcode"', "barcode,note,order_id,barcode", "code,order_id"]
 _ORDER_HEADERS = ["order_id,customer_id"] * 6 + ['customer_id,"",order_id,barcode', "order_id,Customer_id"]
 _TEXT_FIELDS = ["A7", "A7", "a7", " A7", "007", "7", "", '""', '"x,""y"""', "it's", "b\\", "1.5e3", "TRUE", "é\rz"]
 _NUMBER_FIELDS = ["1", "1", "2", '"3"', "-4", "01", "", '""']
 _BAD_LINES = ['1,2"', '"1,2', '"1"x,2', "1", "1,2,3,4,5", " 1, 2", "1.0,1e2", "9" * 19 + "," + "9" * 19, " ", "١,١"]
-_BAD_FILES = [None, "", "\n\r\n", _BOM, 'bar"code,order_id\n1,2', "barcode;order_id\n1;2", "order_id,barcode,customer_id"]
+_BAD_FILES = [None, "", "\n\r\n", _BOM, 'b"c,order_id\n1,2', "barcode;order_id\n1;2", "order_id,barcode,customer_id"]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -47,7 +49,7 @@ class _Maker:
             "barcode_changes": self.changes(self.barcode, self.order),
             "order_changes": self.changes(self.order, self.customer),
             "csv_drops": self.drops(),
-            "error_log": [(seq, pick(["a.log", "a.log", "b.log", "c/a.log"]), self.log_line()) for seq in self.ids(400)],
+            "error_log": [(seq, pick(_LOG_FILES), self.log_line()) for seq in self.ids(400)],
             "reseller_labels": [(number, pick([True, False, False, None])) for number in (3, 5, 10, 11, 20, 27, 77)],
         }
 
@@ -105,7 +107,7 @@ class _Maker:
         pick = self.random.choice
         one, other = (pick(["None", "7", "8", "-3", "012", "500", "9" * 19]) for _ in range(2))
         time = pick(["2024-03-10 02:30:00,007", "2024-02-29 23:59:59,999", "2024-03-01 00:00:00,000"])
-        message = pick(["Duplicate barcodes found ", "Orders without barcodes found  ", "Orders without barcodes found"])
+        message = pick(_MESSAGES)
         head = f"{time} - app - WARNING - run.py:1 - {message}"
         duplicate = f'"barcode": {one}, "order_id": {other}'
         bare = f'"order_id": {one}, "customer_id": {other}, "barcode": None'

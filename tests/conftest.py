@@ -6,17 +6,18 @@ from pathlib import Path
 import pytest
 
 from tallygate import build_session
+from tallygate.sources import stored
 from tests.awkward_tables import awkward_tables
-from tests.support import CLUSTER_LIKE, settings, write_tables
+from tests.support import CLUSTER_LIKE, Stopper, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=6g pyspark-shell")
     session = build_session(
         "tallygate-tests",
         "local[*]",
         {
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -59,3 +60,17 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stopper(monkeypatch) -> Stopper:
+    """Lets a test stop a job in the middle of one of its writes to stored tables."""
+    stopper = Stopper()
+    monkeypatch.setattr(stored, "publish", stopper.publish)
+    return stopper
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

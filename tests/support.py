@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,8 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygate.operators.skew import HOT_KEY_ROWS_SETTING
+from tallygate.sources.folders import publish
 from tallygate.sources.tables import ALL_TABLES
 
 # No broadcasts, no merging of small partitions, ten rows make a key hot, and clocks change in spring.
@@ -102,3 +104,39 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage puts out."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """All files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+class Stopper:
+    """A stand-in for ``publish`` that, when armed, fails once after the files of a write are staged."""
+
+    def __init__(self) -> None:
+        self.writes_left: int | None = None
+
+    def stop_after(self, writes: int) -> None:
+        self.writes_left = writes
+
+    def publish(self, spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
+        def write_or_stop(path: str) -> None:
+            write(path)
+            if self.writes_left == 0:
+                self.writes_left = None
+                raise Stopped(f"Stopped while writing {target}")
+            if self.writes_left is not None:
+                self.writes_left -= 1
+
+        return publish(spark, target, write_or_stop)
