@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below these lengths, one different letter more likely means another person than a typo.
-_MIN_NAME_LETTERS = 9
-_MIN_WORD_LETTERS = 3
-
 
 def name_key(column: str) -> Column:
     """The name in lower case, with each run of white space made one space and none at the ends."""
@@ -21,25 +17,3 @@ def name_words(column: str) -> Column:
     decompose = F.pandas_udf(lambda names: names.str.normalize("NFKD"), "string")
     plain = F.regexp_replace(F.lower(decompose(column)), r"[\p{InCombiningDiacriticalMarks}'’]", "")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"), 0)
-
-
-def name_variants(column: str) -> Column:
-    """Texts, made from an array of words, of which two similar names have at least one in common.
-
-    Names are similar if they differ in word order, in where the spaces are, or by a typo within one word.
-    Deleting one letter from either spelling of a word, or from both, undoes a missing, added, wrong or
-    swapped letter, so similar names meet in a group-by and no two names are ever compared.
-    """
-    words = F.col(column)
-    letters = F.array_join(words, "")
-    ordered = F.sort_array(words)
-
-    def with_one_word_shortened(word: Column, at: Column) -> Column:
-        others = F.array_join(F.filter(ordered, lambda _, other: other != at), " ")
-        cuts = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda cut: F.overlay(word, F.lit(""), cut, 1))
-        long_enough = F.filter(cuts, lambda rest: F.length(rest) >= _MIN_WORD_LETTERS)
-        return F.transform(long_enough, lambda rest: F.concat_ws("|", others, rest))
-
-    exact = F.array(letters, F.array_join(ordered, " "))
-    typos = F.flatten(F.transform(ordered, with_one_word_shortened))
-    return F.array_distinct(F.when(F.length(letters) >= _MIN_NAME_LETTERS, F.concat(exact, typos)).otherwise(exact))

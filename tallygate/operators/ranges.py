@@ -11,6 +11,8 @@ from tallygate.operators.ordered import along, running_sum
 from tallygate.sources.folders import materialize
 
 _MAX_BLOCKS = 10_000
+# With many more, the method generated for the scan outgrows what the JVM compiles, and runs far slower.
+_MAX_RANGES = 32
 
 
 def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) -> DataFrame:
@@ -38,13 +40,13 @@ def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) ->
     return pieces.filter(~at_edge).unionByName(joined.drop("_run"))
 
 
-def covering_filter(values: DataFrame, column: str, max_ranges: int = 64) -> Column:
+def covering_filter(values: DataFrame, column: str, max_ranges: int = _MAX_RANGES) -> Column:
     """A condition of a few ranges that holds for all the given integers, and for null if that is among them.
 
     It holds for some other values too, but unlike a join it reaches the file scan. The values are reduced
     to a bounded number of blocks, and the ranges leave out the widest gaps between these.
     """
-    for block_bits in range(8, 64, 6):
+    for block_bits in range(8, 64, 8):
         blocks = values.groupBy(F.shiftright(column, block_bits)).agg(F.min(column), F.max(column)).take(_MAX_BLOCKS)
         if len(blocks) < _MAX_BLOCKS:
             break

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampNTZType
 
 from tallygate.functions.columns import named
 
@@ -34,25 +35,29 @@ def gets_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest source that ``rows`` reads; huge if Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether each source of ``rows`` is so small that Spark would hand it whole to every task.
 
-    Whole sources are judged, because the estimate for a few well-compressed key columns is far too low.
+    Whole sources are weighed, because the estimate for a few well-compressed key columns is far too low.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _broadcast_limit(rows)
-    return all(sources.apply(number).stats().sizeInBytes() <= limit for number in range(sources.size()))
+    return source_bytes(rows) <= _broadcast_limit(rows)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition, never null, that holds for the rows of all hot keys; ``None`` if no key is hot.
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_size: int | None = None) -> Column | None:
+    """A condition, never null, that holds for the keys of about ``hot_size`` rows or more; ``None`` without any.
 
     It depends on the key columns alone, so it applies to any table that has them. For several columns it
     also holds for other combinations of the same values, which costs little and changes no result.
     """
     if reads_little(rows):
         return None
-    hot_size = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_size = hot_size or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_size)
     hottest = (
         rows.sample(fraction, seed=0)
@@ -64,8 +69,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     if not hottest:
         return None
-    return reduce(operator.and_, (_among(key, {row[key] for row in hottest}) for key in keys))
+    return reduce(operator.and_, (_among(rows.schema[key], {row[key] for row in hottest}) for key in keys))
 
 
-def _among(column: str, values: set) -> Column:
-    return F.when(named(column).isNull(), None in values).otherwise(named(column).isin(values - {None}))
+def _among(field: StructField, values: set) -> Column:
+    filled = values - {None}
+    if isinstance(field.dataType, TimestampNTZType):
+        # A plain literal would be taken as a time in this machine's zone.
+        filled = [F.lit(value.isoformat()).cast(field.dataType) for value in filled]
+    return F.when(named(field.name).isNull(), None in values).otherwise(named(field.name).isin(*filled))

@@ -7,8 +7,8 @@ over a window, so a key on a third of all rows shrinks to one row per task befor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallygate.errors import EmptyInputError
 from tallygate.functions.columns import named
 from tallygate.operators.joins import spread_join
+from tallygate.operators.skew import reads_little
+from tallygate.sources.folders import materialize
 
 # The reasons that rejected rows are stored and logged under.
 DUPLICATE_RULE = "Duplicate barcodes found"
@@ -26,12 +28,20 @@ FAILED_CHECK_RULE = "Error occurred during validation"
 _COPIES = "_copies"
 
 
-@dataclass(frozen=True)
 class Validation:
-    """A table split in two. ``rejects`` has the input's columns and ``rule``; both parts are lazy."""
+    """A table split in two. Each part is planned only when it is first asked for."""
 
-    clean: DataFrame
-    rejects: DataFrame
+    def __init__(self, clean: Callable[[], DataFrame], faulty: Callable[[], DataFrame], rule: str):
+        self._clean, self._faulty, self.rule = clean, faulty, rule
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self._clean()
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The other rows, with the ``rule`` that they break."""
+        return self._faulty().withColumn("rule", F.lit(self.rule))
 
     def is_valid(self) -> bool:
         return self.rejects.isEmpty()
@@ -62,7 +72,9 @@ def drop_null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_COPIES)).filter(F.col(_COPIES) > 1)
+    repeated = rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_COPIES)).filter(F.col(_COPIES) > 1)
+    # Repeated keys are usually few. Spark sees how few only once they are stored, and then spares the rows a shuffle.
+    return repeated if reads_little(rows) else materialize(repeated)
 
 
 def unique_rows(rows: DataFrame, *keys: str) -> DataFrame:
@@ -103,16 +115,17 @@ def validate_unique(
     """
     keys = [*within, column]
     try:
+        # Only analysed, not run: this finds a missing column or a type that cannot be grouped.
         rows.groupBy(*map(named, keys)).count()
     except AnalysisException as error:
         cause = error.getMessage().splitlines()[0]
-        return Validation(rows.limit(0), rows.withColumn("rule", F.lit(f"{FAILED_CHECK_RULE}: {cause}")))
-    return Validation(unique_rows(rows, *keys), duplicate_rows(rows, *keys).withColumn("rule", F.lit(rule)))
+        return Validation(lambda: rows.limit(0), lambda: rows, f"{FAILED_CHECK_RULE}: {cause}")
+    return Validation(lambda: unique_rows(rows, *keys), lambda: duplicate_rows(rows, *keys), rule)
 
 
 def validate_not_null(rows: DataFrame, column: str, rule: str = NO_BARCODE_RULE) -> Validation:
     """Reject every row with a null in ``column``."""
-    return Validation(drop_null_rows(rows, column), null_rows(rows, column).withColumn("rule", F.lit(rule)))
+    return Validation(lambda: drop_null_rows(rows, column), lambda: null_rows(rows, column), rule)
 
 
 def column_flags(rows: DataFrame, column: str) -> DataFrame:

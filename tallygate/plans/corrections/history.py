@@ -20,9 +20,10 @@ def assignment_history(barcodes: DataFrame, changes: DataFrame) -> DataFrame:
     Changes that repeat the state before them, copies included, start no new period.
     """
     changes = drop_null_rows(changes, "barcode")
+    # The valid rows come partitioned by barcode. Partitioning the changes alike spares them a second shuffle.
     events = (
         as_starting_changes(valid_barcodes(barcodes.select("barcode", "order_id")))
-        .unionByName(changes)
+        .unionByName(changes.repartition("barcode"))
         .selectExpr("barcode", *CHANGE_ORDER, "struct(is_deleted, if(is_deleted, NULL, order_id) AS order_id) AS state")
     )
     compared = along(events, ["barcode"], CHANGE_ORDER, changes, earlier=previous("state"))
@@ -47,11 +48,9 @@ def assignment_history(barcodes: DataFrame, changes: DataFrame) -> DataFrame:
 def holders_at_assignment(barcode_changes: DataFrame, order_changes: DataFrame, orders: DataFrame) -> DataFrame:
     """For each change that puts a barcode on an order, the state and customer of that order at that moment."""
     assignments = assigned_barcodes(barcode_changes).filter("NOT is_deleted").drop("is_deleted")
-    dated = as_of_join(
-        assignments.distinct(), order_changes, "order_id", "changed_at", ["is_deleted", "customer_id"], "change"
-    )
+    dated = as_of_join(assignments, order_changes, "order_id", "changed_at", ["is_deleted", "customer_id"], "change")
     originals = valid_key_rows(orders, "order_id").selectExpr("order_id", "struct(customer_id) AS original")
-    return spread_join(dated, originals, ["order_id"], "left", probe=assignments).selectExpr(
+    holders = spread_join(dated, originals, ["order_id"], "left", probe=assignments).selectExpr(
         "change_id",
         "barcode",
         "order_id",
@@ -63,6 +62,7 @@ def holders_at_assignment(barcode_changes: DataFrame, order_changes: DataFrame,
         """CASE WHEN change IS NULL THEN original.customer_id
                 WHEN NOT change.is_deleted THEN change.customer_id END AS customer_id""",
     )
+    return holders.distinct()
 
 
 def daily_stock(barcodes: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def daily_stock(barcodes: DataFrame, changes: DataFrame) -> DataFrame:
     arrivals = barcodes.select("barcode", "order_id", day_of("received_at").alias("stock_day"))
     exported = as_starting_changes(valid_barcodes(arrivals))
     # One change per barcode and day is left, so the calendar bounds even the busiest barcode's window.
-    events = latest_changes(drop_null_rows(changes, "barcode"), "barcode", "stock_day").unionByName(exported)
+    closing = latest_changes(drop_null_rows(changes, "barcode"), "barcode", "stock_day")
+    events = closing.repartition("barcode").unionByName(exported)
     timeline = Window.partitionBy("barcode").orderBy("stock_day", "change_id")
     # An export row that arrives after its barcode was corrected never takes effect.
     effective = events.withColumn("step", F.row_number().over(timeline)).filter("change_id IS NOT NULL OR step = 1")

@@ -31,8 +31,9 @@ class PublishedLists:
         """Store the valid rows of both exports and their lists, unless that has been done."""
         self.barcodes.start(barcodes)
         self.orders.start(orders)
-        after_start = STARTING_BATCH + 1
-        self.lists.write(_build(self.orders.current(after_start), self.barcodes.current(after_start)), STARTING_BATCH)
+        if not self.lists.batches():
+            with workspace(self.spark):
+                self.lists.write(_build(self.orders.current(), self.barcodes.current()), STARTING_BATCH)
 
     def refresh(self, order_changes: DataFrame, barcode_changes: DataFrame) -> DataFrame:
         """Merge both feeds and return the :meth:`differences`. Catches up on a refresh that was stopped."""

@@ -11,7 +11,7 @@ from tallygate.plans.corrections import history
 from tallygate.plans.corrections.lists import PublishedLists
 from tallygate.plans.corrections.releases import TicketStore
 from tallygate.plans.corrections.tables import barcode_table
-from tallygate.sources.folders import new_folder
+from tallygate.sources.folders import new_folder, workspace
 from tallygate.sources.stored import save_table
 from tallygate.sources.tables import BARCODE_CHANGES, BARCODES, ORDER_CHANGES, ORDERS
 
@@ -41,8 +41,10 @@ def order_list_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def barcode_assignment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each barcode's history of orders and stock periods, with the times between which each held."""
-    periods = history.assignment_history(BARCODES.read(spark, data_dir), BARCODE_CHANGES.read(spark, data_dir))
-    return save_table(periods, output_dir or new_folder(spark, "history"))
+    folder = output_dir or new_folder(spark, "history")
+    with workspace(spark):
+        periods = history.assignment_history(BARCODES.read(spark, data_dir), BARCODE_CHANGES.read(spark, data_dir))
+        return save_table(periods, folder)
 
 
 def holder_at_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.names import name_key, name_variants, name_words
-from tallygate.operators.components import connected_components
+from tallygate.functions.names import name_key, name_words
+from tallygate.operators.components import connected_components, shared_links
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import with_rank
 from tallygate.operators.validation import drop_null_rows
 from tallygate.plans.tickets import barcodes_per_customer
 from tallygate.sources.folders import materialize
 
+# Below these lengths, one different letter more likely means another person than a typo.
+_MIN_NAME_LETTERS = 9
+_MIN_WORD_LETTERS = 3
+
 
 def _with_tickets(accounts: DataFrame, orders: DataFrame, barcodes: DataFrame, how: str) -> DataFrame:
     totals = barcodes_per_customer(drop_null_rows(orders, "customer_id"), barcodes).toDF("customer_id", "tickets")
@@ -33,19 +37,40 @@ def duplicate_names(customers: DataFrame, orders: DataFrame, barcodes: DataFrame
     )
 
 
+def _name_variants(names: DataFrame) -> DataFrame:
+    """Hashes of the ``words`` of each ``node``, of which two similar names have at least one in common.
+
+    Names are similar if they differ in word order, in where the spaces are, or by a typo within one word.
+    Deleting one letter from either spelling of a word, or from both, undoes a missing, added, wrong or
+    swapped letter. So similar names meet in a group-by, and no two names are ever compared.
+    """
+    exact = names.selectExpr(
+        "node", "explode(array(xxhash64(array_join(words, '')), xxhash64(sort_array(words)))) AS link"
+    )
+    # A sum of word hashes ignores their order, and one word can be taken out of it again.
+    all_words = "aggregate(words, 0L, (total, word) -> total + shiftright(xxhash64(word), 20)) AS all_words"
+    shortened = (
+        names.filter(F.length(F.array_join("words", "")) >= _MIN_NAME_LETTERS)
+        .selectExpr("node", "words", all_words)
+        .selectExpr("node", "all_words", "explode(words) AS word")
+        .selectExpr("node", "word", "all_words - shiftright(xxhash64(word), 20) AS other_words")
+        .selectExpr("*", "explode(sequence(1, length(word) + 1)) AS cut")
+        .filter(f"length(word) - int(cut <= length(word)) >= {_MIN_WORD_LETTERS}")
+        .selectExpr("node", "xxhash64(other_words, overlay(word PLACING '' FROM cut FOR 1))")
+    )
+    return exact.union(shortened)
+
+
 def match_accounts(customers: DataFrame) -> DataFrame:
     """Add ``person_id``: the lowest id among the accounts that chains of similar names connect.
 
     Accounts without a name stay by themselves. A name is weak evidence, so treat a match as a lead.
     """
-    accounts = materialize(customers.withColumn("words", name_words("customer_name")))
-    variants = (
-        accounts.filter("size(words) > 0")
-        .repartition(accounts.sparkSession.sparkContext.defaultParallelism, "customer_id")
-        .select(F.col("customer_id").alias("node"), F.explode(name_variants("words")).alias("variant"))
-        .select("node", F.xxhash64("variant").alias("link"))
-    )
-    members = connected_components(materialize(variants))
+    # Names are few bytes but much work, so they are spread further than their files alone would be.
+    spread = customers.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+    named = spread.select(F.col("customer_id").alias("node"), name_words("customer_name").alias("words"))
+    variants = _name_variants(materialize(named).filter("size(words) > 0"))
+    members = connected_components(variants, materialize(shared_links(variants)))
     people = members.groupBy("component").agg(F.min("node").alias("person_id"))
     matched = spread_join(members, people, ["component"]).selectExpr("node AS customer_id", "person_id")
     person_id = F.coalesce("person_id", "customer_id")

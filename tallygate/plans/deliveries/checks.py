@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
-from tallygate.operators.validation import FAILED_CHECK_RULE, Validation, validate_unique
+from tallygate.operators.validation import FAILED_CHECK_RULE, validate_unique
 from tallygate.sources.drops import DATASETS, FILE_KEY, file_texts, parsed_lines, with_header
 
 # A column takes the first of these types that fits all its values.
@@ -76,13 +76,13 @@ def infer_schemas(drops: DataFrame) -> DataFrame:
     )
 
 
-def validate_barcode_files(lines: DataFrame) -> Validation:
-    """The uniqueness check within each barcode file. A file without the column has all its rows rejected."""
+def validate_barcode_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean and the rejected rows of each barcode file. A file without the column has all rows rejected."""
     columns = ["drop_id", "line_no", "line_text", "barcode"]
     rows = lines.filter("dataset = 'barcodes' AND is_well_formed")
     checked = validate_unique(rows.filter("has_barcode").select(*columns), "barcode", within=["drop_id"])
     cause = F.lit(f"{FAILED_CHECK_RULE}: the file has no column barcode")
-    return Validation(checked.clean, checked.rejects.union(rows.filter("NOT has_barcode").select(*columns, cause)))
+    return checked.clean, checked.rejects.union(rows.filter("NOT has_barcode").select(*columns, cause))
 
 
 def file_verdicts(lines: DataFrame, clean: DataFrame) -> DataFrame:

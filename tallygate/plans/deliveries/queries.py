@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.plans.deliveries import checks
 from tallygate.plans.deliveries.run import reconcile_drops
 from tallygate.sources.drops import parsed_lines
-from tallygate.sources.folders import materialize, new_folder
+from tallygate.sources.folders import materialize, new_folder, workspace
 from tallygate.sources.stored import save_table
 from tallygate.sources.tables import CSV_DROPS
 
@@ -40,10 +40,11 @@ def quarantine_on_error(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = output_dir or new_folder(spark, "checked-files")
     lines = parsed_lines(CSV_DROPS.read(spark, data_dir), ["barcodes"])
-    lines = materialize(lines.drop("file_name", "fields", "fault", "order_id", "customer_id"))
-    check = checks.validate_barcode_files(lines)
-    save_table(check.rejects, f"{folder}/rejected")
-    return checks.file_verdicts(lines, save_table(check.clean, f"{folder}/clean"))
+    with workspace(spark) as keep:
+        lines = materialize(lines.drop("file_name", "fields", "fault", "order_id", "customer_id"))
+        clean, rejected = checks.validate_barcode_files(lines)
+        save_table(rejected, f"{folder}/rejected")
+        return keep(checks.file_verdicts(lines, save_table(clean, f"{folder}/clean")))
 
 
 def cross_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tallygate.operators.joins import spread_join
 from tallygate.operators.validation import validate_unique
-from tallygate.plans.deliveries.checks import drop_outcomes
+from tallygate.plans.deliveries.checks import drop_outcomes, typed_rows
 from tallygate.plans.reconciliation.rejects import reject_records
 from tallygate.plans.reconciliation.run import lists_as_text
-from tallygate.plans.tickets import order_lists, orders_without_barcodes
+from tallygate.plans.tickets import order_lists, validate_orders
 from tallygate.sources.csv_files import read_written_csv, write_csv
 from tallygate.sources.drops import parsed_lines
 from tallygate.sources.folders import materialize, workspace
@@ -29,13 +29,15 @@ def reconcile_drops(drops: DataFrame, output_dir: str) -> DataFrame:
     with workspace(spark):
         lines = materialize(parsed_lines(drops).drop("file_name", "line_text", "fields"))
         stopped = materialize(drop_outcomes(lines).filter("outcome != 'ok'").select(*_RUN, "outcome"))
-        loaded = spread_join(lines.filter("is_data"), stopped, _RUN, "left_anti")
-        barcodes = loaded.filter("dataset = 'barcodes'").select(*_RUN, "line_no", "barcode", "order_id")
-        orders = loaded.filter("dataset = 'orders'").select(*_RUN, "order_id", "customer_id")
+        rows = typed_rows(lines)
+        barcodes = rows.filter("dataset = 'barcodes'").select(*_RUN, "line_no", "barcode", "order_id")
+        orders = rows.filter("dataset = 'orders'").select(*_RUN, "order_id", "customer_id")
 
         duplicates = validate_unique(barcodes, "barcode", within=_RUN).rejects
-        rejects = reject_records(duplicates, orders_without_barcodes(orders, barcodes, within=_RUN), keep=_RUN)
+        rejects = reject_records(duplicates, validate_orders(orders, barcodes, within=_RUN).rejects, keep=_RUN)
         lists = lists_as_text(order_lists(orders, barcodes, order_by=["line_no"], within=_RUN))
+        # Stopped drops are few, so it is cheaper to take them out of the results than out of the lines.
+        rejects, lists = (spread_join(result, stopped, _RUN, "left_anti", probe=lines) for result in (rejects, lists))
 
         def write(path: str) -> None:
             stopped.withColumnRenamed("outcome", "reason").write.parquet(f"{path}/stopped")

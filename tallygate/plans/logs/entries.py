@@ -26,15 +26,15 @@ def logged_rejects(log: DataFrame) -> DataFrame:
     Lines are parsed before they are shuffled to meet their head line, so their text stays where it was read.
     """
     line = F.col("line_text")
-    logged_at = F.translate(F.regexp_extract(line, _HEAD, 1), ",", ".").try_cast("timestamp_ntz")
+    stamp = F.when(line.rlike(_HEAD), F.translate(F.regexp_extract(line, _HEAD, 1), ",", "."))
     message = F.rtrim(F.regexp_extract(line, _HEAD, 2))
     row_format = F.when(line.rlike(_DUPLICATE_ROW), DUPLICATE_RULE).when(line.rlike(_NO_BARCODE_ROW), NO_BARCODE_RULE)
-    parsed = log.withColumn("logged_at", logged_at).select(
+    parsed = log.withColumns({"logged_at": stamp.try_cast("timestamp_ntz"), "row_format": row_format}).select(
         "seq",
         "log_file",
+        "row_format",
         F.when(F.isnotnull("logged_at"), F.struct("logged_at", message.alias("rule"))).alias("head"),
-        row_format.alias("row_format"),
-        *(_number_after(name).alias(name) for name in _FIELDS),
+        *(F.when(F.isnotnull("row_format"), _field(line, name)).alias(name) for name in _FIELDS),
     )
     return (
         along(parsed, ["log_file"], ["seq"], entry=last_known("head"))
@@ -43,8 +43,11 @@ def logged_rejects(log: DataFrame) -> DataFrame:
     )
 
 
-def _number_after(name: str) -> Column:
-    return F.regexp_substr("line_text", F.lit(rf'(?<="{name}": )-?\d{{1,18}}')).cast("bigint")
+def _field(row_text: Column, name: str) -> Column:
+    """A field of a line that is known to be in one of the row formats; null if it is None or absent."""
+    label = f'"{name}": '
+    value = F.substring_index(F.substring_index(row_text, label, -1), ",", 1)
+    return F.when(row_text.contains(label) & (value != NULL_TEXT), value).cast("bigint")
 
 
 def recurring_rejects(rejects: DataFrame, barcodes: DataFrame) -> DataFrame:

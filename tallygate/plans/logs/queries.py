@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.plans.logs import entries
-from tallygate.sources.folders import new_folder
+from tallygate.sources.folders import new_folder, workspace
 from tallygate.sources.stored import save_table
 from tallygate.sources.tables import BARCODES, ERROR_LOG
 
 
 def error_log_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the multi-line logs of old runs into a stored, typed table of rejected rows."""
-    rejects = entries.logged_rejects(ERROR_LOG.read(spark, data_dir))
-    return save_table(rejects, output_dir or new_folder(spark, "logged-rejects"))
+    folder = output_dir or new_folder(spark, "logged-rejects")
+    with workspace(spark):
+        return save_table(entries.logged_rejects(ERROR_LOG.read(spark, data_dir)), folder)
 
 
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

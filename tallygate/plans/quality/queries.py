@@ -11,7 +11,7 @@ from tallygate.operators import validation
 from tallygate.plans.quality import accounts, duplicates, orders
 from tallygate.plans.quality.relational import RelationalStore
 from tallygate.plans.tickets import validate_orders
-from tallygate.sources.folders import materialize, new_folder
+from tallygate.sources.folders import new_folder, workspace
 from tallygate.sources.stored import save_table
 from tallygate.sources.tables import BARCODES, CUSTOMERS, ORDERS
 
@@ -109,7 +109,8 @@ def duplicate_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_claim_resolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Leave each repeated barcode with the earliest order, write the repaired table and list all copies."""
     barcodes = BARCODES.read(spark, data_dir)
-    claims = materialize(duplicates.first_claims(barcodes, ORDERS.read(spark, data_dir)))
+    with workspace(spark) as keep:
+        claims = keep(duplicates.first_claims(barcodes, ORDERS.read(spark, data_dir)))
     save_table(duplicates.repaired_barcodes(barcodes, claims), output_dir or new_folder(spark, "repaired"))
     return claims
 

@@ -13,7 +13,7 @@ from tallygate.functions.times import month_of
 from tallygate.operators.joins import pair_join
 from tallygate.operators.ordered import ordered_lists
 from tallygate.plans.tickets import claimed_barcodes, order_claims, valid_barcodes
-from tallygate.sources.folders import children, mark, publish
+from tallygate.sources.folders import children, mark, publish, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ class MonthlyBackfill:
         publish(self.spark, f"{self.folder}/routed", lambda path: _route(orders, barcodes, path))
         months = self.pending_months()[:max_months]
         for month in months:
-            self._publish_month(month)
+            with workspace(self.spark):
+                self._publish_month(month)
             mark(self.spark, f"{self.folder}/finished/{month}")
             logger.info("Order lists of %s are published", month)
         return months

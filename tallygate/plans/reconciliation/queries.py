@@ -15,7 +15,7 @@ from tallygate.plans.reconciliation.rejects import DUPLICATE_FIELDS, RejectTable
 from tallygate.plans.reconciliation.report import run_report
 from tallygate.plans.reconciliation.run import lists_as_text, reconcile
 from tallygate.sources.csv_files import read_written_csv, write_csv
-from tallygate.sources.folders import new_folder
+from tallygate.sources.folders import new_folder, workspace
 from tallygate.sources.stored import publish_version
 from tallygate.sources.tables import BARCODES, ORDERS
 
@@ -69,9 +69,11 @@ def order_list_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -
 
 def order_lists_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid barcode lists as CSV and return them as written."""
-    lists = valid_order_lists(spark, data_dir)
-    path = publish_version(spark, output_dir or new_folder(spark, "lists"), lambda path: write_csv(lists, path))
-    return read_written_csv(spark, path, lists.schema.toDDL())
+    folder = output_dir or new_folder(spark, "lists")
+    with workspace(spark):
+        lists = valid_order_lists(spark, data_dir)
+        version = publish_version(spark, folder, lambda path: write_csv(lists, path))
+    return read_written_csv(spark, version, lists.schema.toDDL())
 
 
 def barcode_records(spark: SparkSession, data_dir: str) -> DataFrame:

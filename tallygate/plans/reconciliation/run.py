@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType
 
 from tallygate.errors import ConfigError, StorageError
 from tallygate.functions.text import list_to_text
-from tallygate.operators.validation import require_rows, validate_unique
+from tallygate.operators.joins import require_columns
+from tallygate.operators.skew import hot_keys
+from tallygate.operators.validation import Validation, require_rows, validate_unique
 from tallygate.plans import tickets
 from tallygate.plans.reconciliation.rejects import RejectTable, reject_records
 from tallygate.sources.csv_files import FILE_ORDER, load_columns, read_csv, write_csv
@@ -26,6 +28,10 @@ logger = logging.getLogger(__name__)
 # "report" records the copies but leaves them in all results.
 DUPLICATE_POLICIES = ("drop", "report")
 
+# A list of more barcodes than this nears the 2 GB that Spark allows one value, so the run writes pages instead.
+LONGEST_LIST = 50_000_000
+FALLBACK_PAGE_SIZE = 100_000
+
 
 def require_policy(duplicates: str) -> None:
     if duplicates not in DUPLICATE_POLICIES:
@@ -38,7 +44,7 @@ class Reconciliation:
 
     orders: DataFrame
     kept: DataFrame
-    duplicates: DataFrame
+    uniqueness: Validation
     order_by: Sequence[str]
     probe: DataFrame | None = None
 
@@ -56,7 +62,7 @@ class Reconciliation:
 
     def rejects(self) -> DataFrame:
         """``rule`` and ``record`` of every duplicate barcode and every order without one."""
-        return reject_records(self.duplicates, tickets.orders_without_barcodes(self.orders, self.kept))
+        return reject_records(self.uniqueness.rejects, tickets.validate_orders(self.orders, self.kept).rejects)
 
 
 def reconcile(
@@ -64,10 +70,12 @@ def reconcile(
 ) -> Reconciliation:
     """Match orders with their barcodes. Lists follow the barcodes' ``order_by`` columns, then the barcode."""
     require_policy(duplicates)
+    require_columns(barcodes, ["barcode", "order_id", *order_by], "barcodes")
+    require_columns(orders, ["order_id", "customer_id"], "orders")
     check = validate_unique(barcodes, "barcode")
     if duplicates == "report":
-        return Reconciliation(orders, barcodes, check.rejects, order_by)
-    return Reconciliation(orders, check.clean, check.rejects, order_by, probe=barcodes)
+        return Reconciliation(orders, barcodes, check, order_by)
+    return Reconciliation(orders, check.clean, check, order_by, probe=barcodes)
 
 
 def lists_as_text(lists: DataFrame) -> DataFrame:
@@ -101,7 +109,8 @@ def reconcile_files(
 
     The lists go to the folder ``<orders stem>_<barcodes stem>_<YYYYmmddHHMMSS>.csv`` in ``output_dir``, with
     barcodes in file order; rejects are added to the table ``rejects`` beside it. To finish a run that was
-    stopped, call again with its ``started_at``.
+    stopped, call again with its ``started_at``. With a ``page_size``, or if an order is too large for one row,
+    the lists come in pages and have a column ``page_no``.
 
     :raises InputError: before anything is written, if an input is missing, unreadable or has no rows.
     """
@@ -115,6 +124,9 @@ def reconcile_files(
         run = reconcile(orders, barcodes, duplicates, FILE_ORDER)
         if duplicates == "drop":
             run = replace(run, kept=materialize(run.kept), probe=None)
+        if page_size is None and hot_keys(tickets.assigned_barcodes(run.kept), ["order_id"], LONGEST_LIST) is not None:
+            page_size = FALLBACK_PAGE_SIZE
+            logger.warning("An order is too large for one row; writing pages of %d barcodes", page_size)
 
         run_id = f"{_stem(orders_path)}_{_stem(barcodes_path)}_{run_at:%Y%m%d%H%M%S}"
         rejects = RejectTable(spark, f"{output_dir}/rejects").add_run(run.rejects(), run_id, run_at)

@@ -9,7 +9,7 @@ from tallygate.plans.sales import figures, rankings
 from tallygate.plans.sales.holders import HolderTable, ticket_holders
 from tallygate.plans.sales.vouchers import export_vouchers, voucher_pages
 from tallygate.plans.tickets import barcodes_per_buyer, valid_barcodes
-from tallygate.sources.folders import new_folder
+from tallygate.sources.folders import new_folder, workspace
 from tallygate.sources.tables import BARCODES, CUSTOMERS, ORDERS
 
 
@@ -52,12 +52,15 @@ def ticket_holder_table(spark: SparkSession, data_dir: str, output_dir: str | No
     """Publish the lookup table from each valid sold barcode to its order and customer."""
     inputs = (table.read(spark, data_dir) for table in (BARCODES, ORDERS, CUSTOMERS))
     holders = HolderTable(spark, output_dir or new_folder(spark, "holders"))
-    holders.publish(ticket_holders(*inputs))
+    with workspace(spark):
+        holders.publish(ticket_holders(*inputs))
     return holders.read()
 
 
 def customer_voucher_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each customer's orders and valid barcodes as JSON, a hundred orders to a page."""
-    pages = voucher_pages(*(table.read(spark, data_dir) for table in (BARCODES, ORDERS, CUSTOMERS)))
-    written = export_vouchers(pages, output_dir or new_folder(spark, "vouchers"))
+    inputs = (table.read(spark, data_dir) for table in (BARCODES, ORDERS, CUSTOMERS))
+    folder = output_dir or new_folder(spark, "vouchers")
+    with workspace(spark):
+        written = export_vouchers(voucher_pages(*inputs), folder)
     return written.withColumn("orders_json", F.to_json("orders")).drop("orders")

@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from tallygate.errors import ConfigError
 from tallygate.operators.joins import pair_join, require_columns, require_comparable, spread_join
 from tallygate.operators.ordered import along, ordered_lists, row_place
-from tallygate.operators.validation import (
-    Validation,
-    drop_null_rows,
-    null_rows,
-    valid_key_rows,
-    validate_not_null,
-)
+from tallygate.operators.validation import NO_BARCODE_RULE, Validation, drop_null_rows, null_rows, valid_key_rows
 
 EXPORT_ORDER = ("seq",)
 
@@ -69,26 +63,31 @@ def orders_left_join(
     return pair_join(orders, barcodes.withColumnsRenamed(clashes), keys, "left", probe)
 
 
-def sold_barcodes(orders: DataFrame, barcodes: DataFrame, column: str = "barcode") -> DataFrame:
-    """The pairs that have a value in the barcode side's ``column``. Spark plans this as an inner join."""
-    return drop_null_rows(orders_left_join(orders, barcodes), column)
-
-
-def orders_without_barcodes(
+def validate_orders(
     orders: DataFrame, barcodes: DataFrame, column: str = "barcode", within: Sequence[str] = ()
-) -> DataFrame:
-    """Unpaired order rows and pairs with a null in the barcode side's ``column``, with their ``rule``."""
+) -> Validation:
+    """Split the left join into the sold pairs and the rows with a null in the barcode side's ``column``.
+
+    Those are the unpaired order rows and the pairs with a null there, even if the order has other barcodes.
+    """
     require_columns(barcodes, [*within, "order_id", column], "barcodes")
-    blanks = null_rows(barcodes, column)
-    # One filled row is enough to show that an order is paired, and none of them can be a reject.
-    witnesses = drop_null_rows(barcodes, column).groupBy(*within, "order_id").agg(F.max(column).alias(column))
-    thinned = blanks.unionByName(witnesses, allowMissingColumns=True)
-    return validate_not_null(orders_left_join(orders, thinned, within, probe=blanks), column).rejects
+
+    def sold() -> DataFrame:
+        return drop_null_rows(orders_left_join(orders, barcodes, within), column)
+
+    def bare() -> DataFrame:
+        blanks = null_rows(barcodes, column)
+        # One filled row is enough to show that an order is paired, and none of them can be a reject.
+        witnesses = drop_null_rows(barcodes, column).groupBy(*within, "order_id").agg(F.max(column).alias(column))
+        thinned = blanks.unionByName(witnesses, allowMissingColumns=True)
+        return null_rows(orders_left_join(orders, thinned, within, probe=blanks), column)
+
+    return Validation(sold, bare, NO_BARCODE_RULE)
 
 
-def validate_orders(orders: DataFrame, barcodes: DataFrame, column: str = "barcode") -> Validation:
-    """Split the left join into the sold pairs and the rejects."""
-    return Validation(sold_barcodes(orders, barcodes, column), orders_without_barcodes(orders, barcodes, column))
+def sold_barcodes(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """The pairs that have a barcode. Spark plans this as an inner join."""
+    return validate_orders(orders, barcodes).clean
 
 
 def order_claims(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -138,9 +137,8 @@ def order_list_pages(
     probe = None if probe is None else assigned_barcodes(probe)
     tickets = assigned_barcodes(barcodes).select("order_id", "barcode", *order_by)
     numbered = along(tickets, ["order_id"], [*order_by, "barcode"], probe, place=row_place())
-    pages = (
-        numbered.groupBy("order_id", F.expr(f"(place - 1) div {page_size} + 1").alias("page_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "barcode")))["barcode"].alias("barcodes"))
+    pages = numbered.groupBy("order_id", F.expr(f"(place - 1) div {page_size} + 1").alias("page_no")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "barcode")))["barcode"].alias("barcodes")
     )
     claimed = pair_join(order_claims(orders), pages, ["order_id"], probe=tickets if probe is None else probe)
     return claimed.select("customer_id", "order_id", "page_no", claimed_barcodes().alias("barcodes"))

@@ -60,8 +60,9 @@ def partition_name(column: str, value: str) -> str:
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tallygate-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="tallygate-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,7 +72,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ConfigError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _local_root()
+    return _local_root().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 from tallygate.errors import StorageError
 from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ranges import covering_filter
-from tallygate.operators.skew import reads_little
+from tallygate.operators.skew import reads_little, source_bytes
 from tallygate.sources.folders import children, materialize, publish
 
+# In a table of fewer batches there is too little to skip to pay for finding out what can be skipped.
+SKIP_FROM_BATCHES = 3
+
 
 def _numbers(spark: SparkSession, folder: str, label: str, before: int | None = None) -> list[int]:
     prefix = f"{label}="
@@ -30,7 +33,8 @@ def _numbers(spark: SparkSession, folder: str, label: str, before: int | None =
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Publish a complete new version of an output and return its path. Readers of older ones carry on."""
     target = f"{folder}/version={max(_numbers(spark, folder, 'version'), default=0) + 1}"
-    publish(spark, target, write)
+    if not publish(spark, target, write):
+        raise StorageError(f"Another job has just published {target}.")
     return target
 
 
@@ -48,15 +52,6 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(publish_version(spark, folder, rows.write.parquet))
 
 
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    (column,) = wanted.columns
-    wanted = wanted.distinct()
-    if not reads_little(rows):
-        wanted = materialize(wanted)
-        rows = rows.filter(covering_filter(wanted, column))
-    return spread_join(rows, wanted, [column], "left_semi", null_safe=True)
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered batches, each sorted by the first column. It expects one writer at a time.
@@ -91,12 +86,21 @@ class AppendTable:
 
         Ids that arrive together tend to lie close together, so most stored files and pages are skipped.
         """
-        return _matching(self.read(before), wanted)
+        return self._matching(self.read(before), wanted, before)
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def _matching(self, rows: DataFrame, wanted: DataFrame, before: int | None) -> DataFrame:
+        (column,) = wanted.columns
+        if len(self.batches(before)) < SKIP_FROM_BATCHES or reads_little(rows):
+            return spread_join(rows, wanted.distinct(), [column], "left_semi", null_safe=True)
+        wanted = materialize(wanted.distinct())
+        nearby = rows.filter(covering_filter(wanted, column))
+        # Written down, so that the history is searched once however often the caller reads what was found.
+        return materialize(spread_join(nearby, wanted, [column], "left_semi", null_safe=True))
+
     def _publish(self, rows: DataFrame, folder: str) -> None:
         publish(self.spark, folder, rows.sortWithinPartitions(self._fields.names[0]).write.parquet)
 
@@ -113,7 +117,8 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one current row per key: a batch holds only the rows that changed and replaces those.
 
-    Every ``snapshot_every`` batches the current rows are written out in full, and reads start from there.
+    Every ``snapshot_every`` batches, if the changes have grown to half the size of what they change, the current
+    rows are written out in full and reads start from there. So rewriting stays in proportion to the changes.
     """
 
     keys: Sequence[str]
@@ -126,7 +131,9 @@ class KeyedTable(AppendTable):
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().write(rows, batch)
         if batch > 0 and batch % self.snapshot_every == 0:
-            self._publish(self.read(before=batch + 1), f"{self._snapshot_folder}/batch={batch}")
+            oldest, newer = self._layers(before=batch + 1)
+            if 2 * source_bytes(self.read_batches(newer)) >= source_bytes(oldest):
+                self._publish(self.read(before=batch + 1), f"{self._snapshot_folder}/batch={batch}")
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -146,7 +153,7 @@ class KeyedTable(AppendTable):
         """
         oldest, newer = self._layers(before)
         versions = oldest.unionByName(self._scan(self.path, newer)) if newer else oldest
-        found = _matching(versions if where is None else versions.filter(where), wanted)
+        found = self._matching(versions if where is None else versions.filter(where), wanted, before)
         return self._newest(found) if newer else found.drop("batch")
 
     def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:

@@ -11,7 +11,7 @@ from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob
 
-_SPAN = ("customer_id", "first_ordered_at", "last_ordered_at")
+_SPAN = ("customer_id", "first_ordered_at", "last_ordered_at", "order_rows")
 
 
 class OrderBursts(StreamJob):
@@ -31,11 +31,12 @@ class OrderBursts(StreamJob):
         self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
         schema = "slot timestamp_ntz, customer_id bigint, order_id bigint, ordered_at timestamp_ntz"
         self.orders = AppendTable(spark, f"{folder}/orders", schema)
-        # A run that was swallowed by an earlier-starting one stays with a count of 0.
+        # A run that an earlier-starting one has swallowed is left with no rows. Short runs get no order_count.
         self.runs = KeyedTable(
             spark,
             f"{folder}/runs",
-            "customer_id bigint, first_ordered_at timestamp_ntz, last_ordered_at timestamp_ntz, order_count bigint",
+            "customer_id bigint, first_ordered_at timestamp_ntz, last_ordered_at timestamp_ntz, "
+            "order_rows bigint, order_count bigint",
             ["customer_id", "first_ordered_at"],
         )
 
@@ -43,43 +44,52 @@ class OrderBursts(StreamJob):
         return [self._each_batch(orders.select("customer_id", "order_id", "ordered_at").dropna(), self._apply)]
 
     def read(self) -> DataFrame:
-        return self.runs.read().filter(F.col("order_count") >= self.min_orders)
+        return self.runs.read().filter(F.col("order_count") >= self.min_orders).drop("order_rows")
+
+    def _slot(self, column: str) -> Column:
+        return F.window(column, f"{self.gap_minutes} minutes").start
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        slot = F.window("ordered_at", f"{self.gap_minutes} minutes").start
-        new_orders = self.orders.write(rows.withColumn("slot", slot), batch)
+        new_orders = self.orders.write(rows.withColumn("slot", self._slot("ordered_at")), batch)
         spans = materialize(self._merged_spans(new_orders, batch))
-        grown = materialize(
-            spans.groupBy("customer_id", "run_start")
-            .agg(F.max("last_ordered_at"), F.bool_or("is_new"))
-            .toDF(*_SPAN, "is_new")
-            .filter("is_new")
-            .withColumn("slot", F.window("first_ordered_at", f"{self.gap_minutes} minutes").start)
-            .withColumn("slot", F.explode(F.sequence("slot", "last_ordered_at", self._gap)))
-        )
-        orders = self.orders.read(before=batch + 1).filter(F.col("slot") >= _earliest(grown, "slot"))
-        counted = (
-            spread_join(orders, grown, ["customer_id", "slot"])
-            .groupBy(*_SPAN)
-            .agg(F.count_distinct("order_id").alias("order_count"))
-        )
-        swallowed = spans.filter("NOT is_new AND first_ordered_at > run_start").selectExpr(*_SPAN, "0L")
-        self.runs.write(counted.union(swallowed), batch)
+        grown = spans.filter("run.has_news AND is_opener").select("customer_id", "first_ordered_at", "run.*")
+        is_long = F.col("order_rows") >= self.min_orders
+        swallowed = spans.filter("NOT is_new AND NOT is_opener").withColumn("order_rows", F.lit(0))
+        uncounted = grown.filter(~is_long).select(*_SPAN).union(swallowed.select(*_SPAN))
+        counted = self._count_orders(grown.filter(is_long), batch)
+        self.runs.write(counted.unionByName(uncounted, allowMissingColumns=True), batch)
+
+    def _count_orders(self, runs: DataFrame, batch: int) -> DataFrame:
+        starts = runs.withColumn("slot", self._slot("first_ordered_at"))
+        slots = materialize(starts.withColumn("slot", F.explode(F.sequence("slot", "last_ordered_at", self._gap))))
+        orders = self.orders.read(before=batch + 1).filter(F.col("slot") >= _earliest(slots, "slot"))
+        in_runs = spread_join(orders, slots, ["customer_id", "slot"])
+        return in_runs.groupBy(*_SPAN).agg(F.count_distinct("order_id").alias("order_count"))
 
     def _merged_spans(self, new_orders: DataFrame, batch: int) -> DataFrame:
-        """The new slots and their customers' recent runs, each with the start of the run it is now part of."""
+        """The new slots and their customers' recent runs, each with the totals of the ``run`` it is now part of."""
         fresh = new_orders.groupBy("customer_id", "slot").agg(
-            F.min("ordered_at").alias("first_ordered_at"), F.max("ordered_at").alias("last_ordered_at")
+            F.min("ordered_at").alias("first_ordered_at"),
+            F.max("ordered_at").alias("last_ordered_at"),
+            F.count("*").alias("order_rows"),
         )
         within_reach = F.col("last_ordered_at") >= _earliest(new_orders, "ordered_at") - self._gap
-        stored = self.runs.lookup(new_orders.select("customer_id"), batch, within_reach).filter("order_count > 0")
+        stored = self.runs.lookup(new_orders.select("customer_id"), batch, within_reach).filter("order_rows > 0")
         spans = fresh.selectExpr(*_SPAN, "true AS is_new").union(stored.selectExpr(*_SPAN, "false"))
 
         timeline = Window.partitionBy("customer_id").orderBy("first_ordered_at", "is_new")
         reached = F.max("last_ordered_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("first_ordered_at") <= reached + self._gap
-        starts = spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("first_ordered_at")))
-        return starts.withColumn("run_start", F.max("run_start").over(timeline))
+        same_run = Window.partitionBy("customer_id", "run_no")
+        totals = F.struct(
+            F.max("last_ordered_at").over(same_run).alias("last_ordered_at"),
+            F.sum("order_rows").over(same_run).alias("order_rows"),
+            F.max("is_new").over(same_run).alias("has_news"),
+        )
+        return (
+            spans.withColumn("is_opener", F.coalesce(F.col("first_ordered_at") > reached + self._gap, F.lit(True)))
+            .withColumn("run_no", F.count_if("is_opener").over(timeline))
+            .withColumn("run", totals)
+        )
 
 
 def _earliest(rows: DataFrame, column: str) -> Column:

@@ -61,9 +61,11 @@ class WeeklyBoard(StreamJob):
     def _rank_windows(self, new_sales: DataFrame, batch: int) -> DataFrame:
         reach = self.days - 1
         first, last = map(F.lit, new_sales.agg(F.min("day"), F.max("day")).first())
+        # Shuffled by customer before each day is copied into its windows; a batch adds one row per customer and day.
         totals = (
             self.sales.read(before=batch + 1)
             .filter(F.col("day").between(F.date_sub(first, reach), F.date_add(last, reach)))
+            .repartition("customer_id")
             .withColumn("days_back", F.explode(F.lit(list(range(self.days)))))
             .withColumn("window_start", F.date_sub("day", "days_back"))
             .filter(F.col("window_start").between(F.date_sub(first, reach), last))

@@ -10,19 +10,23 @@ from tallygate.sources import stored
 from tests.awkward_tables import awkward_tables
 from tests.support import CLUSTER_LIKE, Stopper, settings, write_tables
 
+# Thousands of tiny jobs spend their time compiling and allocating, which these settings cut down.
+SESSION_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tallygate-tests",
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    shared_folder = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("tallygate-tests", "local[*]", SESSION_SETTINGS | shared_folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

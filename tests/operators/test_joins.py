@@ -17,6 +17,12 @@ def test_hot_keys_are_found_in_a_sample(cluster_like):
         assert hot_keys(rows.filter("key > 0"), ["key"]) is None
 
 
+@pytest.mark.parametrize("value", ["'A7'", "DATE '2024-03-10'", "TIMESTAMP_NTZ '2024-03-10 02:30:00'", "int(NULL)"])
+def test_hot_keys_of_several_columns_and_other_types(cluster_like, value):
+    rows = cluster_like.range(60).selectExpr(f"{value} AS one", "greatest(id, 39) AS other")
+    assert rows.filter(hot_keys(rows, ["one", "other"])).count() == 40
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spreading_changes_no_result(cluster_like, how, null_safe):

@@ -3,7 +3,8 @@ from random import Random
 import pytest
 
 from tallygate.operators.ranges import consecutive_ranges, covering_filter
-from tests.support import assert_rows
+from tallygate.sources.folders import materialize
+from tests.support import assert_rows, physical_plan
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -31,3 +32,8 @@ def test_a_covering_filter_holds_for_any_number_of_scattered_values(spark):
     scattered = spark.range(30_000).selectExpr("xxhash64(id) AS code")
     assert scattered.filter(covering_filter(scattered, "code")).count() == 30_000
     assert scattered.filter(covering_filter(numbers(spark, []), "code")).isEmpty()
+
+
+def test_a_covering_filter_reaches_the_file_scan(spark):
+    nearby = materialize(spark.range(1_000)).filter(covering_filter(spark.range(70, 80), "id"))
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)]" in physical_plan(nearby)

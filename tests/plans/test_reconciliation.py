@@ -18,6 +18,7 @@ from tests.support import Stopped, Stopper, assert_matches_sql, assert_rows, fil
 ORDERS_CSV = "order_id,customer_id\n1,100\n2,100\n3,200\n4,300\n5,400\n5,500\n6,600\n,700\n"
 BARCODES_CSV = "barcode,order_id\n903,1\n901,1\n902,2\n904,3\n904,4\n905,3\n906,5\n907,2\n907,\n908,\n909,99\n,1\n"
 LISTS = "customer_id bigint, order_id bigint, barcodes string"
+PAGES = "customer_id bigint, order_id bigint, page_no bigint, barcodes string"
 UNDISPUTED = [(100, 1, "[903, 901]"), (400, 5, "[906]"), (500, 5, "[906]")]
 NOON = datetime(2024, 5, 6, 12, 0, 7, tzinfo=UTC)
 
@@ -64,8 +65,16 @@ def test_duplicates_are_dropped_by_default(spark, run_files, tmp_path, caplog):
 
 def test_text_barcodes_in_pages(spark, run_files):
     report = run_files("order_id,barcode\n1,B\n1,007\n1,7\n", barcode_type="string", page_size=2)
-    schema = "customer_id bigint, order_id bigint, page_no bigint, barcodes string"
-    assert_rows(read_written_csv(spark, report.lists_path, schema), [(100, 1, 1, "['B', '007']"), (100, 1, 2, "['7']")])
+    assert_rows(read_written_csv(spark, report.lists_path, PAGES), [(100, 1, 1, "['B', '007']"), (100, 1, 2, "['7']")])
+
+
+def test_an_order_too_large_for_one_row_is_paged_unasked(cluster_like, run_files, monkeypatch):
+    monkeypatch.setattr("tallygate.plans.reconciliation.run.LONGEST_LIST", 20)
+    monkeypatch.setattr("tallygate.plans.reconciliation.run.FALLBACK_PAGE_SIZE", 10)
+    codes = list(range(30, 0, -1))
+    report = run_files("barcode,order_id\n" + "".join(f"{code},1\n" for code in codes))
+    expected = [(100, 1, page + 1, str(codes[10 * page :][:10])) for page in range(3)]
+    assert_rows(read_written_csv(cluster_like, report.lists_path, PAGES), expected)
 
 
 def test_repeating_a_run_changes_nothing(run_files, tmp_path):

@@ -2,7 +2,7 @@ import pytest
 
 from tallygate import StorageError
 from tallygate.sources.stored import AppendTable, KeyedTable, latest_version, save_table
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows
 
 SCHEMA = "key bigint, value string"
 BATCHES = [{1: "a", 2: "b", None: "c"}, {2: None, 3: "d"}, {}, {None: "e", 3: "f"}, {1: "g"}, {1: "h", 4: "i"}]
@@ -41,9 +41,8 @@ def test_a_keyed_table_shows_the_latest_row_as_of_any_batch(any_route, tmp_path,
     assert any("/batch=0/" in name for name in table.read().inputFiles()) == (snapshot_every == 32)
 
 
-def test_a_lookup_pushes_its_key_ranges_into_the_scan(cluster_like, tmp_path):
-    table = AppendTable(cluster_like, str(tmp_path), "id bigint")
-    table.write(cluster_like.range(10_000), 0)
-    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)]" in physical_plan(
-        table.lookup(cluster_like.range(70, 80))
-    )
+def test_few_changes_to_a_large_table_cause_no_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
+    table.write(spark.range(100_000), 0)
+    table.write(spark.range(3), 1)
+    assert not (tmp_path / "snapshots").exists()

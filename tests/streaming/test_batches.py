@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallygate.sources import stored
 from tallygate.sources.tables import BARCODES, ORDERS
 from tallygate.streaming import queries, sql
 from tallygate.streaming.drop_ingest import DropIngest
@@ -43,7 +44,8 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", WRITES_BEFORE_STOP)
-def test_shuffled_batches_with_a_stop_in_between(spark, deliver, stopper, tmp_path, name):
+def test_shuffled_batches_with_a_stop_in_between(spark, deliver, stopper, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored, "SKIP_FROM_BATCHES", 1)
     job, tables = getattr(queries, name), awkward_tables(seed=1)
     thirds = [{table: rows[part::3] for table, rows in tables.items()} for part in range(3)]
     if name == "stream_stock_and_order_counts":
