@@ -25,7 +25,7 @@ def _reconcile(options: argparse.Namespace) -> None:
         options.output,
         options.top_n,
         duplicates=options.duplicates,
-        barcode_type="string" if options.text_barcodes else "bigint",
+        barcode_type="string" if options.text_barcodes else None,
         page_size=options.page_size,
     )
 
@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument(
         "--duplicates", choices=DUPLICATE_POLICIES, default="drop", help="what to do with them (default: %(default)s)"
     )
-    reconcile.add_argument("--text-barcodes", action="store_true", help="keep letters and leading zeros")
+    reconcile.add_argument("--text-barcodes", action="store_true", help="keep barcodes as text even if all are digits")
     reconcile.add_argument("--page-size", type=int, help="cut lists into rows of this many barcodes")
     reconcile.set_defaults(command=_reconcile)
 

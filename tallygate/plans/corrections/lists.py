@@ -9,6 +9,7 @@ from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import ordered_lists
 from tallygate.operators.validation import drop_null_rows
 from tallygate.plans.corrections.tables import STARTING_BATCH, barcode_table, order_table
+from tallygate.session import side_by_side
 from tallygate.sources.folders import materialize, workspace
 from tallygate.sources.stored import KeyedTable
 
@@ -29,8 +30,7 @@ class PublishedLists:
 
     def start(self, orders: DataFrame, barcodes: DataFrame) -> None:
         """Store the valid rows of both exports and their lists, unless that has been done."""
-        self.barcodes.start(barcodes)
-        self.orders.start(orders)
+        side_by_side(self.spark, lambda: self.barcodes.start(barcodes), lambda: self.orders.start(orders))
         if not self.lists.batches():
             with workspace(self.spark):
                 self.lists.write(_build(self.orders.current(), self.barcodes.current()), STARTING_BATCH)
@@ -39,13 +39,16 @@ class PublishedLists:
         """Merge both feeds and return the :meth:`differences`. Catches up on a refresh that was stopped."""
         pending = self.lists.next_batch()
         batch = max(pending, self.barcodes.rows.next_batch(), self.orders.rows.next_batch())
-        self.barcodes.merge(barcode_changes, batch)
-        self.orders.merge(order_changes, batch)
         with workspace(self.spark):
+            side_by_side(
+                self.spark,
+                lambda: self.barcodes.merge(barcode_changes, batch),
+                lambda: self.orders.merge(order_changes, batch),
+            )
             touched = materialize(self._orders_touched_since(pending))
             held = spread_join(self.barcodes.current(), touched, ["order_id"], "left_semi")
             rebuilt = _build(self.orders.rows.lookup(touched).filter("NOT is_deleted"), materialize(held))
-            different = _side_by_side(self.lists.lookup(touched), rebuilt).filter(
+            different = _old_and_new(self.lists.lookup(touched), rebuilt).filter(
                 "NOT (old_customer_id <=> new_customer_id AND old_barcodes <=> new_barcodes)"
             )
             self.lists.write(
@@ -56,7 +59,7 @@ class PublishedLists:
     def differences(self, batch: int) -> DataFrame:
         """The lists that one refresh added, removed or changed, which are those to send again."""
         new = self.lists.read_batches([batch])
-        return _side_by_side(self.lists.lookup(new.select("order_id"), before=batch), new).selectExpr(
+        return _old_and_new(self.lists.lookup(new.select("order_id"), before=batch), new).selectExpr(
             "order_id",
             """CASE WHEN old_barcodes IS NULL THEN 'added'
                     WHEN new_barcodes IS NULL THEN 'removed'
@@ -83,7 +86,7 @@ def _build(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     return lists.join(orders, "order_id").select("order_id", "customer_id", list_to_text("barcodes").alias("barcodes"))
 
 
-def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     old = old.selectExpr("order_id", "customer_id AS old_customer_id", "barcodes AS old_barcodes")
     new = new.selectExpr("order_id", "customer_id AS new_customer_id", "barcodes AS new_barcodes")
     return old.join(new, "order_id", "full")

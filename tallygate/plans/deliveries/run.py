@@ -10,6 +10,7 @@ from tallygate.plans.deliveries.checks import drop_outcomes, typed_rows
 from tallygate.plans.reconciliation.rejects import reject_records
 from tallygate.plans.reconciliation.run import lists_as_text
 from tallygate.plans.tickets import order_lists, validate_orders
+from tallygate.session import side_by_side
 from tallygate.sources.csv_files import read_written_csv, write_csv
 from tallygate.sources.drops import parsed_lines
 from tallygate.sources.folders import materialize, workspace
@@ -28,21 +29,27 @@ def reconcile_drops(drops: DataFrame, output_dir: str) -> DataFrame:
     spark = drops.sparkSession
     with workspace(spark):
         lines = materialize(parsed_lines(drops).drop("file_name", "line_text", "fields"))
-        stopped = materialize(drop_outcomes(lines).filter("outcome != 'ok'").select(*_RUN, "outcome"))
-        rows = typed_rows(lines)
-        barcodes = rows.filter("dataset = 'barcodes'").select(*_RUN, "line_no", "barcode", "order_id")
-        orders = rows.filter("dataset = 'orders'").select(*_RUN, "order_id", "customer_id")
+        version = publish_version(spark, output_dir, lambda path: _write_results(lines, path))
+    return read_written_csv(spark, f"{version}/lists", _LISTS)
 
-        duplicates = validate_unique(barcodes, "barcode", within=_RUN).rejects
-        rejects = reject_records(duplicates, validate_orders(orders, barcodes, within=_RUN).rejects, keep=_RUN)
-        lists = lists_as_text(order_lists(orders, barcodes, order_by=["line_no"], within=_RUN))
+
+def _write_results(lines: DataFrame, path: str) -> None:
+    stopped = materialize(drop_outcomes(lines).filter("outcome != 'ok'").selectExpr(*_RUN, "outcome AS reason"))
+    rows = typed_rows(lines)
+    barcodes = rows.filter("dataset = 'barcodes'").select(*_RUN, "line_no", "barcode", "order_id")
+    orders = rows.filter("dataset = 'orders'").select(*_RUN, "order_id", "customer_id")
+
+    def not_stopped(results: DataFrame) -> DataFrame:
         # Stopped drops are few, so it is cheaper to take them out of the results than out of the lines.
-        rejects, lists = (spread_join(result, stopped, _RUN, "left_anti", probe=lines) for result in (rejects, lists))
+        return spread_join(results, stopped, _RUN, "left_anti", probe=lines)
 
-        def write(path: str) -> None:
-            stopped.withColumnRenamed("outcome", "reason").write.parquet(f"{path}/stopped")
-            rejects.write.parquet(f"{path}/rejects")
-            write_csv(lists, f"{path}/lists")
+    def write_rejects() -> None:
+        duplicates = validate_unique(barcodes, "barcode", within=_RUN).rejects
+        bare_orders = validate_orders(orders, barcodes, within=_RUN).rejects
+        not_stopped(reject_records(duplicates, bare_orders, keep=_RUN)).write.parquet(f"{path}/rejects")
 
-        version = publish_version(spark, output_dir, write)
-    return read_written_csv(spark, f"{version}/lists", _LISTS)
+    def write_lists() -> None:
+        lists = order_lists(orders, barcodes, order_by=["line_no"], within=_RUN)
+        write_csv(not_stopped(lists_as_text(lists)), f"{path}/lists")
+
+    side_by_side(lines.sparkSession, write_lists, write_rejects, lambda: stopped.write.parquet(f"{path}/stopped"))

@@ -19,8 +19,9 @@ from tallygate.operators.skew import hot_keys
 from tallygate.operators.validation import Validation, require_rows, validate_unique
 from tallygate.plans import tickets
 from tallygate.plans.reconciliation.rejects import RejectTable, reject_records
+from tallygate.session import side_by_side
 from tallygate.sources.csv_files import FILE_ORDER, load_columns, read_csv, write_csv
-from tallygate.sources.folders import materialize, publish, workspace
+from tallygate.sources.folders import exists, materialize, publish, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +102,7 @@ def reconcile_files(
     top_n: int = 5,
     *,
     duplicates: str = "drop",
-    barcode_type: str = "bigint",
+    barcode_type: str | None = None,
     page_size: int | None = None,
     started_at: datetime | None = None,
 ) -> RunReport:
@@ -110,7 +111,8 @@ def reconcile_files(
     The lists go to the folder ``<orders stem>_<barcodes stem>_<YYYYmmddHHMMSS>.csv`` in ``output_dir``, with
     barcodes in file order; rejects are added to the table ``rejects`` beside it. To finish a run that was
     stopped, call again with its ``started_at``. With a ``page_size``, or if an order is too large for one row,
-    the lists come in pages and have a column ``page_no``.
+    the lists come in pages and have a column ``page_no``. Barcodes are numbers if they look like numbers; pass
+    ``barcode_type="string"`` to keep leading zeros.
 
     :raises InputError: before anything is written, if an input is missing, unreadable or has no rows.
     """
@@ -120,42 +122,50 @@ def reconcile_files(
         tickets.require_page_size(page_size)
     run_at = started_at or datetime.now(UTC)
     with workspace(spark):
-        orders, barcodes = _load_exports(spark, orders_path, barcodes_path, barcode_type)
+        # A missing orders file should show before the much larger barcodes file is parsed.
+        read_csv(spark, orders_path, infer_types=False)
+        barcodes, orders = side_by_side(
+            spark,
+            lambda: _load(spark, barcodes_path, "barcodes", barcode=barcode_type, order_id="bigint"),
+            lambda: _load(spark, orders_path, "orders", order_id="bigint", customer_id="bigint").drop(*FILE_ORDER),
+        )
         run = reconcile(orders, barcodes, duplicates, FILE_ORDER)
         if duplicates == "drop":
             run = replace(run, kept=materialize(run.kept), probe=None)
-        if page_size is None and hot_keys(tickets.assigned_barcodes(run.kept), ["order_id"], LONGEST_LIST) is not None:
-            page_size = FALLBACK_PAGE_SIZE
-            logger.warning("An order is too large for one row; writing pages of %d barcodes", page_size)
 
         run_id = f"{_stem(orders_path)}_{_stem(barcodes_path)}_{run_at:%Y%m%d%H%M%S}"
-        rejects = RejectTable(spark, f"{output_dir}/rejects").add_run(run.rejects(), run_id, run_at)
         lists_path = f"{output_dir}/{run_id}.csv"
-        is_new = publish(spark, lists_path, lambda path: write_csv(lists_as_text(run.order_lists(page_size)), path))
-        if not is_new and started_at is None:
+        if started_at is None and exists(spark, lists_path):
             raise StorageError(f"Another run that started in the same second has written {lists_path}.")
-
-        report = RunReport(
-            run_id=run_id,
-            lists_path=lists_path,
-            rejected_rows=dict(rejects.groupBy("rule").count().collect()),
-            top_customers=[(row.customer_id, row.total_barcodes) for row in run.top_customers(top_n).collect()],
-            unused_barcodes=run.unused_count().first().unused_barcodes,
+        rejects, _, top, unused = side_by_side(
+            spark,
+            lambda: RejectTable(spark, f"{output_dir}/rejects").add_run(run.rejects(), run_id, run_at),
+            lambda: publish(spark, lists_path, lambda path: _write_lists(run, page_size, path)),
+            lambda: run.top_customers(top_n).collect(),
+            lambda: run.unused_count().first(),
         )
+    report = RunReport(
+        run_id=run_id,
+        lists_path=lists_path,
+        rejected_rows=dict(rejects.groupBy("rule").count().collect()),
+        top_customers=[(row.customer_id, row.total_barcodes) for row in top],
+        unused_barcodes=unused.unused_barcodes,
+    )
     _log(report)
     return report
 
 
-def _load_exports(
-    spark: SparkSession, orders_path: str | os.PathLike, barcodes_path: str | os.PathLike, barcode_type: str
-) -> tuple[DataFrame, DataFrame]:
-    # A missing orders file should show before the much larger barcodes file is parsed.
-    read_csv(spark, orders_path, infer_types=False)
-    barcodes = load_columns(spark, barcodes_path, {"barcode": barcode_type, "order_id": "bigint"})
-    require_rows(barcodes, f"barcodes file {barcodes_path}")
-    orders = load_columns(spark, orders_path, {"order_id": "bigint", "customer_id": "bigint"})
-    require_rows(orders, f"orders file {orders_path}")
-    return orders.drop(*FILE_ORDER), barcodes
+def _load(spark: SparkSession, path: str | os.PathLike, label: str, **columns: str | None) -> DataFrame:
+    rows = load_columns(spark, path, columns)
+    require_rows(rows, f"{label} file {path}")
+    return rows
+
+
+def _write_lists(run: Reconciliation, page_size: int | None, path: str) -> None:
+    if page_size is None and hot_keys(tickets.assigned_barcodes(run.kept), ["order_id"], LONGEST_LIST) is not None:
+        page_size = FALLBACK_PAGE_SIZE
+        logger.warning("An order is too large for one row; writing pages of %d barcodes", page_size)
+    write_csv(lists_as_text(run.order_lists(page_size)), path)
 
 
 def _stem(path: str | os.PathLike) -> str:

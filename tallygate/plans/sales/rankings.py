@@ -14,11 +14,11 @@ from tallygate.sources.folders import materialize
 
 def full_ranking(totals: DataFrame) -> DataFrame:
     """Number all rows of ``customer_id`` and ``total_barcodes``, with the tickets held down to each place."""
-    order = {"_fall": -F.col("total_barcodes"), "_is_anonymous": F.isnull("customer_id")}
+    order = {f"_sort_key_{number}": key for number, key in enumerate(most_tickets_first())}
     ranked = along(
         totals.withColumns(order),
         [],
-        [*order, "customer_id"],
+        list(order),
         place=row_place(),
         running_barcodes=running_sum("total_barcodes"),
         _all=group_sum("total_barcodes"),

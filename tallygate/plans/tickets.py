@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.errors import ConfigError
@@ -167,8 +167,8 @@ def barcodes_per_buyer(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
 
 
 def most_tickets_first() -> list[Column]:
-    """The order of every ranking: ties go to the lower customer id, with null last."""
-    return [F.desc("total_barcodes"), F.asc_nulls_last("customer_id")]
+    """The ascending sort keys of every ranking: ties go to the lower customer id, with null last."""
+    return [-F.col("total_barcodes"), F.isnull("customer_id"), F.col("customer_id")]
 
 
 def require_top_n(top_n: int) -> None:
@@ -180,7 +180,9 @@ def leaders(totals: DataFrame, top_n: int) -> DataFrame:
     """The first ``top_n`` of some customer totals, with their ``place``. Ties at the cut add no rows."""
     require_top_n(top_n)
     top = totals.orderBy(*most_tickets_first()).limit(top_n)
-    return top.select(F.row_number().over(Window.orderBy(*most_tickets_first())).alias("place"), "*")
+    board = F.sort_array(F.collect_list(F.struct(*most_tickets_first(), "total_barcodes")))
+    placed = top.agg(board.alias("board")).select(F.posexplode("board").alias("at", "leader"))
+    return placed.selectExpr("at + 1 AS place", "leader.customer_id", "leader.total_barcodes")
 
 
 def top_customers(orders: DataFrame, barcodes: DataFrame, top_n: int = 5) -> DataFrame:

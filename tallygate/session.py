@@ -1,9 +1,13 @@
-"""A Spark session with the settings these jobs run best under."""
+"""Setting up a Spark session for these jobs, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -16,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and stream batches run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -28,3 +34,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once, so that each fills the cores that the others leave idle.
+
+    All steps have ended when this returns their results, or raises the error of the first one listed that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

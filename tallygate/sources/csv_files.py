@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from tallygate.errors import InputError
 from tallygate.functions.columns import named
+from tallygate.functions.csv_text import INTEGER, spelled_as
 from tallygate.operators.joins import require_columns, spread_join
 from tallygate.sources.folders import materialize
 
 # Sorting by these columns of `load_columns` restores the order of the lines.
 FILE_ORDER = ("split_no", "row_no")
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_OPENING_LINES = 100
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
 # Parts of Spark's messages that blame the content of a file and not the cluster.
@@ -66,19 +75,26 @@ def read_csv(spark: SparkSession, path: str | os.PathLike, infer_types: bool = T
     return rows.withColumns({name: named(name).cast("bigint") for name in narrow}) if narrow else rows
 
 
-def load_columns(spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str]) -> DataFrame:
+def load_columns(spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str | None]) -> DataFrame:
     """Load the named ``columns`` with the given types, wherever they stand, plus :data:`FILE_ORDER`.
 
     The text is parsed once, into a table in the shared folder. So a bad line anywhere raises
-    :class:`InputError` here, before the caller has written anything.
+    :class:`InputError` here, before the caller has written anything. A column of type ``None`` is read as
+    integers unless the file's opening lines show it to be text; one bad value further down is an error and does
+    not change the type of all the others.
     """
     text = read_csv(spark, path, infer_types=False)
     require_columns(text, list(columns), os.fspath(path))
-    typed = [_strict_cast(name, data_type).alias(name) for name, data_type in columns.items()]
     with _reading(path):
+        typed = [_strict_cast(name, kind or _opening_type(text, name)).alias(name) for name, kind in columns.items()]
         return materialize(_with_file_order(text, list(columns)).select(*typed, *FILE_ORDER))
 
 
+def _opening_type(text: DataFrame, name: str) -> str:
+    is_integer = text.select(spelled_as(F.col(name), INTEGER)).take(_OPENING_LINES)
+    return "string" if any(row[0] is False for row in is_integer) else "bigint"
+
+
 def _strict_cast(name: str, data_type: str) -> Column:
     """A cast that fails on a bad value whether or not the session is in ANSI mode."""
     value = F.col(name).try_cast(data_type)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygate.errors import InputError
+from tallygate.sources.folders import exists
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -13,14 +16,22 @@ class InputTable:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        self._require(spark, data_dir)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
         """The table as a stream of its files. A batch takes all new ones, unless the reader ``options`` limit it."""
+        self._require(spark, data_dir)
         # The file source refuses a path that names a single file, but takes a pattern that matches one.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        # By default it also skips a new file whose modification time is a week behind the others.
+        options = {"maxFileAge": "36500d", **options}
         return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
 
+    def _require(self, spark: SparkSession, data_dir: str) -> None:
+        if not exists(spark, f"{data_dir}/{self.name}.parquet"):
+            raise InputError(f"The data folder {data_dir} has no table {self.name}.parquet.")
+
 
 BARCODES = InputTable(
     "barcodes",

@@ -10,6 +10,7 @@ from tallygate.functions.text import list_to_text
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import ordered_lists
 from tallygate.plans.tickets import claimed_barcodes, order_claims
+from tallygate.session import side_by_side
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
 
@@ -41,8 +42,11 @@ class LiveOrderLists(StreamJob):
         return self.lists.read()
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        new_claims = self.claims.write(order_claims(rows.filter("is_order")), batch)
-        sighted = self._record_barcodes(rows.filter("NOT is_order"), batch)
+        new_claims, sighted = side_by_side(
+            self.spark,
+            lambda: self.claims.write(order_claims(rows.filter("is_order")), batch),
+            lambda: self._record_barcodes(rows.filter("NOT is_order"), batch),
+        )
         touched = new_claims.select("order_id").union(sighted.select("order_id")).dropna()
 
         earlier = self.seen.lookup(touched, before=batch).join(sighted, "barcode", "left_anti")

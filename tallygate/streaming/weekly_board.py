@@ -10,6 +10,7 @@ from tallygate.functions.times import day_of
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import top_per_group
 from tallygate.plans.tickets import most_tickets_first, order_claims, tickets_per_order
+from tallygate.session import side_by_side
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
 
@@ -48,8 +49,11 @@ class WeeklyBoard(StreamJob):
         return self.board.read()
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        claims = self.claims.write(order_claims(rows.filter("is_order"), by=["day"]), batch)
-        tickets = self.tickets.write(tickets_per_order(rows.filter("NOT is_order")), batch)
+        claims, tickets = side_by_side(
+            self.spark,
+            lambda: self.claims.write(order_claims(rows.filter("is_order"), by=["day"]), batch),
+            lambda: self.tickets.write(tickets_per_order(rows.filter("NOT is_order")), batch),
+        )
         earlier_claims = self.claims.lookup(tickets.select("order_id"), before=batch)
         all_tickets = self.tickets.lookup(claims.select("order_id"), before=batch).unionByName(tickets)
         completed = spread_join(claims, all_tickets, ["order_id"]).unionByName(

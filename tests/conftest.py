@@ -17,7 +17,6 @@ SESSION_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "4",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -50,6 +50,16 @@ def test_a_bad_line_fails_instead_of_becoming_null(spark, csv_file, line, ansi):
         load_columns(spark, csv_file(f"barcode,order_id,note\nB,1,x\n{line}\n"), COLUMNS)
 
 
+def test_an_open_type_follows_the_opening_lines(spark, csv_file):
+    def load(*lines):
+        return load_columns(spark, csv_file("\n".join(["barcode,note", *lines])), {"barcode": None}).select("barcode")
+
+    assert_rows(load("007,", ",empty"), [(7,), (None,)])
+    assert_rows(load("007,", "A7,"), [("007",), ("A7",)])
+    with pytest.raises(InputError, match="'A7' in column barcode"):
+        load(*["7,"] * 500, "A7,")
+
+
 def test_a_missing_column_is_named(spark, csv_file):
     with pytest.raises(InputError, match="lacks column order_id"):
         load_columns(spark, csv_file("barcode,order\nA,1\n"), COLUMNS)
@@ -74,6 +84,7 @@ def test_file_order_survives_many_files_and_splits(spark, csv_file):
 
 def test_written_values_read_back_unchanged(spark, tmp_path):
     rows = [(1, "[1, 2]"), (None, " padded "), (3, "['a\"b', 'c\\\\']"), (4, "lone\rreturn"), (None, None), (5, "#é")]
+    rows += [(6, 'NUL,\0"\0'), (7, '""quoted"')]
     schema = "id bigint, text string"
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
     assert_rows(read_written_csv(spark, str(tmp_path / "out"), schema), rows)

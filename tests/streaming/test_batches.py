@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the batches are, and across stops and restarts."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -105,6 +106,13 @@ def test_the_lines_of_a_resent_delivery_are_stored_once(spark, deliver, tmp_path
     assert_rows(lines.select("line_no", "line_text"), [(1, "h"), (3, "A"), (1, "other")])
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, deliver, tmp_path):
+    deliver(queries.stream_duplicate_alerts, barcodes=[(1, 901, 1, None, at(0))])
+    data = write_tables(tmp_path / "data", {"barcodes": [(2, 901, 2, None, at(1))]}, part=7)
+    os.utime(f"{data}/barcodes.parquet/part-7.parquet", (1e9, 1e9))
+    assert queries.stream_duplicate_alerts(spark, data, str(tmp_path / "job")).first().copies == 2
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     data = write_tables(tmp_path / "data", {"ticket_orders": [(1, 1, 10, at(0), at(0))]})
     job = OverdueOrders(spark, str(tmp_path / "job"), interval="1 second")

@@ -34,3 +34,10 @@ def test_run(spark, small_dir, tmp_path, job, has_tables):
     assert cli.main(["run", job, "--data", small_dir, "--output", str(tmp_path)]) == 0
     assert not spark.read.parquet(latest_version(spark, f"{tmp_path}/result")).isEmpty()
     assert (tmp_path / "tables").exists() == has_tables
+
+
+@pytest.mark.parametrize("job", ["unused_barcode_count", "stream_duplicate_alerts"])
+def test_a_missing_table_stops_the_job(tmp_path, caplog, job):
+    assert cli.main(["run", job, "--data", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
+    assert "has no table barcodes.parquet" in caplog.text
+    assert not (tmp_path / "out").exists()

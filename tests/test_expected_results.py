@@ -1,18 +1,20 @@
-"""Every job whose result SQL can state, against DuckDB."""
+"""Every job whose result SQL can state, against DuckDB, and every job at all on empty tables."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from tallygate.catalog import jobs
 from tallygate.errors import EmptyInputError
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 JOBS = jobs()
-GUARDED = {"input_row_counts", "reconcile_run_report"}
+NEED_ROWS = {"input_row_counts", "reconcile_run_report"}
 
 
 def expected_sql(name: str) -> str | None:
@@ -21,25 +23,36 @@ def expected_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-STATED = [name for name in JOBS if expected_sql(name)]
+EXPECTED = {name: sql for name in JOBS if (sql := expected_sql(name))}
+CASES = [*product(EXPECTED, ["sample", "awkward"]), *product(JOBS, ["empty"])]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), expected_sql(name), small_dir)
+def check(spark, data_dir: str, name: str, tables: str) -> None:
+    if tables == "empty" and name in NEED_ROWS:
+        with pytest.raises(EmptyInputError, match="barcodes"):
+            JOBS[name](spark, data_dir)
+    elif name in EXPECTED:
+        assert_matches_sql(JOBS[name](spark, data_dir), EXPECTED[name], data_dir)
+    else:
+        assert JOBS[name](spark, data_dir).collect() == []
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_on_the_hot_key_routes(cluster_like, awkward_dir, name):
-    assert_matches_sql(JOBS[name](cluster_like, awkward_dir), expected_sql(name), awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected cases, started several at a time because each alone leaves most cores idle.
 
+    The awkward tables get a session in which they take every hot-key route.
+    """
+    cluster_like = spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(key, value)
+    inputs = {"sample": (spark, small_dir), "awkward": (cluster_like, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(check, *inputs[case["tables"]], **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    if name in GUARDED:
-        with pytest.raises(EmptyInputError, match="barcodes"):
-            JOBS[name](spark, empty_dir)
-    elif name in STATED:
-        assert_matches_sql(JOBS[name](spark, empty_dir), expected_sql(name), empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_result(checks, name, tables):
+    checks[name, tables].result()
