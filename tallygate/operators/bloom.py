@@ -7,11 +7,13 @@ then an aggregation by word, and asking it is a join.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.sources.folders import children
+from tallygate.functions.bitsets import bit_of
+from tallygate.sources.folders import folder_numbers
 from tallygate.sources.stored import latest_version, publish_version
 
 # Five keys to a word and five bits to a key let about 1 in 110 strangers pass. A stored word takes at most
@@ -19,8 +21,6 @@ from tallygate.sources.stored import latest_version, publish_version
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
 
-_SIZE_FOLDER = "word_count="
-
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -38,12 +38,12 @@ class BloomFilter:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BloomFilter:
         version = latest_version(spark, folder)
-        (name,) = (name for name in children(spark, version) if name.startswith(_SIZE_FOLDER))
-        words = spark.read.schema("word_no bigint, bits bigint").parquet(f"{version}/{name}")
-        return cls(words, int(name.removeprefix(_SIZE_FOLDER)))
+        (word_count,) = folder_numbers(spark, version, "word_count")
+        words = spark.read.schema("word_no bigint, bits bigint").parquet(f"{version}/word_count={word_count}")
+        return cls(words, word_count)
 
     def save(self, folder: str) -> None:
-        name = f"{_SIZE_FOLDER}{self.word_count}"
+        name = f"word_count={self.word_count}"
         publish_version(self.words.sparkSession, folder, lambda path: self.words.write.parquet(f"{path}/{name}"))
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
@@ -60,5 +60,6 @@ def _word_no(column: str, word_count: int) -> Column:
 
 def _mask(column: str) -> Column:
     """The key's bits, each chosen by another six bits of a second hash."""
-    places = (f"int(shiftright(xxhash64(`{column}`, 1), {6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
-    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    second_hash = F.xxhash64(column, F.lit(1))
+    bits = (bit_of(F.shiftright(second_hash, 6 * at)) for at in range(_BITS_PER_KEY))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

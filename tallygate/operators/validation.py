@@ -13,8 +13,10 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallygate.errors import EmptyInputError
+from tallygate.functions import bitsets
 from tallygate.functions.columns import named
 from tallygate.operators.joins import spread_join
 from tallygate.operators.skew import reads_little
@@ -130,11 +132,16 @@ def validate_not_null(rows: DataFrame, column: str, rule: str = NO_BARCODE_RULE)
 
 def column_flags(rows: DataFrame, column: str) -> DataFrame:
     """One row, also for an empty table: ``row_count``, ``has_null`` and ``has_duplicate``."""
-    values = rows.groupBy(named(column).alias("value")).agg(F.count("*").alias("copies"))
-    return values.selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        "count_if(value IS NULL) > 0 AS has_null",
-        "count_if(copies > 1) > 0 AS has_duplicate",
+    value = named(column)
+    if isinstance(rows.select(value).schema[0].dataType, IntegralType):
+        group, distinct_values = bitsets.word_of(value), F.bit_count(F.bit_or(bitsets.bit_of(value)))
+    else:
+        group, distinct_values = value, F.lit(1)
+    groups = rows.groupBy(group.alias("key")).agg(F.count("*").alias("size"), distinct_values.alias("different"))
+    return groups.selectExpr(
+        "coalesce(sum(size), 0) AS row_count",
+        "count_if(key IS NULL) > 0 AS has_null",
+        "count_if(size > coalesce(different, 1)) > 0 AS has_duplicate",
     )
 
 

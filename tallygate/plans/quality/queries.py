@@ -41,7 +41,10 @@ def assigned_barcode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_unique_barcodes(spark: SparkSession, data_dir: str, column: str = "barcode") -> DataFrame:
-    """Every barcode row with the number of its copies and, if it has others, the rule that rejects it."""
+    """Every barcode row with the number of its copies and, if it has others, the rule that rejects it.
+
+    To get the verdict, the rejected rows and the clean rows apart, use ``tallygate.validate_unique``.
+    """
     return validation.flag_duplicates(_barcode_rows(spark, data_dir), column)
 
 

@@ -25,7 +25,7 @@ from tallygate.sources.folders import exists, materialize, publish, workspace
 
 logger = logging.getLogger(__name__)
 
-# "drop" sets every copy of a repeated barcode aside, so that no ticket reaches two customers.
+# "drop" sets every copy of a repeated barcode aside, so that none is listed under two orders.
 # "report" records the copies but leaves them in all results.
 DUPLICATE_POLICIES = ("drop", "report")
 

@@ -11,11 +11,11 @@ from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import along, group_sum, row_place
 from tallygate.operators.validation import valid_key_rows
 from tallygate.plans.tickets import assigned_barcodes, valid_barcodes
+from tallygate.sources.folders import exists, folder_numbers
 from tallygate.sources.stored import latest_version, publish_version
 
 _SCHEMA = (
-    "barcode bigint, order_id bigint, customer_id bigint, customer_name string, "
-    "ticket_no bigint, order_tickets bigint, buckets int, bucket int"
+    "barcode bigint, order_id bigint, customer_id bigint, customer_name string, ticket_no bigint, order_tickets bigint"
 )
 
 
@@ -42,7 +42,7 @@ class HolderTable:
         """Write a new version, by default with as many buckets as there are shuffle partitions."""
         buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         arranged = (
-            holders.withColumn("bucket", _bucket(F.col("barcode"), F.lit(buckets)))
+            holders.withColumn("bucket", _bucket(F.col("barcode"), buckets))
             .repartitionById(buckets, "bucket")
             .sortWithinPartitions("bucket", "barcode")
         )
@@ -50,16 +50,20 @@ class HolderTable:
         publish_version(self.spark, self.folder, lambda path: writer.parquet(f"{path}/buckets={buckets}"))
 
     def read(self) -> DataFrame:
-        return self._stored().drop("buckets", "bucket")
+        reader = self.spark.read.schema(_SCHEMA)
+        return reader.parquet(latest_version(self.spark, self.folder), recursiveFileLookup=True)
 
     def lookup(self, barcode: int) -> DataFrame:
+        """The barcode's row, or none. Only its own bucket is listed and read."""
+        version = latest_version(self.spark, self.folder)
+        (buckets,) = folder_numbers(self.spark, version, "buckets")
         wanted = F.lit(barcode).cast("bigint")
-        in_bucket = self._stored().filter(F.col("bucket") == _bucket(wanted, F.col("buckets")))
-        return in_bucket.filter(F.col("barcode") == wanted).drop("buckets", "bucket")
+        (bucket,) = self.spark.range(1).select(_bucket(wanted, buckets)).first()
+        path = f"{version}/buckets={buckets}/bucket={bucket}"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).parquet(path).filter(F.col("barcode") == wanted)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(latest_version(self.spark, self.folder))
 
-
-def _bucket(barcode: Column, buckets: Column) -> Column:
-    return F.pmod(F.hash(barcode), buckets)
+def _bucket(barcode: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(barcode), F.lit(buckets))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions import bitsets
 from tallygate.operators.ordered import along, row_place
 from tallygate.operators.ranges import consecutive_ranges
 from tallygate.operators.validation import drop_null_rows, null_rows
@@ -29,6 +30,15 @@ def allocate_stock(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
 
 def free_ranges(barcodes: DataFrame) -> DataFrame:
     """The barcodes that no row puts on an order, as maximal runs of consecutive numbers."""
-    uses = drop_null_rows(barcodes, "barcode").groupBy("barcode").agg(F.count("order_id").alias("uses"))
-    ranges = consecutive_ranges(uses.filter("uses = 0"), "barcode")
-    return ranges.toDF("first_barcode", "last_barcode", "barcode_count")
+    barcode = F.col("barcode")
+    bit = bitsets.bit_of(barcode)
+    used = F.bit_or(F.when(F.isnotnull("order_id"), bit).otherwise(0))
+    free = (
+        drop_null_rows(barcodes, "barcode")
+        .groupBy(bitsets.word_of(barcode).alias("word_no"))
+        .agg(F.bit_or(bit).bitwiseXOR(used).alias("free_bits"))
+        .filter("free_bits != 0")
+        .withColumn("barcode", F.explode(bitsets.values_of(F.col("word_no"))))
+        .filter(bitsets.holds(F.col("free_bits"), barcode))
+    )
+    return consecutive_ranges(free, "barcode").toDF("first_barcode", "last_barcode", "barcode_count")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tallygate.errors import InputError
 from tallygate.functions.columns import named
-from tallygate.functions.csv_text import INTEGER, spelled_as
 from tallygate.operators.joins import require_columns, spread_join
 from tallygate.sources.folders import materialize
 
@@ -90,16 +89,18 @@ def load_columns(spark: SparkSession, path: str | os.PathLike, columns: Mapping[
         return materialize(_with_file_order(text, list(columns)).select(*typed, *FILE_ORDER))
 
 
+def _misfits(name: str, data_type: str) -> Column:
+    return F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull()
+
+
 def _opening_type(text: DataFrame, name: str) -> str:
-    is_integer = text.select(spelled_as(F.col(name), INTEGER)).take(_OPENING_LINES)
-    return "string" if any(row[0] is False for row in is_integer) else "bigint"
+    return "string" if any(row[0] for row in text.select(_misfits(name, "bigint")).take(_OPENING_LINES)) else "bigint"
 
 
 def _strict_cast(name: str, data_type: str) -> Column:
     """A cast that fails on a bad value whether or not the session is in ANSI mode."""
-    value = F.col(name).try_cast(data_type)
     message = F.format_string(f"CAST_INVALID_INPUT: '%s' in column {name} is not of type {data_type}", name)
-    return F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(message)).otherwise(value)
+    return F.when(_misfits(name, data_type), F.raise_error(message)).otherwise(F.col(name).try_cast(data_type))
 
 
 def _with_file_order(text: DataFrame, columns: list[str]) -> DataFrame:

@@ -47,6 +47,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def folder_numbers(spark: SparkSession, folder: str, label: str, before: int | None = None) -> list[int]:
+    """The numbers of the subfolders named ``<label>=<number>``, in ascending order."""
+    prefix = f"{label}="
+    found = (int(name.removeprefix(prefix)) for name in children(spark, folder) if name.startswith(prefix))
+    return sorted(number for number in found if before is None or number < before)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     file_system, location = _locate(spark, path)

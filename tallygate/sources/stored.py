@@ -18,21 +18,15 @@ from tallygate.errors import StorageError
 from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ranges import covering_filter
 from tallygate.operators.skew import reads_little, source_bytes
-from tallygate.sources.folders import children, materialize, publish
+from tallygate.sources.folders import folder_numbers, materialize, publish
 
 # In a table of fewer batches there is too little to skip to pay for finding out what can be skipped.
 SKIP_FROM_BATCHES = 3
 
 
-def _numbers(spark: SparkSession, folder: str, label: str, before: int | None = None) -> list[int]:
-    prefix = f"{label}="
-    found = (int(name.removeprefix(prefix)) for name in children(spark, folder) if name.startswith(prefix))
-    return sorted(number for number in found if before is None or number < before)
-
-
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Publish a complete new version of an output and return its path. Readers of older ones carry on."""
-    target = f"{folder}/version={max(_numbers(spark, folder, 'version'), default=0) + 1}"
+    target = f"{folder}/version={max(folder_numbers(spark, folder, 'version'), default=0) + 1}"
     if not publish(spark, target, write):
         raise StorageError(f"Another job has just published {target}.")
     return target
@@ -40,7 +34,7 @@ def publish_version(spark: SparkSession, folder: str, write: Callable[[str], Non
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """Path of the newest version that :func:`publish_version` put into ``folder``."""
-    versions = _numbers(spark, folder, "version")
+    versions = folder_numbers(spark, folder, "version")
     if not versions:
         raise StorageError(f"Nothing has been published in {folder}.")
     return f"{folder}/version={versions[-1]}"
@@ -65,7 +59,7 @@ class AppendTable:
     schema: str
 
     def batches(self, before: int | None = None) -> list[int]:
-        return _numbers(self.spark, self.path, "batch", before)
+        return folder_numbers(self.spark, self.path, "batch", before)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -159,7 +153,7 @@ class KeyedTable(AppendTable):
     def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
         """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
         batches = self.batches(before)
-        snapshot = _numbers(self.spark, self._snapshot_folder, "batch", before)[-1:]
+        snapshot = folder_numbers(self.spark, self._snapshot_folder, "batch", before)[-1:]
         start = snapshot or batches[:1]
         oldest = self._scan(self._snapshot_folder if snapshot else self.path, start)
         return oldest, [batch for batch in batches if batch > start[0]]

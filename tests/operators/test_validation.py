@@ -78,7 +78,11 @@ def test_nan_is_not_null(spark):
         ([1, None], (2, True, False)),
         ([None, None], (2, True, True)),
         ([1, 1], (2, False, True)),
+        ([*range(-70, 70), -(2**63), 2**63 - 1], (142, False, False)),
+        ([*range(-70, 70), -1], (141, False, True)),
     ],
 )
-def test_column_flags(spark, values, flags):
-    assert_rows(column_flags(spark.createDataFrame([(value,) for value in values], "code int"), "code"), [flags])
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_column_flags(spark, values, flags, kind):
+    rows = spark.createDataFrame([(value,) for value in values], "code bigint").selectExpr(f"{kind}(code) AS code")
+    assert_rows(column_flags(rows, "code"), [flags])

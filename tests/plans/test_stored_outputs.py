@@ -11,7 +11,7 @@ from tallygate.plans.sales import queries as sales
 from tallygate.plans.sales.holders import HolderTable
 from tallygate.sources.stored import latest_version
 from tallygate.sources.tables import BARCODES, CUSTOMERS, ORDERS
-from tests.support import assert_rows, fetch, physical_plan, write_tables
+from tests.support import assert_rows, fetch, write_tables
 
 DROPS = [
     (1, "barcode,order_id\nB,1\nA,1\nB,\n", "customer_id,order_id\n9,1\n8,2\n"),
@@ -81,7 +81,7 @@ def test_a_holder_lookup_is_pruned_to_one_bucket(spark, small_dir, tmp_path):
     for holder in holders[::1000]:
         assert table.lookup(holder.barcode).collect() == [holder]
     assert table.lookup(-1).isEmpty()
-    assert "PartitionFilters: []" not in physical_plan(table.lookup(-1))
+    assert len(table.lookup(-1).inputFiles()) == 1 < len(table.read().inputFiles())
 
 
 def test_vouchers_are_plain_json_with_names_unchanged(spark, awkward_dir, tmp_path):

@@ -54,7 +54,7 @@ def test_an_open_type_follows_the_opening_lines(spark, csv_file):
     def load(*lines):
         return load_columns(spark, csv_file("\n".join(["barcode,note", *lines])), {"barcode": None}).select("barcode")
 
-    assert_rows(load("007,", ",empty"), [(7,), (None,)])
+    assert_rows(load("007,", ",empty", f"{2**63 - 1},"), [(7,), (None,), (2**63 - 1,)])
     assert_rows(load("007,", "A7,"), [("007",), ("A7",)])
     with pytest.raises(InputError, match="'A7' in column barcode"):
         load(*["7,"] * 500, "A7,")
