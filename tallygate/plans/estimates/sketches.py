@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.times import day_of, periods_of
 from tallygate.operators.validation import drop_null_rows
-from tallygate.plans.tickets import orders_left_join, sold_barcodes, sold_orders
+from tallygate.plans.tickets import orders_left_join, sold_orders
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _REGISTER_BITS = 14
@@ -48,16 +48,26 @@ def distinct_between(summaries: DataFrame, first_day: date, last_day: date) -> D
 def heavy_customers(orders: DataFrame, barcodes: DataFrame, one_in: int = 1_000) -> DataFrame:
     """All customers with at least one in ``one_in`` of the tickets, and none with less than half of that.
 
-    Each task keeps a frequent-items sketch, so nothing is shuffled by customer. With twenty counters per
-    possible answer, a count is off by less than a quarter of the share asked for; hence the cut at three
-    quarters.
+    Each task keeps frequent-items sketches, so nothing is shuffled by customer. These take no weights, so there
+    is one for each binary digit of an order's ticket count, in which a customer counts for that digit's value.
+    With twenty counters per possible answer, a total is off by less than a quarter of the share asked for;
+    hence the cut at three quarters.
     """
-    sold = sold_barcodes(drop_null_rows(orders, "customer_id"), barcodes)
-    sketch = sold.selectExpr(
-        f"approx_top_k(customer_id, {2 * one_in}, {20 * one_in}) AS counts", "count(*) AS all_barcodes"
+    digits = (
+        sold_orders(drop_null_rows(orders, "customer_id"), barcodes)
+        .withColumn("digit", F.expr("explode(sequence(0, length(bin(tickets)) - 1))"))
+        .filter("getbit(tickets, digit) = 1")
+        .groupBy(F.expr("shiftleft(1L, digit)").alias("worth"))
+        .agg(F.expr(f"approx_top_k(customer_id, {10 * one_in}, {20 * one_in}) AS top"), F.count("*").alias("orders"))
+    )
+    merged = digits.selectExpr("collect_list(struct(worth, top)) AS digits", "sum(worth * orders) AS all_barcodes")
+    return (
+        merged.select("all_barcodes", F.inline("digits"))
+        .select("all_barcodes", "worth", F.inline("top").alias("customer_id", "orders"))
+        .groupBy("customer_id")
+        .agg(F.expr("sum(worth * orders)").alias("estimated_barcodes"), F.max("all_barcodes").alias("all_barcodes"))
+        .filter(F.col("estimated_barcodes") >= F.col("all_barcodes") * (0.75 / one_in))
     )
-    estimates = sketch.select(F.inline("counts").alias("customer_id", "estimated_barcodes"), "all_barcodes")
-    return estimates.filter(F.col("estimated_barcodes") >= F.col("all_barcodes") * (0.75 / one_in))
 
 
 def ticket_quantiles(

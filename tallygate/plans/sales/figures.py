@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import day_of, periods_of, seconds_between
+from tallygate.functions.times import day_of, month_of, periods_of, seconds_between
 from tallygate.operators.calendar import daily_totals, fill_quiet_days, total_to_date
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import along, group_sum, running_sum
@@ -37,20 +37,40 @@ def sales_rollup(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Tickets and exact numbers of orders and buyers by day, by month and in total.
 
     Orders without a time form a period of their own. The total is there even if nothing was sold.
+
+    Two distinct counts at three grains would make Spark copy each row nine times. Instead an order or customer
+    is counted for a period on its first day in it, so that months and the total are sums of daily rows.
     """
-    sales = (
+    ids = "stack(2, true, order_id, tickets, false, customer_id, 0L) AS (is_order, id, tickets)"
+    active_days = (
         sold_orders(orders, barcodes)
-        .withColumn("day", day_of("ordered_at"))
-        .select(F.inline(periods_of("day")), "tickets", "order_id", "customer_id")
+        .select(day_of("ordered_at").alias("day"), F.expr(ids))
+        .filter("id IS NOT NULL")
+        .groupBy("is_order", "id", "day")
+        .agg(F.sum("tickets").alias("tickets"))
+    )
+    # One row per day, so the calendar bounds even the busiest customer's window.
+    own_days = Window.partitionBy("id", "is_order").orderBy("day")
+    first_in = (
+        F.when(F.row_number().over(own_days) == 1, "all")
+        .when(month_of("day").eqNullSafe(F.lag(month_of("day")).over(own_days)), "day")
+        .otherwise("month")
+    )
+    periods = (
+        active_days.withColumn("first_in", first_in)
+        .groupBy("is_order", "day", "first_in")
+        .agg(F.sum("tickets").alias("tickets"), F.count("*").alias("ids"))
+        .select("*", F.inline(periods_of("day")))
+        .withColumn("ids", F.expr("if(grain = 'day' OR first_in IN (grain, 'all'), ids, 0)"))
     )
-    no_sale = orders.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS grain", "0L AS tickets")
+    no_sale = orders.sparkSession.sql("SELECT 'all' AS grain, 0L AS tickets, 0L AS ids")
     return (
-        sales.unionByName(no_sale, allowMissingColumns=True)
+        periods.unionByName(no_sale, allowMissingColumns=True)
         .groupBy("grain", "period_start")
         .agg(
             F.sum("tickets").alias("tickets"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.expr("sum(if(is_order, ids, 0))").alias("order_count"),
+            F.expr("sum(if(is_order, 0, ids))").alias("customer_count"),
         )
     )
 

@@ -53,8 +53,8 @@ def test_heavy_customers(spark, data_dir):
 
 def test_heavy_customers_among_more_than_the_sketch_can_track(spark):
     orders = spark.range(600_000).selectExpr("id AS order_id", "if(id % 2 = 0, id, -ceil(sqrt(id))) AS customer_id")
-    barcodes = orders.selectExpr("order_id AS barcode", "order_id")
-    exact = dict(orders.groupBy("customer_id").count().toPandas().to_numpy().tolist())
+    barcodes = orders.selectExpr("*", "explode(sequence(1, if(order_id = 8, 70000, order_id % 3 + 1))) AS barcode")
+    exact = dict(barcodes.groupBy("customer_id").count().toPandas().to_numpy().tolist())
     assert_heavy_customers(sketches.heavy_customers(orders, barcodes).collect(), exact)
 
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallygate import cli
@@ -14,6 +16,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert described.keys() == jobs().keys()
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert not [name for name in described if f"`{name}`" not in readme]
 
 
 def test_reconcile(tmp_path, caplog):
