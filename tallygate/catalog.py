@@ -1,4 +1,4 @@
-"""All jobs that run over a data folder, by name."""
+"""All ticket jobs that run over a data folder, by name."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tallygate
+from tallygate import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module. Each takes a session and a data folder."""
-    names = (found.name for found in pkgutil.walk_packages(tallygate.__path__, f"{tallygate.__name__}."))
+    packages = (plans, streaming)
+    names = (found.name for top in packages for found in pkgutil.walk_packages(top.__path__, f"{top.__name__}."))
     modules = (importlib.import_module(name) for name in names if name.endswith(".queries"))
     return {
         name: function

@@ -21,6 +21,9 @@ from tallygate.sources.stored import latest_version, publish_version
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
 
+# The most words that a broadcast filter can have: 32 MB with their numbers.
+_BROADCAST_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -31,9 +34,17 @@ class BloomFilter:
 
     @classmethod
     def build(cls, rows: DataFrame, column: str) -> BloomFilter:
+        """A filter that grows with its keys, so that the share of strangers who pass stays the same."""
         word_count = rows.count() // _KEYS_PER_WORD + 1
-        keys = rows.filter(F.isnotnull(column))
-        return cls(keys.groupBy(_word_no(column, word_count)).agg(F.bit_or(_mask(column)).alias("bits")), word_count)
+        return cls(_words(rows, column, word_count), word_count)
+
+    @classmethod
+    def for_broadcast(cls, rows: DataFrame, column: str) -> BloomFilter:
+        """A filter of bounded size that every executor gets whole, so that asking it shuffles nothing.
+
+        Beyond ten million keys it lets more strangers pass instead of growing.
+        """
+        return cls(F.broadcast(_words(rows, column, _BROADCAST_WORDS)), _BROADCAST_WORDS)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BloomFilter:
@@ -46,12 +57,20 @@ class BloomFilter:
         name = f"word_count={self.word_count}"
         publish_version(self.words.sparkSession, folder, lambda path: self.words.write.parquet(f"{path}/{name}"))
 
-    def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """Each distinct non-null key with ``maybe_known``, which is false only if it is certainly new."""
-        keys = rows.select(column).dropna().distinct()
-        probed = keys.select(column, _word_no(column, self.word_count)).join(self.words, "word_no", "left")
+    def mark(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with ``maybe_known``, which is false only if their key is certainly new."""
+        probed = rows.select("*", _word_no(column, self.word_count)).join(self.words, "word_no", "left")
         mask = _mask(column)
-        return probed.select(column, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_known"))
+        return probed.select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_known"))
+
+    def screen(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each distinct non-null key with ``maybe_known``."""
+        return self.mark(rows.select(column).dropna().distinct(), column)
+
+
+def _words(rows: DataFrame, column: str, word_count: int) -> DataFrame:
+    keys = rows.filter(F.isnotnull(column))
+    return keys.groupBy(_word_no(column, word_count)).agg(F.bit_or(_mask(column)).alias("bits"))
 
 
 def _word_no(column: str, word_count: int) -> Column:
