@@ -109,7 +109,11 @@ def _item_shingles(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     width = F.least(F.size("window"), F.lit(rule.shingle_words))
     count = F.size("window") - width + 1
     needed = F.ceil(F.round(count * rule.containment, 9)).cast("int")
-    sized = windows.distinct().withColumns({"width": width, "needed": needed, "slack": count - needed})
+    # One shingle of a passage can stand for all its repeats in the window.
+    repeats = count - F.size(F.array_distinct(_stretches("window", width)))
+    sized = windows.distinct().withColumns(
+        {"width": width, "needed": needed, "slack": count - needed, "fewest_words": needed - repeats + width - 1}
+    )
     shingles = sized.select("*", F.posexplode(_stretches("window", F.col("width"))).alias("offset", "shingle"))
     return shingles.withColumn("shingle", F.xxhash64("shingle"))
 
@@ -154,7 +158,7 @@ def _within_bounds(candidates: DataFrame) -> DataFrame:
     aligned = position - F.col("offset")
     earliest = F.greatest(aligned - slack, position + F.col("width") - length, F.lit(0))
     latest = F.least(aligned + slack, position, F.greatest(F.col("n_words") - length, F.lit(0)))
-    feasible = candidates.filter("n_words - width + 1 >= needed").filter(earliest <= latest)
+    feasible = candidates.filter("n_words >= fewest_words").filter(earliest <= latest)
     return feasible.withColumn("start", F.explode(F.sequence(earliest, latest)))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.errors import ConfigError
+from tallygate.functions.columns import computed_once
 from tallygate.llm.batches import per_value, utf8
 from tallygate.llm.corpus import doc_key, on_all_cores, packed
 from tallygate.llm.spans import merge_spans
@@ -64,13 +65,13 @@ def dedupe_lines(
     joined = packed(docs, doc_key()).join(runs.hint("shuffle_hash"), "doc", "left")
     untouched = F.isnull("runs")
     joined = joined.withColumn("lines", F.when(~untouched, F.split("row.text", "\n")))
-    joined = joined.withColumn("text", F.when(untouched, F.col("row.text")).otherwise(_without_runs()))
+    joined = computed_once(joined, text=F.when(untouched, F.col("row.text")).otherwise(_without_runs()))
     if drop_emptied:
         joined = joined.filter(untouched | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if runs_column:
         row = row.withField(runs_column, F.coalesce("runs", F.array()))
-    return joined.select(F.inline(F.array(row)))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
@@ -107,14 +108,15 @@ def _winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
             checks.append(check)
             sizes.append(len(line.split(maxsplit=min_words)))
 
-    windows_of = defaultdict(list)
+    # Windows of two lines take along the blank lines between, so they are needed even if one line counts.
+    windows_of, longest = defaultdict(list), max(min_lines, 2)
     for left in range(len(hashes)):
         selected, words = left, 0
-        for right in range(left, min(left + min_lines, len(hashes))):
+        for right in range(left, min(left + longest, len(hashes))):
             words += sizes[right]
             if hashes[right] <= hashes[selected]:
                 selected = right
-            if words >= min_words or right - left + 1 == min_lines:
+            if words >= min_words or right - left + 1 >= min_lines:
                 windows_of[selected].append((left, right))
 
     positions = []

@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.llm import mixing
+from tallygate.llm.bag_classifier import BagClassifier
 from tallygate.llm.corpus import read_table
 from tallygate.llm.decontamination import contamination
 from tallygate.llm.licenses import scan_licenses
 from tallygate.llm.line_dedup import dedupe_lines
+from tallygate.llm.quality import score_quality, train_quality
 from tallygate.llm.simhash import near_duplicate_groups
+from tallygate.llm.toxicity import score_toxicity, train_toxicity
 from tallygate.llm.vector_search import quantized, top_inner_products
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Of how many folds, by the CRC-32 of a document's id, which one is kept out of training.
+TOXICITY_HOLDOUT = (4, 2)
+QUALITY_HOLDOUT = (3, 1)
+
 # The notices that the license report counts by themselves.
 BASE_NOTICES = ("mit license", "apache license", "general public license")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> BagClassifier:
+    labels = read_table(spark, data_dir, "labels").filter(~_held_out(*TOXICITY_HOLDOUT))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def source_mix_plan(sizes: DataFrame) -> DataFrame:
+    return mixing.plan_mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS), budget=1.0, max_repeats=3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether it was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out(*TOXICITY_HOLDOUT), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, and whether it was held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*QUALITY_HOLDOUT)
+    model = train_quality(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and which items they come from."""
     report = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -55,9 +88,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, repeating none over three times."""
     sizes = mixing.measure(read_table(spark, data_dir, "documents"))
-    plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
+    allotted = mixing.allot(sizes, source_mix_plan(sizes))
     taken = (F.col("row.size") * F.col("copies")).alias("taken")
-    return mixing.allot(sizes, plan).select("doc_id", "row.size", "source_size", "target", taken, "source", "copies")
+    return allotted.select("doc_id", "row.size", "source_size", "target", taken, "source", "copies")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
