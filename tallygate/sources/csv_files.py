@@ -1,7 +1,7 @@
 """CSV files with a header line.
 
 Spark's defaults corrupt quietly: a malformed number becomes null, which here would turn a sold barcode into
-an unused one. These readers fail instead.
+an unused one, ``12D`` is taken for a number, and a file name for a pattern. These readers do none of that.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -17,14 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.errors import InputError
+from tallygate.functions import csv_text
 from tallygate.functions.columns import named
-from tallygate.operators.joins import require_columns, spread_join
-from tallygate.sources.folders import materialize
+from tallygate.functions.text import row_to_text
+from tallygate.operators.joins import spread_join
+from tallygate.sources.folders import exists, literal_path, materialize
 
 # Sorting by these columns of `load_columns` restores the order of the lines.
 FILE_ORDER = ("split_no", "row_no")
+# The column of `load_columns` that has the fields which were not asked for, in the text form of a record.
+EXTRA_FIELDS = "extra_fields"
 
-_OPENING_LINES = 100
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -35,8 +39,23 @@ _DIALECT = {
 }
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
-# Parts of Spark's messages that blame the content of a file and not the cluster.
-_CONTENT_FAULTS = ("MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD", "CAST_INVALID_INPUT", "CSV header")
+# Parts of Spark's messages that blame the content of a file and not the cluster, the most telling first.
+_CONTENT_FAULTS = (
+    "CAST_INVALID_INPUT",
+    "CSV header",
+    "MALFORMED_CSV_RECORD",
+    "MALFORMED_RECORD_IN_PARSING",
+    "TextParsingException",
+    "not a gzip file",
+    "incorrect header check",
+    "Unexpected end of input stream",
+)
+
+
+def unreadable(path: object, cause: str) -> InputError:
+    """The one error that every failure to read a file is reported as."""
+    name = PurePosixPath(path).name if isinstance(path, (str, os.PathLike)) else path
+    return InputError(f"Unable to read file {name}: {cause}")
 
 
 @contextmanager
@@ -44,87 +63,131 @@ def _reading(path: object) -> Iterator[None]:
     try:
         yield
     except AnalysisException as error:
-        raise InputError(f"Unable to read file {path}: {error.getMessage()}") from error
+        raise unreadable(path, error.getMessage()) from error
     except (PySparkException, Py4JJavaError) as error:
-        fault = _content_fault(error)
+        lines = str(error).splitlines()
+        fault = next((line.strip() for fault in _CONTENT_FAULTS for line in lines if fault in line), None)
         if fault is None:
             raise
-        raise InputError(f"Unable to read file {path}: {fault}") from error
-
-
-def _content_fault(error: Exception) -> str | None:
-    lines = str(error).splitlines()
-    return next((line.strip() for line in lines if any(fault in line for fault in _CONTENT_FAULTS)), None)
+        raise unreadable(path, fault) from error
 
 
-def read_csv(spark: SparkSession, path: str | os.PathLike, infer_types: bool = True) -> DataFrame:
-    """Read a file, or a folder of files with the same header. An empty field is null.
+def require_file(spark: SparkSession, path: str | os.PathLike) -> None:
+    if not isinstance(path, (str, os.PathLike)) or path == "":
+        raise unreadable(path, "not a path.")
+    if not exists(spark, os.fspath(path)):
+        raise unreadable(path, f"{path} does not exist.")
 
-    Inferring types costs an extra pass; without it every column is text. Integers are always 64 bits wide.
 
-    :raises InputError: if ``path`` is not a path, does not exist or has no header.
+def _read_text(spark: SparkSession, path: str | os.PathLike, multi_line: bool) -> DataFrame:
+    require_file(spark, path)
+    source, options = literal_path(spark, os.fspath(path))
+    reader = spark.read.options(**_DIALECT, **_STRICT, **options)
+    with _reading(path):
+        text = reader.csv(source)
+        if not text.columns:
+            raise unreadable(path, "it has no header.")
+        if not multi_line:
+            return text
+        # Unless it is told how records end, the parser rewrites the line breaks inside quotes.
+        (first_line,) = spark.read.options(**options).text(source, lineSep="\n").first()
+        return reader.csv(source, text.schema, multiLine=True, lineSep="\r\n" if first_line.endswith("\r") else "\n")
+
+
+def read_csv(
+    spark: SparkSession, path: str | os.PathLike, infer_types: bool = True, multi_line: bool = False
+) -> DataFrame:
+    """Read the file, or folder of files with the same header, of exactly this name. An empty field is null.
+
+    One pass checks every line and finds the first of bigint, double and boolean that fits all values of a column.
+    Other columns are text, as are all without ``infer_types``. ``multi_line`` allows line breaks in quoted values,
+    at the price that a file can no longer be split between tasks.
+
+    :raises InputError: if ``path`` is not a path, does not exist, has no header or has a malformed line.
     """
-    if not isinstance(path, (str, os.PathLike)) or path == "":
-        raise InputError(f"Unable to read file {path}: not a path.")
+    text = _read_text(spark, path, multi_line)
     with _reading(path):
-        rows = spark.read.options(**_DIALECT, **_STRICT).csv(os.fspath(path), inferSchema=infer_types)
-    if not rows.columns:
-        raise InputError(f"Unable to read file {path}: it has no header.")
-    narrow = [name for name, data_type in rows.dtypes if data_type == "int"]
-    return rows.withColumns({name: named(name).cast("bigint") for name in narrow}) if narrow else rows
+        types = text.agg(*(_fitting_type(named(name)) for name in text.columns)).first()
+    if not infer_types:
+        return text
+    return text.select(*(named(name).cast(kind).alias(name) for name, kind in zip(text.columns, types, strict=True)))
 
 
-def load_columns(spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str | None]) -> DataFrame:
-    """Load the named ``columns`` with the given types, wherever they stand, plus :data:`FILE_ORDER`.
+def _fitting_type(value: Column) -> Column:
+    is_whole = csv_text.spelled_as(value, "-?[0-9]++")
+    fits = {
+        "bigint": is_whole & value.try_cast("bigint").isNotNull(),
+        # A double would drop the last digits of a longer integer.
+        "double": F.when(is_whole, F.length(value) <= 15).otherwise(csv_text.spelled_as(value, csv_text.DOUBLE)),
+        "boolean": F.lower(value).isin("true", "false"),
+    }
+    verdicts = (F.when(F.bool_and(F.when(value.isNotNull(), fit)), kind) for kind, fit in fits.items())
+    return F.coalesce(*verdicts, F.lit("string"))
+
+
+def load_columns(
+    spark: SparkSession, path: str | os.PathLike, columns: Mapping[str, str | None], multi_line: bool = False
+) -> DataFrame:
+    """Load the named ``columns`` with the given types, wherever they stand, plus file order and any extra fields.
 
     The text is parsed once, into a table in the shared folder. So a bad line anywhere raises
-    :class:`InputError` here, before the caller has written anything. A column of type ``None`` is read as
-    integers unless the file's opening lines show it to be text; one bad value further down is an error and does
-    not change the type of all the others.
+    :class:`InputError` here, before the caller has written anything. A column of type ``None`` becomes bigint only
+    if every value in it is written just as that number would be, and stays text otherwise.
     """
-    text = read_csv(spark, path, infer_types=False)
-    require_columns(text, list(columns), os.fspath(path))
+    text = _read_text(spark, path, multi_line)
+    if missing := [name for name in columns if name not in text.columns]:
+        raise unreadable(path, f"it lacks column {', '.join(missing)}; it has {text.columns}.")
+    typed = {name: _strict_cast(name, kind) if kind else _number_or_text(name) for name, kind in columns.items()}
+    fields = [value.alias(name) for name, value in typed.items()]
+    if extra := [name for name in text.columns if name not in columns]:
+        fields.append(row_to_text(extra).alias(EXTRA_FIELDS))
     with _reading(path):
-        typed = [_strict_cast(name, kind or _opening_type(text, name)).alias(name) for name, kind in columns.items()]
-        return materialize(_with_file_order(text, list(columns)).select(*typed, *FILE_ORDER))
+        stored = materialize(_with_file_order(text, fields))
+    return stored.withColumns({name: _whole_column(stored, name) for name, kind in columns.items() if not kind})
 
 
-def _misfits(name: str, data_type: str) -> Column:
-    return F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull()
+def _strict_cast(name: str, data_type: str) -> Column:
+    """A cast that fails on a bad value whether or not the session is in ANSI mode."""
+    value = named(name).try_cast(data_type)
+    message = F.format_string(f"CAST_INVALID_INPUT: '%s' in column {name} is not of type {data_type}", named(name))
+    return F.when(named(name).isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
 
 
-def _opening_type(text: DataFrame, name: str) -> str:
-    return "string" if any(row[0] for row in text.select(_misfits(name, "bigint")).take(_OPENING_LINES)) else "bigint"
+def _number_or_text(name: str) -> Column:
+    """A value as a ``number``, and also as ``text`` if the number would not be written that way."""
+    number = named(name).try_cast("bigint")
+    text = F.when(~number.cast("string").eqNullSafe(named(name)), named(name))
+    return F.struct(number.alias("number"), text.alias("text"))
 
 
-def _strict_cast(name: str, data_type: str) -> Column:
-    """A cast that fails on a bad value whether or not the session is in ANSI mode."""
-    message = F.format_string(f"CAST_INVALID_INPUT: '%s' in column {name} is not of type {data_type}", name)
-    return F.when(_misfits(name, data_type), F.raise_error(message)).otherwise(F.col(name).try_cast(data_type))
+def _whole_column(stored: DataFrame, name: str) -> Column:
+    number, text = named(name)["number"], named(name)["text"]
+    # Where all values are numbers, the null counts in the stored files answer this without a row being read.
+    return number if stored.filter(text.isNotNull()).isEmpty() else F.coalesce(text, number.cast("string"))
 
 
-def _with_file_order(text: DataFrame, columns: list[str]) -> DataFrame:
+def _with_file_order(text: DataFrame, fields: list[Column]) -> DataFrame:
     """Number the rows by file name, then by the split's offset in its file, then by place in the split."""
     rows = text.select(
-        *columns,
+        *fields,
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_no"),
         F.monotonically_increasing_id().alias("row_no"),
     )
     files = sorted(text.inputFiles())
     if len(files) == 1:
-        return rows
+        return rows.drop("file")
     stride = (2**63 - 1) // len(files)
     starts = pa.table({"file": files, "file_start": [number * stride for number in range(len(files))]})
     # The file listing and the metadata column differ in the number of slashes after the scheme.
-    same_spelling = F.regexp_replace("file", ":/+", ":/")
+    same_spelling = F.replace("file", F.lit(":///"), F.lit(":/"))
     numbered = spread_join(
         rows.withColumn("file", same_spelling),
         text.sparkSession.createDataFrame(starts).withColumn("file", same_spelling),
         ["file"],
         "left",
     )
-    return numbered.withColumn("split_no", F.col("file_start") + F.col("split_no"))
+    return numbered.withColumn("split_no", F.col("file_start") + F.col("split_no")).drop("file", "file_start")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -134,4 +197,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
-    return spark.read.options(**_DIALECT, **_STRICT, lineSep="\n").schema(schema).csv(path)
+    source, options = literal_path(spark, path)
+    return spark.read.options(**_DIALECT, **_STRICT, **options, lineSep="\n").schema(schema).csv(source)

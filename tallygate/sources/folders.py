@@ -39,6 +39,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal_path(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The path and the options with which Spark's readers open exactly the existing file or folder ``path``.
+
+    They would expand brackets and stars, and skip a file whose name starts with an underscore or a dot. Such a
+    file is mounted under a plain name in a view file system, which copies nothing.
+    """
+    file_system, location = _locate(spark, path)
+    if not location.getName().startswith(("_", ".")) or file_system.getFileStatus(location).isDirectory():
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", path), {}
+    target = file_system.makeQualified(location).toUri().toString()
+    view, name = f"view-{uuid.uuid5(uuid.NAMESPACE_URL, target)}", "file" + re.sub(r"[^\w.]", "", location.getName())
+    return f"viewfs://{view}/{name}", {f"fs.viewfs.mounttable.{view}.link./{name}": target}
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -40,7 +40,8 @@ def test_what_is_no_csv_file_is_refused(spark, csv_file, tmp_path):
 
 def test_columns_are_found_by_name(spark, csv_file):
     path = csv_file('\N{BYTE ORDER MARK}order_id,note,barcode\r\n5,x,007\r\n"",y,""\r\n')
-    assert_rows(load_columns(spark, path, COLUMNS).drop(*FILE_ORDER), [("007", 5), (None, None)])
+    loaded = load_columns(spark, path, COLUMNS).drop(*FILE_ORDER)
+    assert_rows(loaded, [("007", 5, '"note": x'), (None, None, '"note": y')])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -50,14 +51,54 @@ def test_a_bad_line_fails_instead_of_becoming_null(spark, csv_file, line, ansi):
         load_columns(spark, csv_file(f"barcode,order_id,note\nB,1,x\n{line}\n"), COLUMNS)
 
 
-def test_an_open_type_follows_the_opening_lines(spark, csv_file):
+def test_an_open_type_follows_the_whole_column(spark, csv_file):
     def load(*lines):
         return load_columns(spark, csv_file("\n".join(["barcode,note", *lines])), {"barcode": None}).select("barcode")
 
-    assert_rows(load("007,", ",empty", f"{2**63 - 1},"), [(7,), (None,), (2**63 - 1,)])
-    assert_rows(load("007,", "A7,"), [("007",), ("A7",)])
-    with pytest.raises(InputError, match="'A7' in column barcode"):
-        load(*["7,"] * 500, "A7,")
+    assert_rows(load("-7,", ",empty", f"{2**63 - 1},"), [(-7,), (None,), (2**63 - 1,)])
+    for odd in ("A7", "007", " 7", "+7", str(2**63)):
+        assert_rows(load(*["7,"] * 500, f"{odd},"), [*[("7",)] * 500, (odd,)])
+
+
+def test_inference_never_changes_what_a_value_says(spark, csv_file):
+    columns = {
+        "suffixed": (["12D", "12F"], "string"),
+        "widest": ([str(2**63 - 1), "-1"], "bigint"),
+        "too.wide": ([str(2**63), "1"], "string"),
+        "long_and_fraction": (["12345678901234567", "0.5"], "string"),
+        "fraction": (["1e3", "2"], "double"),
+        "flag": (["TRUE", ""], "boolean"),
+        "blank": (["", ""], "string"),
+    }
+    lines = [columns, *zip(*(values for values, _ in columns.values()))]
+    rows = read_csv(spark, csv_file("\n".join(map(",".join, lines))))
+    assert rows.dtypes == [(name, kind) for name, (_, kind) in columns.items()]
+    assert rows.first() == ("12D", 2**63 - 1, str(2**63), "12345678901234567", 1000.0, True, None)
+
+
+@pytest.mark.parametrize("options", [{}, {"infer_types": False}, {"multi_line": True}])
+def test_a_ragged_line_is_reported_at_once(spark, csv_file, options):
+    with pytest.raises(InputError, match="^Unable to read file input.csv: .*3,4,5"):
+        read_csv(spark, csv_file("a,b\n1,2\n3,4,5\n"), **options)
+
+
+def test_a_damaged_archive_is_reported(spark, csv_file):
+    with pytest.raises(InputError, match="^Unable to read file input.csv.gz"):
+        read_csv(spark, csv_file("this is not compressed\n", "input.csv.gz"))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("name", ["codes[1].csv", "codes*.csv", "_codes.csv", ".my codes[1].csv", "_dir{1}/a.csv"])
+def test_names_are_taken_literally(spark, csv_file, name, multi_line):
+    csv_file("another,file\n1,2\n", "codes1.csv")
+    assert_rows(read_csv(spark, csv_file("barcode\nmine\n", name), multi_line=multi_line), [("mine",)])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_as_they_are(spark, csv_file, end):
+    names = ["Ann\nLee", "Bo\r\n\r\nKim", "\rCy\r", "\n"]
+    lines = ['id,"name"', *(f'{number},"{name}"' for number, name in enumerate(names)), "4,plain", ""]
+    assert_rows(read_csv(spark, csv_file(end.join(lines)), multi_line=True), enumerate([*names, "plain"]))
 
 
 def test_a_missing_column_is_named(spark, csv_file):
