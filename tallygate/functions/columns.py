@@ -1,4 +1,4 @@
-"""Referring to columns, and adding costly ones."""
+"""Referring to columns, and adding counters and costly ones."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def repeated(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row ``times`` times, which must be positive, numbered from 0 in ``name``.
+
+    Counting goes in two steps, so that no array is ever as long as ``times``.
+    """
+    step = 1 << 16
+    blocks = rows.withColumn(name, F.explode(F.sequence(F.lit(0), times - 1, F.lit(step))))
+    return blocks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + step, times) - 1)))
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions are too costly to repeat.
 

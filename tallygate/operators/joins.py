@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallygate.errors import InputError
 from tallygate.functions.columns import named
-from tallygate.operators.skew import gets_broadcast, hot_keys, reads_little
+from tallygate.operators.skew import gets_broadcast, hot_keys, reads_little, spread_width
 
 _SALT = "_salt"
 _KEEPS_UNMATCHED = ("left", "left_anti")
@@ -67,10 +67,21 @@ def spread_join(
     hot = None
     if not reads_little(probe) and not gets_broadcast(lookup):
         hot = hot_keys(probe if null_safe or how in _KEEPS_UNMATCHED else _matchable(probe, keys), keys)
-    if hot is None:
-        return join_on(rows, lookup, keys, how, null_safe)
+    return salted_join(rows, lookup, keys, hot, how, null_safe)
+
 
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Column | None,
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """:func:`spread_join` for a caller that knows the ``hot`` keys already, as one in a loop does."""
+    if hot is None or gets_broadcast(lookup):
+        return join_on(rows, lookup, keys, how, null_safe)
+    salts = spread_width(rows)
     salted = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return join_on(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)

@@ -19,9 +19,6 @@ from tallygate.functions.columns import named
 HOT_KEY_ROWS_SETTING = "spark.tallygate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Beyond the thousand most frequent keys, none can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 # How often a key of exactly the hot size is expected to show in the probe's sample.
 _SIGHTINGS_PER_HOT_KEY = 100
 
@@ -49,24 +46,36 @@ def reads_little(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _broadcast_limit(rows)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], hot_size: int | None = None) -> Column | None:
-    """A condition, never null, that holds for the keys of about ``hot_size`` rows or more; ``None`` without any.
+def _hot_size(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def spread_width(rows: DataFrame) -> int:
+    """Into how many parts a hot key is split at most, and how many keys can be hot: four per shuffle partition.
+
+    A key that this many others outweigh holds under a quarter of an average partition, so it cannot overload a task.
+    """
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition, never null, that holds for the keys that a sample shows to be hot; ``None`` without any.
 
     It depends on the key columns alone, so it applies to any table that has them. For several columns it
     also holds for other combinations of the same values, which costs little and changes no result.
     """
     if reads_little(rows):
         return None
-    hot_size = hot_size or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_size)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(*map(named, keys))
-        .agg(F.count("*").alias("_sightings"))
-        .filter(F.col("_sightings") >= hot_size * fraction)
-        .orderBy(F.desc("_sightings"))
-        .take(MAX_HOT_KEYS)
-    )
+    fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / _hot_size(rows))
+    sampled = rows.sample(fraction, seed=0).groupBy(*map(named, keys))
+    return hot_by_count(rows, sampled.agg((F.count("*") / fraction).alias("_rows")), keys, "_rows")
+
+
+def hot_by_count(rows: DataFrame, counts: DataFrame, keys: Sequence[str], count: str) -> Column | None:
+    """:func:`hot_keys` without a look at ``rows``, for a caller that has the ``counts`` of their frequent keys."""
+    if reads_little(rows):
+        return None
+    hottest = counts.filter(F.col(count) >= _hot_size(rows)).orderBy(F.desc(count)).take(spread_width(rows))
     if not hottest:
         return None
     return reduce(operator.and_, (_among(rows.schema[key], {row[key] for row in hottest}) for key in keys))
