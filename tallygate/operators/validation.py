@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -29,12 +29,17 @@ FAILED_CHECK_RULE = "Error occurred during validation"
 
 _COPIES = "_copies"
 
+Plan = Callable[[], DataFrame]
+
 
 class Validation:
-    """A table split in two. Each part is planned only when it is first asked for."""
+    """A table split in two. Each part is planned only when it is first asked for.
+
+    ``tally`` counts without making either part: its ``rows`` add up to the table, and its ``clean`` to the clean part.
+    """
 
-    def __init__(self, clean: Callable[[], DataFrame], faulty: Callable[[], DataFrame], rule: str):
-        self._clean, self._faulty, self.rule = clean, faulty, rule
+    def __init__(self, clean: Plan, faulty: Plan, tally: Plan, rule: str):
+        self._clean, self._faulty, self._tally, self.rule = clean, faulty, tally, rule
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -50,12 +55,9 @@ class Validation:
 
     def summary(self) -> DataFrame:
         """One row: ``is_valid``, ``total_rows``, ``rejected_rows`` and ``clean_rows``."""
-        flags = self.clean.select(F.lit(False).alias("rejected")).union(self.rejects.select(F.lit(True)))
-        return flags.selectExpr(
-            "count_if(rejected) = 0 AS is_valid",
-            "count(*) AS total_rows",
-            "count_if(rejected) AS rejected_rows",
-            "count_if(NOT rejected) AS clean_rows",
+        totals = self._tally().selectExpr("coalesce(sum(rows), 0) AS rows", "coalesce(sum(clean), 0) AS clean")
+        return totals.selectExpr(
+            "rows = clean AS is_valid", "rows AS total_rows", "rows - clean AS rejected_rows", "clean AS clean_rows"
         )
 
 
@@ -118,16 +120,24 @@ def validate_unique(
     keys = [*within, column]
     try:
         # Only analysed, not run: this finds a missing column or a type that cannot be grouped.
-        rows.groupBy(*map(named, keys)).count()
+        groups = rows.groupBy(*map(named, keys)).agg(F.count("*").alias(_COPIES))
     except AnalysisException as error:
         cause = error.getMessage().splitlines()[0]
-        return Validation(lambda: rows.limit(0), lambda: rows, f"{FAILED_CHECK_RULE}: {cause}")
-    return Validation(lambda: unique_rows(rows, *keys), lambda: duplicate_rows(rows, *keys), rule)
+        return _split_by(rows, F.lit(False), f"{FAILED_CHECK_RULE}: {cause}")
+    tally = groups.selectExpr(f"{_COPIES} AS rows", f"int({_COPIES} = 1) AS clean")
+    return Validation(lambda: unique_rows(rows, *keys), lambda: duplicate_rows(rows, *keys), lambda: tally, rule)
 
 
 def validate_not_null(rows: DataFrame, column: str, rule: str = NO_BARCODE_RULE) -> Validation:
     """Reject every row with a null in ``column``."""
-    return Validation(lambda: drop_null_rows(rows, column), lambda: null_rows(rows, column), rule)
+    return _split_by(rows, named(column).isNotNull(), rule)
+
+
+def _split_by(rows: DataFrame, is_clean: Column, rule: str) -> Validation:
+    def tally() -> DataFrame:
+        return rows.select(F.lit(1).alias("rows"), is_clean.cast("int").alias("clean"))
+
+    return Validation(lambda: rows.filter(is_clean), lambda: rows.filter(~is_clean), tally, rule)
 
 
 def column_flags(rows: DataFrame, column: str) -> DataFrame:

@@ -45,7 +45,8 @@ def validate_unique_barcodes(spark: SparkSession, data_dir: str, column: str = "
 
     To get the verdict, the rejected rows and the clean rows apart, use ``tallygate.validate_unique``.
     """
-    return validation.flag_duplicates(_barcode_rows(spark, data_dir), column)
+    flagged = validation.flag_duplicates(BARCODES.read(spark, data_dir), column)
+    return flagged.select("seq", "barcode", "order_id", "copies", "rule")
 
 
 def uniqueness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,12 @@ ORDER_LISTS_CSV = VALID_ORDER_LISTS
 
 ORDER_LIST_PAGES = f"""
 WITH {VALID}, paged AS (
-    SELECT *, (row_number() OVER (PARTITION BY order_id ORDER BY seq) - 1) // 100 + 1 AS page_no FROM valid
+    SELECT customer_id, order_id, barcode, b.seq,
+           (row_number() OVER (PARTITION BY customer_id, order_id ORDER BY b.seq) - 1) // 100 + 1 AS page_no
+    FROM ticket_orders JOIN valid b USING (order_id)
 )
-SELECT customer_id, order_id, page_no, '[' || string_agg(barcode, ', ' ORDER BY b.seq) || ']' AS barcodes
-FROM ticket_orders JOIN paged b USING (order_id)
+SELECT customer_id, order_id, page_no, '[' || string_agg(barcode, ', ' ORDER BY seq) || ']' AS barcodes
+FROM paged
 GROUP BY ALL
 """
 

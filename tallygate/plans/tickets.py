@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.errors import ConfigError
+from tallygate.functions.columns import named, repeated
 from tallygate.operators.joins import pair_join, require_columns, require_comparable, spread_join
 from tallygate.operators.ordered import along, ordered_lists, row_place
 from tallygate.operators.validation import NO_BARCODE_RULE, Validation, drop_null_rows, null_rows, valid_key_rows
@@ -56,33 +57,52 @@ def orders_left_join(
     Other columns of the same name get the suffix ``_right`` on the barcode side.
     """
     keys = [*within, "order_id"]
+    return pair_join(orders, _barcode_side(orders, barcodes, keys), keys, "left", probe)
+
+
+def _barcode_side(orders: DataFrame, barcodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The barcodes with their columns named as after the join."""
     require_columns(orders, keys, "orders")
     require_columns(barcodes, keys, "barcodes")
     require_comparable(orders, barcodes, "order_id")
-    clashes = {name: f"{name}_right" for name in barcodes.columns if name in orders.columns and name not in keys}
-    return pair_join(orders, barcodes.withColumnsRenamed(clashes), keys, "left", probe)
+    clashes = (name for name in barcodes.columns if name in orders.columns and name not in keys)
+    return barcodes.withColumnsRenamed({name: f"{name}_right" for name in clashes})
 
 
 def validate_orders(
     orders: DataFrame, barcodes: DataFrame, column: str = "barcode", within: Sequence[str] = ()
 ) -> Validation:
-    """Split the left join into the sold pairs and the rows with a null in the barcode side's ``column``.
+    """Split the left join into the sold pairs and the rows with a null in ``column``.
 
-    Those are the unpaired order rows and the pairs with a null there, even if the order has other barcodes.
+    The name is that in the joined table: one that both tables have means the order's column, and with ``_right``
+    the barcode's. On the barcode side, the rejects are the unpaired order rows and the pairs with a null there,
+    even if the order has other barcodes.
     """
-    require_columns(barcodes, [*within, "order_id", column], "barcodes")
+    keys = [*within, "order_id"]
+    barcodes = _barcode_side(orders, barcodes, keys)
+    require_columns(orders.join(barcodes, keys), [column], "joined")
+    of_order = column in orders.columns
 
     def sold() -> DataFrame:
         return drop_null_rows(orders_left_join(orders, barcodes, within), column)
 
     def bare() -> DataFrame:
+        if of_order:
+            return orders_left_join(null_rows(orders, column), barcodes, within)
         blanks = null_rows(barcodes, column)
         # One filled row is enough to show that an order is paired, and none of them can be a reject.
-        witnesses = drop_null_rows(barcodes, column).groupBy(*within, "order_id").agg(F.max(column).alias(column))
+        witnesses = drop_null_rows(barcodes, column).groupBy(*keys).agg(F.first(named(column)).alias(column))
         thinned = blanks.unionByName(witnesses, allowMissingColumns=True)
         return null_rows(orders_left_join(orders, thinned, within, probe=blanks), column)
 
-    return Validation(sold, bare, NO_BARCODE_RULE)
+    def tally() -> DataFrame:
+        filled = F.count("*" if of_order else named(column))
+        per_order = barcodes.groupBy(*keys).agg(F.count("*").alias("_pairs"), filled.alias("_filled"))
+        pairs = F.coalesce("_pairs", F.lit(1))
+        clean = F.when(named(column).isNotNull(), pairs) if of_order else F.col("_filled")
+        return spread_join(orders, per_order, keys, "left").select(pairs.alias("rows"), clean.alias("clean"))
+
+    return Validation(sold, bare, tally, NO_BARCODE_RULE)
 
 
 def sold_barcodes(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
@@ -129,7 +149,7 @@ def order_list_pages(
     order_by: Sequence[str] = EXPORT_ORDER,
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`order_lists` cut into pages of ``page_size`` barcode rows, for orders of any size.
+    """:func:`order_lists` cut into pages of at most ``page_size`` entries, for orders of any size.
 
     In the order of ``page_no`` the pages make up the whole list.
     """
@@ -141,7 +161,16 @@ def order_list_pages(
         F.sort_array(F.collect_list(F.struct("place", "barcode")))["barcode"].alias("barcodes")
     )
     claimed = pair_join(order_claims(orders), pages, ["order_id"], probe=tickets if probe is None else probe)
-    return claimed.select("customer_id", "order_id", "page_no", claimed_barcodes().alias("barcodes"))
+    # Under n equal order rows a full page swells to exactly n pages, so each can be cut up where it is.
+    entries = F.size("barcodes") * F.col("order_rows")
+    start = F.col("piece") * page_size
+    places = F.sequence(start, F.least(start + page_size, entries) - 1)
+    return repeated(claimed, F.ceil(entries / page_size), "piece").select(
+        "customer_id",
+        "order_id",
+        F.expr("(page_no - 1) * order_rows + piece + 1").alias("page_no"),
+        F.transform(places, lambda at: F.get("barcodes", (at / F.col("order_rows")).cast("int"))).alias("barcodes"),
+    )
 
 
 def barcodes_per_order(orders: DataFrame, barcodes: DataFrame, order_by: Sequence[str] = EXPORT_ORDER) -> DataFrame:

@@ -41,6 +41,50 @@ def test_any_barcode_column_can_be_checked(orders, barcodes):
     assert_rows(check.clean.select("order_id", "seat"), [(1, "K"), (3, "M")])
 
 
+@pytest.mark.parametrize(
+    ("column", "rejected"),
+    [
+        ("barcode", [(1, 12), (3, None), (4, None)]),
+        ("note", [(2, 13)]),
+        ("note_right", [(1, 11), (3, None), (4, None)]),
+        ("order_id", [(4, None)]),
+        ("customer_id", [(1, 11), (1, 12)]),
+    ],
+)
+def test_the_checked_column_is_one_of_the_joined_table(spark, column, rejected):
+    orders = [(1, 1, None, "x"), (2, 2, 20, None), (3, 3, 30, "x"), (4, None, 40, "x")]
+    barcodes = [(11, "K", 1, None), (12, None, 1, "y"), (13, "L", 2, "y"), (14, None, None, None)]
+    check = tickets.validate_orders(
+        spark.createDataFrame(orders, "seq int, order_id int, customer_id int, note string"),
+        spark.createDataFrame(barcodes, "seq int, barcode string, order_id int, note string"),
+        column,
+    )
+    joined = {(1, 11), (1, 12), (2, 13), (3, None), (4, None)}
+    assert_rows(check.rejects.select("seq", "seq_right"), rejected)
+    assert_rows(check.clean.select("seq", "seq_right"), joined - set(rejected))
+    assert_rows(check.summary(), [(False, 5, len(rejected), 5 - len(rejected))])
+
+
+def test_an_unknown_checked_column_is_refused(orders, barcodes):
+    with pytest.raises(InputError, match="lacks column seat"):
+        tickets.validate_orders(orders, barcodes, "seat")
+
+
+def test_the_verdict_counts_pairs_without_forming_them(spark):
+    rows = spark.range(1_000_000).selectExpr("1 AS order_id", "id")
+    check = tickets.validate_orders(rows.toDF("order_id", "customer_id"), rows.toDF("order_id", "barcode"))
+    assert_rows(check.summary(), [(True, 10**12, 0, 10**12)])
+
+
+@pytest.mark.parametrize("order_rows", [1, 2, 7])
+def test_no_page_outgrows_its_size_under_repeated_order_rows(spark, order_rows):
+    orders = spark.createDataFrame([(1, 10)] * order_rows, "order_id bigint, customer_id bigint")
+    barcodes = spark.range(7).selectExpr("id AS seq", "90 - id AS barcode", "1L AS order_id")
+    whole = [90 - seq for seq in range(7) for _ in range(order_rows)]
+    pages = [(10, 1, at // 3 + 1, whole[at : at + 3]) for at in range(0, len(whole), 3)]
+    assert_rows(tickets.order_list_pages(orders, barcodes, 3), pages)
+
+
 @pytest.mark.parametrize("top_n", [0, 2, 9])
 def test_ties_go_to_the_lower_id_with_null_last(orders, barcodes, top_n):
     assert_rows(tickets.top_customers(orders, barcodes, top_n), [(1, 10, 1), (2, 20, 1), (3, None, 1)][:top_n])
