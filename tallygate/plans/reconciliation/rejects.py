@@ -16,7 +16,7 @@ from tallygate.sources.folders import partition_name, publish
 DUPLICATE_FIELDS = ("barcode", "order_id")
 NO_BARCODE_FIELDS = ("order_id", "customer_id", "barcode")
 
-_SCHEMA = "record string, rejected_at timestamp, run_id string, rule string"
+_SCHEMA = "record string, extra_fields string, rejected_at timestamp, run_id string, rule string"
 
 
 def reject_records(duplicates: DataFrame, bare_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,10 @@ def reject_records(duplicates: DataFrame, bare_orders: DataFrame, keep: Sequence
 
 @dataclass(frozen=True)
 class RejectTable:
-    """Parquet, partitioned by ``run_id`` and ``rule``, so that a filter on either skips the other folders."""
+    """Parquet, partitioned by ``run_id`` and ``rule``, so that a filter on either skips the other folders.
+
+    Where a rejected CSV line had more columns than its ``record`` shows, ``extra_fields`` has these.
+    """
 
     spark: SparkSession
     path: str

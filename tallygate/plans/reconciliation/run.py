@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
@@ -15,13 +15,13 @@ from pyspark.sql.types import StringType
 from tallygate.errors import ConfigError, StorageError
 from tallygate.functions.text import list_to_text
 from tallygate.operators.joins import require_columns
-from tallygate.operators.skew import hot_keys
 from tallygate.operators.validation import Validation, require_rows, validate_unique
 from tallygate.plans import tickets
+from tallygate.plans.reconciliation.ledger import Ledger
 from tallygate.plans.reconciliation.rejects import RejectTable, reject_records
 from tallygate.session import side_by_side
-from tallygate.sources.csv_files import FILE_ORDER, load_columns, read_csv, write_csv
-from tallygate.sources.folders import exists, materialize, publish, workspace
+from tallygate.sources.csv_files import FILE_ORDER, load_columns, require_file, write_csv
+from tallygate.sources.folders import exists, publish, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -29,10 +29,6 @@ logger = logging.getLogger(__name__)
 # "report" records the copies but leaves them in all results.
 DUPLICATE_POLICIES = ("drop", "report")
 
-# A list of more barcodes than this nears the 2 GB that Spark allows one value, so the run writes pages instead.
-LONGEST_LIST = 50_000_000
-FALLBACK_PAGE_SIZE = 100_000
-
 
 def require_policy(duplicates: str) -> None:
     if duplicates not in DUPLICATE_POLICIES:
@@ -41,7 +37,7 @@ def require_policy(duplicates: str) -> None:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The results of one run. ``kept`` is what the duplicate policy leaves of the barcodes."""
+    """The results of one run, each computed only when asked for. ``kept`` is what the duplicate policy leaves."""
 
     orders: DataFrame
     kept: DataFrame
@@ -110,9 +106,9 @@ def reconcile_files(
 
     The lists go to the folder ``<orders stem>_<barcodes stem>_<YYYYmmddHHMMSS>.csv`` in ``output_dir``, with
     barcodes in file order; rejects are added to the table ``rejects`` beside it. To finish a run that was
-    stopped, call again with its ``started_at``. With a ``page_size``, or if an order is too large for one row,
-    the lists come in pages and have a column ``page_no``. Barcodes are numbers if they look like numbers; pass
-    ``barcode_type="string"`` to keep leading zeros.
+    stopped, call again with its ``started_at``. Only with a ``page_size`` do the lists come in pages and have a
+    column ``page_no``. Barcodes are numbers if all of them are plain integers, and else text, so that ``007`` is
+    never taken for ``7``. A declared ``barcode_type`` is enforced instead.
 
     :raises InputError: before anything is written, if an input is missing, unreadable or has no rows.
     """
@@ -123,15 +119,13 @@ def reconcile_files(
     run_at = started_at or datetime.now(UTC)
     with workspace(spark):
         # A missing orders file should show before the much larger barcodes file is parsed.
-        read_csv(spark, orders_path, infer_types=False)
+        require_file(spark, orders_path)
         barcodes, orders = side_by_side(
             spark,
             lambda: _load(spark, barcodes_path, "barcodes", barcode=barcode_type, order_id="bigint"),
             lambda: _load(spark, orders_path, "orders", order_id="bigint", customer_id="bigint").drop(*FILE_ORDER),
         )
-        run = reconcile(orders, barcodes, duplicates, FILE_ORDER)
-        if duplicates == "drop":
-            run = replace(run, kept=materialize(run.kept), probe=None)
+        run = Ledger.build(orders, barcodes, duplicates, page_size)
 
         run_id = f"{_stem(orders_path)}_{_stem(barcodes_path)}_{run_at:%Y%m%d%H%M%S}"
         lists_path = f"{output_dir}/{run_id}.csv"
@@ -140,7 +134,7 @@ def reconcile_files(
         rejects, _, top, unused = side_by_side(
             spark,
             lambda: RejectTable(spark, f"{output_dir}/rejects").add_run(run.rejects(), run_id, run_at),
-            lambda: publish(spark, lists_path, lambda path: _write_lists(run, page_size, path)),
+            lambda: publish(spark, lists_path, lambda path: write_csv(lists_as_text(run.order_lists()), path)),
             lambda: run.top_customers(top_n).collect(),
             lambda: run.unused_count().first(),
         )
@@ -161,13 +155,6 @@ def _load(spark: SparkSession, path: str | os.PathLike, label: str, **columns: s
     return rows
 
 
-def _write_lists(run: Reconciliation, page_size: int | None, path: str) -> None:
-    if page_size is None and hot_keys(tickets.assigned_barcodes(run.kept), ["order_id"], LONGEST_LIST) is not None:
-        page_size = FALLBACK_PAGE_SIZE
-        logger.warning("An order is too large for one row; writing pages of %d barcodes", page_size)
-    write_csv(lists_as_text(run.order_lists(page_size)), path)
-
-
 def _stem(path: str | os.PathLike) -> str:
     return PurePosixPath(os.fspath(path)).stem
 

@@ -9,10 +9,11 @@ from tallygate import ConfigError, EmptyInputError, InputError, reconcile, recon
 from tallygate.operators.validation import DUPLICATE_RULE, NO_BARCODE_RULE
 from tallygate.plans.reconciliation import backfill, sql
 from tallygate.plans.reconciliation.backfill import MonthlyBackfill
+from tallygate.plans.reconciliation.ledger import Ledger
 from tallygate.plans.reconciliation.rejects import RejectTable
 from tallygate.sources.csv_files import read_written_csv
 from tallygate.sources.tables import BARCODES, ORDERS
-from tests.support import Stopped, Stopper, assert_matches_sql, assert_rows, files_in
+from tests.support import Stopped, Stopper, assert_matches_sql, assert_rows, files_in, settings
 
 # 904 is sold twice and 907 is both sold and unused; order 5 has two customers and order 99 is unknown.
 ORDERS_CSV = "order_id,customer_id\n1,100\n2,100\n3,200\n4,300\n5,400\n5,500\n6,600\n,700\n"
@@ -68,13 +69,39 @@ def test_text_barcodes_in_pages(spark, run_files):
     assert_rows(read_written_csv(spark, report.lists_path, PAGES), [(100, 1, 1, "['B', '007']"), (100, 1, 2, "['7']")])
 
 
-def test_an_order_too_large_for_one_row_is_paged_unasked(cluster_like, run_files, monkeypatch):
-    monkeypatch.setattr("tallygate.plans.reconciliation.run.LONGEST_LIST", 20)
-    monkeypatch.setattr("tallygate.plans.reconciliation.run.FALLBACK_PAGE_SIZE", 10)
-    codes = list(range(30, 0, -1))
-    report = run_files("barcode,order_id\n" + "".join(f"{code},1\n" for code in codes))
-    expected = [(100, 1, page + 1, str(codes[10 * page :][:10])) for page in range(3)]
-    assert_rows(read_written_csv(cluster_like, report.lists_path, PAGES), expected)
+def test_a_hot_order_over_many_splits_stays_one_list(cluster_like, run_files):
+    codes = list(range(3_000, 0, -1))
+    with settings(cluster_like, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        report = run_files("barcode,order_id\n" + "".join(f"{code},1\n0,2\n" for code in codes))
+    assert_rows(read_written_csv(cluster_like, report.lists_path, LISTS), [(100, 1, str(codes))])
+    assert report.rejected_rows == {DUPLICATE_RULE: 3_000, NO_BARCODE_RULE: 7}
+
+
+@pytest.mark.parametrize("place", [0, 202])
+def test_a_text_barcode_counts_wherever_it_stands(spark, run_files, place):
+    lines = ["007,1", "7,2", *(f"{code}," for code in range(100, 300))]
+    lines.insert(place, "A7,3")
+    report = run_files("\n".join(["barcode,order_id", *lines]))
+    expected = [(100, 1, "['007']"), (100, 2, "['7']"), (200, 3, "['A7']")]
+    assert_rows(read_written_csv(spark, report.lists_path, LISTS), expected)
+
+
+def test_rejects_keep_the_extra_fields_of_their_lines(spark, run_files, tmp_path):
+    run_files("gate,barcode,order_id\nb,1,1\n,1,\n", "order_id,desk.no,customer_id\n1,7,100\n1,8,100\n")
+    stored = RejectTable(spark, f"{tmp_path}/out/rejects").read().select("rule", "extra_fields")
+    copies = [(DUPLICATE_RULE, '"gate": b'), (DUPLICATE_RULE, '"gate": None')]
+    assert_rows(stored, [*copies, (NO_BARCODE_RULE, '"desk.no": 7'), (NO_BARCODE_RULE, '"desk.no": 8')])
+
+
+@pytest.mark.parametrize("duplicates", ["drop", "report"])
+def test_shared_work_gives_what_each_result_gives_alone(cluster_like, awkward_dir, duplicates):
+    orders, barcodes = ORDERS.read(cluster_like, awkward_dir), BARCODES.read(cluster_like, awkward_dir)
+    alone = reconcile(orders, barcodes, duplicates, ["seq"])
+    shared = Ledger.build(orders, barcodes.selectExpr("*", "floor(seq / 50) AS split_no", "seq AS row_no"), duplicates)
+    assert_rows(shared.order_lists(), alone.order_lists())
+    assert_rows(shared.rejects().drop("extra_fields"), alone.rejects())
+    assert_rows(shared.top_customers(5), alone.top_customers(5))
+    assert_rows(shared.unused_count(), alone.unused_count())
 
 
 def test_repeating_a_run_changes_nothing(run_files, tmp_path):
@@ -94,6 +121,7 @@ def test_repeating_a_run_changes_nothing(run_files, tmp_path):
         ({"orders": ORDERS_CSV + "x,1\n"}, InputError, "'x' in column order_id"),
         ({"orders": "order,customer_id\n1,1\n"}, InputError, "lacks column order_id"),
         ({"barcodes": "barcode,order_id\n", "orders": "order_id,customer_id\n"}, EmptyInputError, "barcodes file"),
+        ({"barcodes": "barcode,order_id\n", "orders": ""}, EmptyInputError, "barcodes file"),
         ({"orders": "order_id,customer_id\n\n"}, EmptyInputError, "orders file"),
         ({"top_n": -1}, ConfigError, "negative"),
         ({"page_size": 0}, ConfigError, "page"),
