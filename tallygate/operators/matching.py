@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators import small_graphs
 from tallygate.operators.components import PIECE_SIZE, split_by_size
-from tallygate.operators.joins import spread_join
+from tallygate.operators.joins import salted_join, spread_join
+from tallygate.operators.skew import hot_keys
 from tallygate.sources.folders import materialize, workspace
 
 
@@ -34,13 +35,14 @@ def maximum_matching(memberships: DataFrame, piece_size: int = PIECE_SIZE) -> Da
 def _match_by_joins(memberships: DataFrame) -> DataFrame:
     """Flip alternating paths until none is left, at which point the matching is largest (Berge, 1957)."""
     matching = memberships.select("node", "link").limit(0)
-    while paths := _trace_paths(_grow_trees(memberships, matching)):
+    hot_nodes = hot_keys(memberships, ["node"])
+    while paths := _trace_paths(_grow_trees(memberships, matching, hot_nodes)):
         gained = reduce(DataFrame.union, paths)
         matching = materialize(matching.join(gained, "node", "left_anti").unionByName(gained))
     return matching
 
 
-def _grow_trees(memberships: DataFrame, matching: DataFrame) -> list[DataFrame]:
+def _grow_trees(memberships: DataFrame, matching: DataFrame, hot_nodes: Column | None) -> list[DataFrame]:
     """Search from all unmatched nodes at once, each claiming links for a tree of its own.
 
     A level has one row per newly reached ``link``: the ``node`` it was reached from, the tree's ``root``,
@@ -51,12 +53,13 @@ def _grow_trees(memberships: DataFrame, matching: DataFrame) -> list[DataFrame]:
     any_claim = F.min_by(F.struct("node", "root"), F.xxhash64("node", "link")).alias("claim")
     levels = []
     while not frontier.isEmpty():
-        claims = spread_join(memberships, frontier, ["node"]).groupBy("link").agg(any_claim)
+        claims = salted_join(memberships, frontier, ["node"], hot_nodes).groupBy("link").agg(any_claim)
+        if levels:
+            claims = claims.join(reduce(DataFrame.union, levels).select("link"), "link", "left_anti")
         level = materialize(claims.select("link", "claim.*").join(holders, "link", "left"))
         levels.append(level)
-        memberships = materialize(spread_join(memberships, level.select("link"), ["link"], "left_anti"))
         finished = level.filter("holder IS NULL").select("root").distinct()
-        frontier = spread_join(level, finished, ["root"], "left_anti").selectExpr("holder AS node", "root")
+        frontier = level.join(finished, "root", "left_anti").selectExpr("holder AS node", "root")
     return levels
 
 
