@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.names import name_key, name_words
@@ -11,11 +13,13 @@ from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import with_rank
 from tallygate.operators.validation import drop_null_rows
 from tallygate.plans.tickets import barcodes_per_customer
-from tallygate.sources.folders import materialize
+from tallygate.sources.folders import materialize, workspace
 
 # Below these lengths, one different letter more likely means another person than a typo.
 _MIN_NAME_LETTERS = 9
 _MIN_WORD_LETTERS = 3
+# Where one chain holds more people than this, names lie so close that a further one-letter step is no sign of a typo.
+_PEOPLE_PER_CHAIN = 3
 
 
 def _with_tickets(accounts: DataFrame, orders: DataFrame, barcodes: DataFrame, how: str) -> DataFrame:
@@ -42,7 +46,7 @@ def _name_variants(names: DataFrame) -> DataFrame:
 
     Names are similar if they differ in word order, in where the spaces are, or by a typo within one word.
     Deleting one letter from either spelling of a word, or from both, undoes a missing, added, wrong or
-    swapped letter. So similar names meet in a group-by, and no two names are ever compared.
+    swapped letter. So similar names meet in a group-by, and no pairs of names are formed.
     """
     exact = names.selectExpr(
         "node", "explode(array(xxhash64(array_join(words, '')), xxhash64(sort_array(words)))) AS link"
@@ -62,21 +66,52 @@ def _name_variants(names: DataFrame) -> DataFrame:
 
 
 def match_accounts(customers: DataFrame) -> DataFrame:
-    """Add ``person_id``: the lowest id among the accounts that chains of similar names connect.
+    """Add ``person_id``: the lowest id among the accounts that are taken for one person.
 
-    Accounts without a name stay by themselves. A name is weak evidence, so treat a match as a lead.
+    Chains of similar names only make candidates, since they can lead from Maria to Gary. A person is a spelling and
+    those within one typo of it, the commonest spellings being served first. Names with the same words always stay
+    together, and accounts without a name by themselves. A name is weak evidence, so treat a match as a lead.
     """
-    # Names are few bytes but much work, so they are spread further than their files alone would be.
-    spread = customers.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
-    named = spread.select(F.col("customer_id").alias("node"), name_words("customer_name").alias("words"))
-    variants = _name_variants(materialize(named).filter("size(words) > 0"))
-    members = connected_components(variants, materialize(shared_links(variants)))
-    people = members.groupBy("component").agg(F.min("node").alias("person_id"))
-    matched = spread_join(members, people, ["component"]).selectExpr("node AS customer_id", "person_id")
+    with workspace(customers.sparkSession) as keep:
+        # Names are few bytes but much work, so they are spread further than their files alone would be.
+        spread = customers.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+        named = spread.select(F.col("customer_id").alias("node"), name_words("customer_name").alias("words"))
+        named = materialize(named).filter("size(words) > 0")
+        variants = _name_variants(named)
+        candidates = connected_components(variants, materialize(shared_links(variants))).join(named, "node")
+        candidates = materialize(candidates.withColumn("spelling", F.array_join(F.sort_array("words"), " ")))
+        spellings = candidates.groupBy("component", "spelling").agg(
+            F.count("*").alias("accounts"),
+            F.min("node").alias("node"),
+            F.min_by(F.array_join("words", ""), "node").alias("letters"),
+        )
+        matched = spread_join(candidates, _people(spellings), ["spelling"])
+        matched = keep(matched.selectExpr("node AS customer_id", "person_id"))
     person_id = F.coalesce("person_id", "customer_id")
     return customers.join(matched, "customer_id", "left").withColumn("person_id", person_id)
 
 
+def _people(spellings: DataFrame) -> DataFrame:
+    """Each ``spelling`` with its ``person_id``. In every pass, a component's commonest open spelling takes its like."""
+    settled = []
+    for _ in range(_PEOPLE_PER_CHAIN):
+        precedence = F.struct(-F.col("accounts"), "node", "spelling", "letters")
+        heads = spellings.groupBy("component").agg(F.min(precedence).alias("head"))
+        is_alike = _one_typo_apart("spelling", "head.spelling") | _one_typo_apart("letters", "head.letters")
+        judged = materialize(spread_join(spellings, heads, ["component"]).withColumn("is_alike", is_alike))
+        settled.append(judged.filter("is_alike").selectExpr("spelling", "node", "head.node AS head"))
+        spellings = judged.filter("NOT is_alike").drop("head", "is_alike")
+    members = reduce(DataFrame.union, settled, spellings.selectExpr("spelling", "node", "node AS head"))
+    people = members.groupBy("head").agg(F.min("node").alias("person_id"))
+    return spread_join(members, people, ["head"]).select("spelling", "person_id")
+
+
+def _one_typo_apart(one: str, other: str) -> Column:
+    """A letter is missing, added or wrong, or else out of place, which counts as two edits."""
+    edits = F.levenshtein(one, other)
+    return (edits <= 1) | ((edits == 2) & (F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))))
+
+
 def rank_people(customers: DataFrame, orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Every account with the person it belongs to, and that person's accounts, tickets and rank.
 

@@ -8,7 +8,7 @@ from tallygate.plans.customers import queries, resellers
 from tallygate.plans.customers.accounts import match_accounts
 from tallygate.plans.customers.segments import with_segments
 from tallygate.sources.stored import latest_version
-from tallygate.sources.tables import BARCODES, ORDERS, RESELLER_LABELS
+from tallygate.sources.tables import BARCODES, CUSTOMERS, ORDERS, RESELLER_LABELS
 from tests.support import assert_rows, fetch
 
 PEOPLE = [
@@ -38,6 +38,23 @@ def test_spellings_of_one_name_are_merged_and_others_are_not(any_route):
     assert_rows(matched, [(number, name, number - number % 10) for number, name in accounts])
 
 
+def test_a_chain_of_one_letter_steps_is_not_one_person(spark):
+    chain = ["Maria", "Mario", "Marco", "Marc", "Mark", "Mary", "Gary", "MARY", "Garry", "Harry", "harry"]
+    accounts = [(number, f"{name} Schmidt") for number, name in enumerate(chain)]
+    matched = match_accounts(spark.createDataFrame(accounts, "customer_id bigint, customer_name string"))
+    # Mary, Harry and Maria, in this order, each take the names that are one letter away.
+    assert [row.person_id for row in sorted(matched.collect())] == [0, 0, 2, 3, 3, 3, 3, 3, 8, 8, 8]
+
+
+def test_matches_agree_with_the_verdicts_made_by_hand(spark, large_dir):
+    person = dict(match_accounts(CUSTOMERS.read(spark, large_dir)).select("customer_id", "person_id").collect())
+    pairs = spark.read.parquet(f"{large_dir}/account_reviews.parquet").dropna().drop("review_id").collect()
+    known = [(person[one] == person[other], same) for one, other, same in pairs if {one, other} <= person.keys()]
+    merged, same = np.array(known).T
+    precision, recall = same[merged].mean(), merged[same].mean()
+    assert precision >= 0.9 and recall >= 0.85, (precision, recall)
+
+
 def test_people_are_ranked_by_the_tickets_of_all_their_accounts(spark, data_dir):
     accounts = queries.customer_account_matching(spark, data_dir).toPandas().set_index("customer_id")
     tickets = fetch(
