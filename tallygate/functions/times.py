@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def day_of(column: str) -> Column:
     return F.col(column).cast("date")
@@ -23,6 +25,15 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
 
 
+def micros_of(column: str) -> Column:
+    """Microseconds since 1970."""
+    return ((F.col(column) - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
 def periods_of(day: str) -> Column:
     """The three ``(grain, period_start)`` periods that hold a date: the day, its month and all time."""
     starts = {"day": F.col(day), "month": month_of(day), "all": F.lit(None).cast("date")}

@@ -11,8 +11,9 @@ from tallygate.operators.ordered import along, running_sum
 from tallygate.sources.folders import materialize
 
 _MAX_BLOCKS = 10_000
+_MAX_RANGES = 1_024
 # With many more, the method generated for the scan outgrows what the JVM compiles, and runs far slower.
-_MAX_RANGES = 32
+_RANGES_PER_FILTER = 32
 
 
 def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) -> DataFrame:
@@ -40,10 +41,10 @@ def consecutive_ranges(values: DataFrame, column: str, block_bits: int = 16) ->
     return pieces.filter(~at_edge).unionByName(joined.drop("_run"))
 
 
-def covering_filter(values: DataFrame, column: str, max_ranges: int = _MAX_RANGES) -> Column:
-    """A condition of a few ranges that holds for all the given integers, and for null if that is among them.
+def covering_filters(values: DataFrame, column: str, max_ranges: int = _MAX_RANGES) -> list[Column]:
+    """Disjoint conditions, one of which holds for each of the given integers, and for null if that is among them.
 
-    It holds for some other values too, but unlike a join it reaches the file scan. The values are reduced
+    They hold for some other values too, but unlike a join they reach the file scan. The values are reduced
     to a bounded number of blocks, and the ranges leave out the widest gaps between these.
     """
     for block_bits in range(8, 64, 8):
@@ -51,9 +52,11 @@ def covering_filter(values: DataFrame, column: str, max_ranges: int = _MAX_RANGE
         if len(blocks) < _MAX_BLOCKS:
             break
     spans = sorted((low, high) for _, low, high in blocks if low is not None)
-    terms = [f"{column} IS NULL" if len(spans) < len(blocks) else "false"]
+    terms = [f"{column} IS NULL"] if len(spans) < len(blocks) else []
     if spans:
-        by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
-        cuts = [0, *sorted(by_gap[: max_ranges - 1]), len(spans)]
+        gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}
+        widest = sorted((at for at in gaps if gaps[at] > 1 << block_bits), key=gaps.get, reverse=True)
+        cuts = [0, *sorted(widest[: max_ranges - 1]), len(spans)]
         terms += (f"{column} >= {spans[at][0]}L AND {column} <= {spans[end - 1][1]}L" for at, end in pairwise(cuts))
-    return F.expr(" OR ".join(terms))
+    groups = (terms[at : at + _RANGES_PER_FILTER] for at in range(0, len(terms), _RANGES_PER_FILTER))
+    return [F.expr(" OR ".join(group)) for group in groups]

@@ -34,6 +34,10 @@ class CorrectedTable:
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Apply changes, quarantine those without a key, and return the ones that took effect."""
+        return self.replace(changes, batch)[1]
+
+    def replace(self, changes: DataFrame, batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """:meth:`merge`, but return the stored rows that gave way as well as the changes that took effect."""
         if not self.rows.batches():
             raise StorageError(f"{self.rows.path} must be started before changes are merged into it.")
         batch = self.rows.next_batch() if batch is None else batch
@@ -44,7 +48,8 @@ class CorrectedTable:
         stored = self.rows.lookup(offered.select(self.key), before=batch)
         # A change that is stored already wins against its own copy, because true sorts after false.
         contest = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-        return self.rows.write(latest_changes(contest, self.key).filter("NOT is_stored"), batch)
+        effective = self.rows.write(latest_changes(contest, self.key).filter("NOT is_stored"), batch)
+        return stored.join(effective, self.key, "left_semi"), effective
 
     def current(self, before: int | None = None) -> DataFrame:
         """The keys that are present, with their value and ``last_change_id``."""

@@ -9,7 +9,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -101,18 +101,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_workspace.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint`` it keeps column pruning and gives
     the optimizer true sizes, which otherwise compound from join to join in a loop.
     """
-    return _store(rows, new_folder(rows.sparkSession, "step"))
+    return _store(rows, new_folder(rows.sparkSession, "step"), partition_by)
 
 
 @contextmanager

@@ -7,21 +7,21 @@ stopped leaves nothing half-written, and writing a number a second time has no e
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallygate.errors import StorageError
 from tallygate.operators.joins import join_on, spread_join
-from tallygate.operators.ranges import covering_filter
+from tallygate.operators.ranges import covering_filters
 from tallygate.operators.skew import reads_little, source_bytes
 from tallygate.sources.folders import folder_numbers, materialize, publish
 
-# In a table of fewer batches there is too little to skip to pay for finding out what can be skipped.
-SKIP_FROM_BATCHES = 3
+# A lookup reads whole pages, so they are kept far smaller than Parquet's usual 20,000 rows.
+_PAGE_ROWS = 512
 
 
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
@@ -52,11 +52,15 @@ class AppendTable:
 
     Reads can be limited to the batches ``before`` a number. A job that derives batch N only from batches
     before N computes the same rows however often it is interrupted and replayed.
+
+    Every ``snapshot_every`` batches, if the newer rows have grown to half the size of the older, the table is
+    written out in full and reads start from there. So rewriting stays in proportion to what is added.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    snapshot_every: int = field(default=32, kw_only=True)
 
     def batches(self, before: int | None = None) -> list[int]:
         return folder_numbers(self.spark, self.path, "batch", before)
@@ -67,10 +71,14 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch unless it is there already, and return it as stored."""
         self._publish(rows.to(self._fields), f"{self.path}/batch={batch}")
+        if batch > 0 and batch % self.snapshot_every == 0:
+            oldest, newer = self._layers(before=batch + 1)
+            if 2 * source_bytes(self.read_batches(newer)) >= source_bytes(oldest):
+                self._publish(self.read(before=batch + 1), f"{self._snapshot_folder}/batch={batch}")
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batches(before))
+        return self._versions(before).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         return self._scan(self.path, batches).drop("batch")
@@ -78,25 +86,46 @@ class AppendTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that have one of the ``wanted`` values in the integer column of that name.
 
-        Ids that arrive together tend to lie close together, so most stored files and pages are skipped.
+        If that is the first column, only the Parquet pages around those values are read.
         """
-        return self._matching(self.read(before), wanted, before)
+        return self._matching(wanted, before).drop("batch")
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _matching(self, rows: DataFrame, wanted: DataFrame, before: int | None) -> DataFrame:
-        (column,) = wanted.columns
-        if len(self.batches(before)) < SKIP_FROM_BATCHES or reads_little(rows):
+    @property
+    def _snapshot_folder(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _matching(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        (column,), rows = wanted.columns, self._versions(before)
+        if not self.batches(before) or reads_little(rows):
             return spread_join(rows, wanted.distinct(), [column], "left_semi", null_safe=True)
         wanted = materialize(wanted.distinct())
-        nearby = rows.filter(covering_filter(wanted, column))
+        nearby = reduce(DataFrame.union, map(rows.filter, covering_filters(wanted, column)), rows.limit(0))
         # Written down, so that the history is searched once however often the caller reads what was found.
         return materialize(spread_join(nearby, wanted, [column], "left_semi", null_safe=True))
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
-        publish(self.spark, folder, rows.sortWithinPartitions(self._fields.names[0]).write.parquet)
+        key = self._fields[0]
+        if isinstance(key.dataType, IntegralType) and not reads_little(rows):
+            # Each file gets its own range of keys. The hash lets a hot key span several.
+            rows = rows.repartitionByRange(key.name, F.xxhash64(*self._fields.names))
+        writer = rows.sortWithinPartitions(key.name).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        publish(self.spark, folder, writer.parquet)
+
+    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
+        batches = self.batches(before)
+        snapshot = folder_numbers(self.spark, self._snapshot_folder, "batch", before)[-1:]
+        start = snapshot or batches[:1]
+        oldest = self._scan(self._snapshot_folder if snapshot else self.path, start)
+        return oldest, [batch for batch in batches if batch > start[0]]
+
+    def _versions(self, before: int | None) -> DataFrame:
+        oldest, newer = self._layers(before)
+        return oldest.unionByName(self._scan(self.path, newer)) if newer else oldest
 
     def _scan(self, folder: str, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -109,26 +138,9 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable(AppendTable):
-    """A table with one current row per key: a batch holds only the rows that changed and replaces those.
-
-    Every ``snapshot_every`` batches, if the changes have grown to half the size of what they change, the current
-    rows are written out in full and reads start from there. So rewriting stays in proportion to the changes.
-    """
+    """A table with one current row per key: a batch holds only the rows that changed and replaces those."""
 
     keys: Sequence[str]
-    snapshot_every: int = 32
-
-    @property
-    def _snapshot_folder(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        stored = super().write(rows, batch)
-        if batch > 0 and batch % self.snapshot_every == 0:
-            oldest, newer = self._layers(before=batch + 1)
-            if 2 * source_bytes(self.read_batches(newer)) >= source_bytes(oldest):
-                self._publish(self.read(before=batch + 1), f"{self._snapshot_folder}/batch={batch}")
-        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. The oldest layer, usually by far the largest, is filtered but not regrouped."""
@@ -139,24 +151,13 @@ class KeyedTable(AppendTable):
         untouched = join_on(oldest, changed.select(*self.keys), self.keys, "left_anti", null_safe=True)
         return untouched.drop("batch").unionByName(self._newest(changed) if newer[1:] else changed.drop("batch"))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that have one of the ``wanted`` values in the integer column of that name.
 
-        Rows are picked before their older versions are dropped. So the column must be one that never changes
-        for a key, and a further condition ``where`` must go on holding for a key once it does.
+        Rows are picked before their older versions are dropped, so the column must never change for a key.
         """
-        oldest, newer = self._layers(before)
-        versions = oldest.unionByName(self._scan(self.path, newer)) if newer else oldest
-        found = self._matching(versions if where is None else versions.filter(where), wanted, before)
-        return self._newest(found) if newer else found.drop("batch")
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, or else the first batch, and the numbers of the batches after it."""
-        batches = self.batches(before)
-        snapshot = folder_numbers(self.spark, self._snapshot_folder, "batch", before)[-1:]
-        start = snapshot or batches[:1]
-        oldest = self._scan(self._snapshot_folder if snapshot else self.path, start)
-        return oldest, [batch for batch in batches if batch > start[0]]
+        found = self._matching(wanted, before)
+        return self._newest(found) if self.batches(before)[1:] else found.drop("batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch").alias(name) for name in self._fields.names if name not in self.keys]

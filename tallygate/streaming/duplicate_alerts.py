@@ -6,55 +6,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygate.operators.joins import spread_join
+from tallygate.functions.times import from_micros, micros_of
+from tallygate.operators.joins import salted_join
+from tallygate.operators.skew import hot_by_count
+from tallygate.sources.folders import materialize
 from tallygate.sources.stored import KeyedTable
+from tallygate.streaming import sightings
 from tallygate.streaming.job import StreamJob
 
+_FIELDS = ("seq", "order_id", "received_micros")
+
 
 class DuplicateAlerts(StreamJob):
     """One alert per repeated barcode, naming its two earliest rows, however far apart they came.
 
-    Only those two rows and a count are remembered of a barcode. They are found by aggregation; a stateful
-    function would be handed all rows of the house code in one task.
+    Spark's state tells which barcodes of a batch are repeats, and the first row of those that are so for the first
+    time. A stored alert is read only when its barcode comes yet again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        # Every barcode with its earliest row and the number of its copies.
-        schema = "barcode bigint, seq bigint, order_id bigint, received_at timestamp_ntz, copies bigint"
-        self.seen = KeyedTable(spark, f"{folder}/seen", schema, ["barcode"])
-        row = "struct<seq: bigint, order_id: bigint, received_at: timestamp_ntz>"
+        row = "struct<seq: bigint, order_id: bigint, received_micros: bigint>"
         schema = f"barcode bigint, copies bigint, first {row}, second {row}"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["barcode"])
 
     def start(self, barcodes: DataFrame) -> list[StreamingQuery]:
-        rows = barcodes.selectExpr("barcode", "seq", "order_id", "received_at", "1L AS copies")
-        return [self._each_batch(rows.filter("barcode IS NOT NULL"), self._apply)]
+        rows = barcodes.filter("barcode IS NOT NULL").withColumn("received_micros", micros_of("received_at"))
+        repeats = sightings.folded(rows, _FIELDS).filter("copies > 1")
+        return [self._each_batch_with_totals(rows.select("barcode", *_FIELDS), repeats, self._apply)]
 
     def read(self) -> DataFrame:
-        return self.alerts.read().selectExpr(
+        detected_at = from_micros(F.greatest("first.received_micros", "second.received_micros"))
+        return self.alerts.read().withColumn("detected_at", detected_at).selectExpr(
             "barcode",
             "copies",
             "first.seq AS first_seq",
             "second.seq AS second_seq",
             "first.order_id AS first_order_id",
             "second.order_id AS second_order_id",
-            "greatest(first.received_at, second.received_at) AS detected_at",
+            "detected_at",
         )
 
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        touched = rows.select("barcode")
-        known_seconds = self.alerts.lookup(touched, before=batch).selectExpr("barcode", "second.*", "0L AS copies")
-        candidates = self.seen.lookup(touched, before=batch).unionByName(known_seconds).unionByName(rows)
-        seen = self.seen.write(candidates.groupBy("barcode").agg(F.sum("copies").alias("copies"), *_earliest()), batch)
-
-        repeated = seen.filter("copies > 1").selectExpr(
-            "barcode", "copies", "struct(seq, order_id, received_at) AS first"
+    def _apply(self, rows: DataFrame, repeats: DataFrame, batch: int) -> None:
+        hot = hot_by_count(rows, repeats, ["barcode"], "copies")
+        rows = salted_join(rows, repeats.select("barcode"), ["barcode"], hot, "left_semi")
+        changes = materialize(sightings.before_and_after(rows, repeats, _FIELDS))
+        alerted = self.alerts.lookup(changes.filter("earlier_copies > 1").select("barcode"), before=batch)
+        candidates = materialize(
+            rows.unionByName(changes.filter("earlier_copies = 1").select(*rows.columns)).unionByName(
+                alerted.select("barcode", F.inline(F.array("first", "second")))
+            )
         )
-        later = spread_join(candidates.drop("copies"), repeated, ["barcode"], probe=rows).filter("seq > first.seq")
-        alerts = later.groupBy(*repeated.columns).agg(F.struct(*_earliest()).alias("second"))
-        self.alerts.write(alerts, batch)
+        firsts = candidates.groupBy("barcode").agg(_earliest().alias("first"))
+        firsts = firsts.join(changes.select("barcode", "copies"), "barcode")
+        later = salted_join(candidates, firsts, ["barcode"], hot).filter("seq > first.seq")
+        self.alerts.write(later.groupBy(*firsts.columns).agg(_earliest().alias("second")), batch)
 
 
-def _earliest() -> list[Column]:
-    return [F.min("seq").alias("seq"), *(F.min_by(name, "seq").alias(name) for name in ("order_id", "received_at"))]
+def _earliest() -> Column:
+    return F.struct(*(F.min_by(name, "seq").alias(name) for name in _FIELDS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallygate.sources.folders import workspace
+from tallygate.sources.folders import materialize, workspace
 
 
 class StreamJob(ABC):
@@ -56,6 +56,22 @@ class StreamJob(ABC):
 
         return self._launch(stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy), "batches")
 
+    def _each_batch_with_totals(
+        self, rows: DataFrame, totals: DataFrame, apply: Callable[[DataFrame, DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Hand ``apply`` each batch's ``rows`` and the ``totals`` that they change in a streaming aggregation.
+
+        So a batch learns what came before from Spark's state store, key by key, instead of searching a table.
+        """
+
+        def split_and_apply(both: DataFrame, batch: int) -> None:
+            stored = materialize(both, partition_by=["part"])
+            apply(*(stored.filter(F.col("part") == part).select(f"{part}.*") for part in parts), batch)
+
+        parts = {"new": rows, "total": totals}
+        new, total = (part.select(F.lit(name).alias("part"), F.struct("*").alias(name)) for name, part in parts.items())
+        return self._each_batch(new.unionByName(total, allowMissingColumns=True), split_and_apply, "update")
+
     def _append_to(self, stream: DataFrame, table: str) -> StreamingQuery:
         return self._launch(stream.writeStream.format("parquet").option("path", f"{self.folder}/{table}"), table)
 

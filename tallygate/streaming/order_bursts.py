@@ -11,7 +11,8 @@ from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob
 
-_SPAN = ("customer_id", "first_ordered_at", "last_ordered_at", "order_rows")
+_ORDER = "order_id bigint, customer_id bigint, ordered_at timestamp_ntz, slot timestamp_ntz"
+_SPAN = ("customer_id", "first_ordered_at", "last_ordered_at", "order_count")
 
 
 class OrderBursts(StreamJob):
@@ -19,8 +20,10 @@ class OrderBursts(StreamJob):
 
     ``session_window`` needs a watermark to emit, and an exact count of distinct orders would hold a whole
     session in one state row. Here time is cut into slots as long as the gap, so that all of a customer's
-    rows in a slot belong to one run. Slots are merged with the stored runs, of which the calendar allows a
-    customer only so many, and just the runs that gained a row are counted again.
+    rows in a slot belong to one run, and a batch's slots are merged with the stored runs of their days.
+
+    A run that grows keeps the count of its largest stored part, its base, and adds the orders that are new to that.
+    So the rows of a run are read again only when a larger one swallows it, and never because it goes on.
     """
 
     def __init__(
@@ -29,69 +32,93 @@ class OrderBursts(StreamJob):
         super().__init__(spark, folder, interval)
         self.gap_minutes, self.min_orders = gap_minutes, min_orders
         self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-        schema = "slot timestamp_ntz, customer_id bigint, order_id bigint, ordered_at timestamp_ntz"
-        self.orders = AppendTable(spark, f"{folder}/orders", schema)
-        # A run that an earlier-starting one has swallowed is left with no rows. Short runs get no order_count.
+        self.orders = AppendTable(spark, f"{folder}/orders", _ORDER)
+        self.orders_by_day = AppendTable(spark, f"{folder}/orders_by_day", f"customer_day bigint, {_ORDER}")
+        # A run is filed under each of its days. One that an earlier-starting run has swallowed has no orders left.
         self.runs = KeyedTable(
             spark,
             f"{folder}/runs",
-            "customer_id bigint, first_ordered_at timestamp_ntz, last_ordered_at timestamp_ntz, "
-            "order_rows bigint, order_count bigint",
-            ["customer_id", "first_ordered_at"],
+            "customer_day bigint, customer_id bigint, first_ordered_at timestamp_ntz, last_ordered_at timestamp_ntz, "
+            "order_count bigint",
+            ["customer_day", "customer_id", "first_ordered_at"],
         )
 
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(orders.select("customer_id", "order_id", "ordered_at").dropna(), self._apply)]
 
     def read(self) -> DataFrame:
-        return self.runs.read().filter(F.col("order_count") >= self.min_orders).drop("order_rows")
+        runs = self.runs.read().filter(F.col("customer_day") == _customer_day(F.col("first_ordered_at")))
+        return runs.filter(F.col("order_count") >= self.min_orders).select(*_SPAN)
 
     def _slot(self, column: str) -> Column:
         return F.window(column, f"{self.gap_minutes} minutes").start
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         new_orders = self.orders.write(rows.withColumn("slot", self._slot("ordered_at")), batch)
-        spans = materialize(self._merged_spans(new_orders, batch))
-        grown = spans.filter("run.has_news AND is_opener").select("customer_id", "first_ordered_at", "run.*")
-        is_long = F.col("order_rows") >= self.min_orders
-        swallowed = spans.filter("NOT is_new AND NOT is_opener").withColumn("order_rows", F.lit(0))
-        uncounted = grown.filter(~is_long).select(*_SPAN).union(swallowed.select(*_SPAN))
-        counted = self._count_orders(grown.filter(is_long), batch)
-        self.runs.write(counted.unionByName(uncounted, allowMissingColumns=True), batch)
-
-    def _count_orders(self, runs: DataFrame, batch: int) -> DataFrame:
-        starts = runs.withColumn("slot", self._slot("first_ordered_at"))
-        slots = materialize(starts.withColumn("slot", F.explode(F.sequence("slot", "last_ordered_at", self._gap))))
-        orders = self.orders.read(before=batch + 1).filter(F.col("slot") >= _earliest(slots, "slot"))
-        in_runs = spread_join(orders, slots, ["customer_id", "slot"])
-        return in_runs.groupBy(*_SPAN).agg(F.count_distinct("order_id").alias("order_count"))
-
-    def _merged_spans(self, new_orders: DataFrame, batch: int) -> DataFrame:
-        """The new slots and their customers' recent runs, each with the totals of the ``run`` it is now part of."""
+        self.orders_by_day.write(new_orders.withColumn("customer_day", _customer_day(F.col("ordered_at"))), batch)
+        parts = materialize(self._parts_of_grown_runs(new_orders, batch))
+        swallowed = parts.filter("slot IS NULL AND first_ordered_at > run.first").withColumn("order_count", F.lit(0))
+        changed = self._recounted(parts, new_orders, batch).union(swallowed.select(*_SPAN))
+        self.runs.write(_on_each_day(changed, F.col("first_ordered_at"), F.col("last_ordered_at")), batch)
+
+    def _parts_of_grown_runs(self, new_orders: DataFrame, batch: int) -> DataFrame:
+        """The new slots and the stored runs that they touch, which have no ``slot``, with the ``run`` they now make."""
         fresh = new_orders.groupBy("customer_id", "slot").agg(
-            F.min("ordered_at").alias("first_ordered_at"),
-            F.max("ordered_at").alias("last_ordered_at"),
-            F.count("*").alias("order_rows"),
+            F.min("ordered_at").alias("first_ordered_at"), F.max("ordered_at").alias("last_ordered_at")
         )
-        within_reach = F.col("last_ordered_at") >= _earliest(new_orders, "ordered_at") - self._gap
-        stored = self.runs.lookup(new_orders.select("customer_id"), batch, within_reach).filter("order_rows > 0")
-        spans = fresh.selectExpr(*_SPAN, "true AS is_new").union(stored.selectExpr(*_SPAN, "false"))
+        near = _on_each_day(new_orders, F.col("ordered_at") - self._gap, F.col("ordered_at") + self._gap)
+        stored = self.runs.lookup(near.select("customer_day"), before=batch).filter("order_count > 0")
+        spans = fresh.unionByName(stored.select(*_SPAN).distinct(), allowMissingColumns=True)
 
-        timeline = Window.partitionBy("customer_id").orderBy("first_ordered_at", "is_new")
+        timeline = Window.partitionBy("customer_id").orderBy("first_ordered_at", "slot")
         reached = F.max("last_ordered_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         same_run = Window.partitionBy("customer_id", "run_no")
-        totals = F.struct(
-            F.max("last_ordered_at").over(same_run).alias("last_ordered_at"),
-            F.sum("order_rows").over(same_run).alias("order_rows"),
-            F.max("is_new").over(same_run).alias("has_news"),
+        stored_part = F.when(F.isnull("slot"), F.struct("order_count", "first_ordered_at", "last_ordered_at"))
+        run = F.struct(
+            F.min("first_ordered_at").over(same_run).alias("first"),
+            F.max("last_ordered_at").over(same_run).alias("last"),
+            F.max(stored_part).over(same_run).alias("base"),
         )
         return (
-            spans.withColumn("is_opener", F.coalesce(F.col("first_ordered_at") > reached + self._gap, F.lit(True)))
+            spans.withColumn("is_opener", F.col("first_ordered_at") > reached + self._gap)
             .withColumn("run_no", F.count_if("is_opener").over(timeline))
-            .withColumn("run", totals)
+            .select(*spans.columns, run.alias("run"), F.count("slot").over(same_run).alias("new_slots"))
+            .filter("new_slots > 0")
+        )
+
+    def _recounted(self, parts: DataFrame, new_orders: DataFrame, batch: int) -> DataFrame:
+        lesser = parts.filter("slot IS NULL AND first_ordered_at != run.base.first_ordered_at")
+        lesser_days = _on_each_day(lesser, F.col("first_ordered_at"), F.col("last_ordered_at")).select("customer_day")
+        lesser_slots = lesser.withColumn("slot", self._slot("first_ordered_at")).withColumn(
+            "slot", F.explode(F.sequence("slot", "last_ordered_at", self._gap))
         )
+        joining = _in_slots(new_orders, parts).union(
+            _in_slots(self.orders_by_day.lookup(lesser_days, before=batch), lesser_slots)
+        )
+        joining = materialize(joining.distinct())
+
+        # A slot belongs to one stored run, so any time in it tells whether its rows are in the base.
+        earlier = self.orders.lookup(joining.select("order_id"), before=batch)
+        earlier = earlier.groupBy("customer_id", "order_id", "slot").agg(F.min("ordered_at").alias("at"))
+        earlier = earlier.groupBy("customer_id", "order_id").agg(F.collect_list("at").alias("times"))
+        is_new = "exists(times, at -> at BETWEEN run.base.first_ordered_at AND run.base.last_ordered_at) IS NOT true"
+        judged = joining.join(earlier, ["customer_id", "order_id"], "left")
+        runs = judged.groupBy("customer_id", "run").agg(F.count_if(F.expr(is_new)).alias("added"))
+        order_count = "coalesce(run.base.order_count, 0) + added"
+        return runs.selectExpr("customer_id", "run.first", "run.last", order_count).toDF(*_SPAN)
+
+
+def _in_slots(orders: DataFrame, slots: DataFrame) -> DataFrame:
+    placed = spread_join(orders, slots.select("customer_id", "slot", "run"), ["customer_id", "slot"])
+    return placed.select("customer_id", "run", "order_id")
+
+
+def _customer_day(time: Column) -> Column:
+    """The number that a customer's rows of one day are filed under: the day, then the low half of the customer id."""
+    day = F.unix_date(time.cast("date")).cast("bigint")
+    return F.shiftleft(day, 32) + F.col("customer_id").bitwiseAND(0xFFFFFFFF)
 
 
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """The earliest time as a constant, so that a filter on it reaches the file scan."""
-    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
+def _on_each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    days = rows.withColumn("day", F.explode(F.sequence(first.cast("date"), last.cast("date"))))
+    return days.withColumn("customer_day", _customer_day(F.col("day"))).drop("day")

@@ -12,20 +12,22 @@ from tallygate.operators.ordered import ordered_lists
 from tallygate.plans.tickets import claimed_barcodes, order_claims
 from tallygate.session import side_by_side
 from tallygate.sources.stored import AppendTable, KeyedTable
+from tallygate.streaming import sightings
 from tallygate.streaming.job import StreamJob, interleave
 
+_FIELDS = ("seq", "order_id")
+
 
 class LiveOrderLists(StreamJob):
     """The valid barcodes of every order. A barcode is taken back when its duplicate turns up.
 
-    A batch rebuilds only the lists of orders that it gave a row, gave a barcode or took one from.
+    Spark's state tells which barcodes are repeats. A batch rebuilds only the lists of orders that it gave a row,
+    gave a barcode or took one from, out of tables that are sorted by order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        # Every barcode with its number of copies. It stays filed under the order it was first stored with.
-        schema = "barcode bigint, seq bigint, order_id bigint, copies bigint"
-        self.seen = KeyedTable(spark, f"{folder}/seen", schema, ["barcode"])
+        self.moves = AppendTable(spark, f"{folder}/moves", "order_id bigint, seq bigint, barcode bigint, move int")
         schema = "order_id bigint, customer_id bigint, order_rows bigint"
         self.claims = AppendTable(spark, f"{folder}/claims", schema)
         schema = "customer_id bigint, order_id bigint, status string, tickets bigint, barcodes string"
@@ -36,21 +38,21 @@ class LiveOrderLists(StreamJob):
             orders.filter("order_id IS NOT NULL").select("order_id", "customer_id"),
             barcodes.filter("barcode IS NOT NULL").select("barcode", "seq", "order_id"),
         )
-        return [self._each_batch(rows, self._apply)]
+        return [self._each_batch_with_totals(rows, sightings.folded(rows.filter("NOT is_order"), _FIELDS), self._apply)]
 
     def read(self) -> DataFrame:
         return self.lists.read()
 
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        new_claims, sighted = side_by_side(
+    def _apply(self, rows: DataFrame, totals: DataFrame, batch: int) -> None:
+        new_claims, new_moves = side_by_side(
             self.spark,
             lambda: self.claims.write(order_claims(rows.filter("is_order")), batch),
-            lambda: self._record_barcodes(rows.filter("NOT is_order"), batch),
+            lambda: self.moves.write(_moves(rows.filter("NOT is_order"), totals), batch),
         )
-        touched = new_claims.select("order_id").union(sighted.select("order_id")).dropna()
+        touched = new_claims.select("order_id").union(new_moves.select("order_id"))
 
-        earlier = self.seen.lookup(touched, before=batch).join(sighted, "barcode", "left_anti")
-        valid = earlier.unionByName(sighted).filter("copies = 1 AND order_id IS NOT NULL")
+        moves = self.moves.lookup(touched, before=batch).unionByName(new_moves)
+        valid = moves.filter("move > 0").join(moves.filter("move < 0").select("barcode"), "barcode", "left_anti")
         barcodes = ordered_lists(valid, ["order_id"], "barcode", ["seq"], "barcodes")
         claim_rows = self.claims.lookup(touched, before=batch).unionByName(new_claims)
         claims = claim_rows.groupBy("customer_id", "order_id").agg(F.sum("order_rows").alias("order_rows"))
@@ -67,9 +69,11 @@ class LiveOrderLists(StreamJob):
         )
         self.lists.write(lists, batch)
 
-    def _record_barcodes(self, barcodes: DataFrame, batch: int) -> DataFrame:
-        known = self.seen.lookup(barcodes.select("barcode"), before=batch).withColumn("is_new", F.lit(False))
-        new = barcodes.selectExpr("barcode", "seq", "order_id", "1L AS copies", "true AS is_new")
-        sightings = known.unionByName(new)
-        filed_under = (F.min_by(name, "is_new").alias(name) for name in ("seq", "order_id"))
-        return self.seen.write(sightings.groupBy("barcode").agg(F.sum("copies").alias("copies"), *filed_under), batch)
+
+def _moves(barcodes: DataFrame, totals: DataFrame) -> DataFrame:
+    """A barcode's first row puts it on that row's order, and its second takes it off that order again."""
+    given = totals.filter("copies = 1 AND order_id_count = 1").selectExpr("barcode", *_FIELDS, "1 AS move")
+    repeats = totals.filter("copies > 1")
+    again = spread_join(barcodes, repeats.select("barcode"), ["barcode"], "left_semi")
+    taken = sightings.before_and_after(again, repeats, _FIELDS).filter("earlier_copies = 1 AND order_id IS NOT NULL")
+    return given.union(taken.selectExpr("barcode", *_FIELDS, "-1"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.operators.joins import spread_join
 from tallygate.plans.tickets import assigned_barcodes
-from tallygate.sources.stored import AppendTable, KeyedTable
+from tallygate.sources.stored import KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
 
 _ORDER_COLUMNS = ("seq", "order_id", "customer_id", "ordered_at")
@@ -22,15 +22,15 @@ _STATUS = """CASE WHEN first_issued_at IS NULL THEN 'missing'
 class OverdueOrders(StreamJob):
     """Order rows whose first barcode is ``missing`` so far or was issued ``late``.
 
-    An order's first issue time can only move earlier, so a row that is on time stays so and is not kept.
-    A barcode that was issued in time but delivered late clears its alert.
+    Spark's state holds each order's first issue time. That can only move earlier, so a row that is on time stays so
+    and is not kept. Stored alerts are read only where it did move: a barcode that was issued in time but delivered
+    late clears its alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        self.issues = AppendTable(spark, f"{folder}/issues", "order_id bigint, first_issued_at timestamp_ntz")
         schema = (
-            "seq bigint, order_id bigint, customer_id bigint, ordered_at timestamp_ntz, "
+            "order_id bigint, seq bigint, customer_id bigint, ordered_at timestamp_ntz, "
             "first_issued_at timestamp_ntz, status string"
         )
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["seq"])
@@ -38,27 +38,28 @@ class OverdueOrders(StreamJob):
     def start(self, orders: DataFrame, barcodes: DataFrame) -> list[StreamingQuery]:
         rows = interleave(
             orders.filter("order_id IS NOT NULL AND ordered_at IS NOT NULL").select(*_ORDER_COLUMNS),
-            assigned_barcodes(barcodes).selectExpr("order_id", "issued_at AS first_issued_at").dropna(),
+            assigned_barcodes(barcodes).select("order_id", "issued_at").dropna(),
         )
-        return [self._each_batch(rows, self._apply)]
+        return [self._each_batch_with_totals(rows, _per_order(rows).filter("order_rows > 0"), self._apply)]
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The open alerts. Given a UTC time ``as_of``, leave out the orders whose hour is not over by then."""
-        alerts = self.alerts.read().filter("status != 'cleared'")
+        alerts = self.alerts.read().filter("status != 'cleared'").select(*_ORDER_COLUMNS, "first_issued_at", "status")
         if as_of is None:
             return alerts
         return alerts.filter(F.lit(as_of.isoformat()).cast("timestamp_ntz") > F.expr("ordered_at + INTERVAL 1 HOUR"))
 
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        issued = self.issues.write(_first_issues(rows.filter("NOT is_order")), batch)
-        reopened = self.alerts.lookup(issued.select("order_id"), before=batch).filter("status != 'cleared'")
+    def _apply(self, rows: DataFrame, totals: DataFrame, batch: int) -> None:
+        moved_up = totals.alias("total").join(_per_order(rows).alias("own"), ["order_id", "first_issued_at"])
+        affected = moved_up.filter("total.order_rows > own.order_rows").select("order_id")
+        reopened = self.alerts.lookup(affected, before=batch).filter("status != 'cleared'")
         new_orders = rows.filter("is_order").selectExpr(*_ORDER_COLUMNS, "false AS had_alert")
         orders = reopened.selectExpr(*_ORDER_COLUMNS, "true AS had_alert").union(new_orders)
 
-        first_issues = _first_issues(self.issues.lookup(orders.select("order_id"), before=batch).union(issued))
-        judged = spread_join(orders, first_issues, ["order_id"], "left").withColumn("status", F.expr(_STATUS))
+        judged = spread_join(orders, totals, ["order_id"]).withColumn("status", F.expr(_STATUS))
         self.alerts.write(judged.filter("had_alert OR status != 'cleared'"), batch)
 
 
-def _first_issues(issues: DataFrame) -> DataFrame:
-    return issues.groupBy("order_id").agg(F.min("first_issued_at").alias("first_issued_at"))
+def _per_order(rows: DataFrame) -> DataFrame:
+    first_issued_at = F.min("issued_at").alias("first_issued_at")
+    return rows.groupBy("order_id").agg(first_issued_at, F.count_if("is_order").alias("order_rows"))

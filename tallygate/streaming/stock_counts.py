@@ -36,8 +36,7 @@ class StockCounts(StreamJob):
         return self.counts.read().filter("starting_barcodes > 0 OR current_barcodes > 0")
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        after = self.barcodes.merge(changes, batch)
-        before = self.barcodes.rows.lookup(after.select("barcode"), before=batch)
+        before, after = self.barcodes.replace(changes, batch)
         moves = (
             after.withColumn("move", F.lit(1))
             .unionByName(before.withColumn("move", F.lit(-1)))

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygate.functions.times import day_of
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import top_per_group
-from tallygate.plans.tickets import most_tickets_first, order_claims, tickets_per_order
-from tallygate.session import side_by_side
+from tallygate.plans.tickets import assigned_barcodes, most_tickets_first, order_claims
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
 
@@ -18,18 +17,17 @@ from tallygate.streaming.job import StreamJob, interleave
 class WeeklyBoard(StreamJob):
     """The first ``top_n`` customers of every window of ``days`` days; a window starts at each midnight.
 
-    A batch adds only the sales that it completes: its orders with all barcodes so far, and earlier orders
-    with its barcodes. Then the windows around those sales are ranked again from the daily totals.
+    A batch adds only the sales that it completes: its orders with all barcodes so far, which Spark's state
+    counts, and earlier orders with its barcodes. Just the windows that hold such a sale are ranked again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, top_n: int = 5, days: int = 7):
         super().__init__(spark, folder, interval)
         self.top_n, self.days = top_n, days
         self.claims = AppendTable(
-            spark, f"{folder}/claims", "order_id bigint, customer_id bigint, day date, order_rows bigint"
+            spark, f"{folder}/claims", "order_id bigint, customer_id bigint, day int, order_rows bigint"
         )
-        self.tickets = AppendTable(spark, f"{folder}/tickets", "order_id bigint, tickets bigint")
-        self.sales = AppendTable(spark, f"{folder}/sales", "day date, customer_id bigint, sold bigint")
+        self.sales = AppendTable(spark, f"{folder}/sales", "day int, customer_id bigint, sold bigint")
         self.board = KeyedTable(
             spark,
             f"{folder}/board",
@@ -40,40 +38,42 @@ class WeeklyBoard(StreamJob):
     def start(self, orders: DataFrame, barcodes: DataFrame) -> list[StreamingQuery]:
         timed = orders.filter("order_id IS NOT NULL AND ordered_at IS NOT NULL")
         rows = interleave(
-            timed.select("order_id", "customer_id", day_of("ordered_at").alias("day")),
-            barcodes.select("order_id", "barcode"),
+            timed.select("order_id", "customer_id", F.unix_date(day_of("ordered_at")).alias("day")),
+            assigned_barcodes(barcodes).select("order_id", "barcode"),
         )
-        return [self._each_batch(rows, self._apply)]
+        sold_orders = _per_order(rows).filter("order_rows > 0 AND tickets > 0")
+        return [self._each_batch_with_totals(rows, sold_orders, self._apply)]
 
     def read(self) -> DataFrame:
         return self.board.read()
 
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        claims, tickets = side_by_side(
-            self.spark,
-            lambda: self.claims.write(order_claims(rows.filter("is_order"), by=["day"]), batch),
-            lambda: self.tickets.write(tickets_per_order(rows.filter("NOT is_order")), batch),
-        )
-        earlier_claims = self.claims.lookup(tickets.select("order_id"), before=batch)
-        all_tickets = self.tickets.lookup(claims.select("order_id"), before=batch).unionByName(tickets)
-        completed = spread_join(claims, all_tickets, ["order_id"]).unionByName(
-            spread_join(earlier_claims, tickets, ["order_id"])
+    def _apply(self, rows: DataFrame, totals: DataFrame, batch: int) -> None:
+        claims = self.claims.write(order_claims(rows.filter("is_order"), by=["day"]), batch)
+        both = totals.alias("total").join(_per_order(rows).alias("own"), "order_id")
+        added = both.filter("own.tickets > 0 AND total.order_rows > own.order_rows").select("order_id", "own.tickets")
+        earlier_claims = self.claims.lookup(added.select("order_id"), before=batch)
+        completed = spread_join(claims, totals.drop("order_rows"), ["order_id"]).unionByName(
+            spread_join(earlier_claims, added, ["order_id"])
         )
         sold = completed.groupBy("day", "customer_id").agg(F.expr("sum(order_rows * tickets)").alias("sold"))
         self.board.write(self._rank_windows(self.sales.write(sold, batch), batch), batch)
 
     def _rank_windows(self, new_sales: DataFrame, batch: int) -> DataFrame:
-        reach = self.days - 1
-        first, last = map(F.lit, new_sales.agg(F.min("day"), F.max("day")).first())
+        starts = materialize(self._in_windows(new_sales.select("day").distinct()).select("start").distinct())
+        days = starts.select(F.explode(F.sequence("start", F.col("start") + self.days - 1)).alias("day"))
         # Shuffled by customer before each day is copied into its windows; a batch adds one row per customer and day.
+        sales = self.sales.lookup(days, before=batch).unionByName(new_sales).repartition("customer_id")
         totals = (
-            self.sales.read(before=batch + 1)
-            .filter(F.col("day").between(F.date_sub(first, reach), F.date_add(last, reach)))
-            .repartition("customer_id")
-            .withColumn("days_back", F.explode(F.lit(list(range(self.days)))))
-            .withColumn("window_start", F.date_sub("day", "days_back"))
-            .filter(F.col("window_start").between(F.date_sub(first, reach), last))
-            .groupBy("window_start", "customer_id")
+            self._in_windows(sales)
+            .join(starts, "start", "left_semi")
+            .groupBy(F.date_from_unix_date("start").alias("window_start"), "customer_id")
             .agg(F.sum("sold").alias("total_barcodes"))
         )
         return top_per_group(totals, ["window_start"], most_tickets_first(), self.top_n)
+
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("start", F.explode(F.sequence(F.col("day") - self.days + 1, "day")))
+
+
+def _per_order(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(F.count_if("is_order").alias("order_rows"), F.count("barcode").alias("tickets"))

@@ -1,8 +1,10 @@
+from functools import reduce
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tallygate.operators.ranges import consecutive_ranges, covering_filter
+from tallygate.operators.ranges import consecutive_ranges, covering_filters
 from tallygate.sources.folders import materialize
 from tests.support import assert_rows, physical_plan
 
@@ -22,18 +24,19 @@ def test_runs_continue_across_blocks(cluster_like, block_bits):
     assert_rows(found, [(first, last, last - first + 1) for first, last in runs])
 
 
-def test_a_covering_filter_leaves_out_the_widest_gaps(spark):
-    cover = covering_filter(numbers(spark, [LOWEST, 1_000, 3_000, 900_000, None]), "code", max_ranges=3)
+def test_covering_filters_leave_out_the_widest_gaps(spark):
+    (cover,) = covering_filters(numbers(spark, [LOWEST, 1_000, 3_000, 900_000, None]), "code", max_ranges=3)
     passed = numbers(spark, [LOWEST, -5, 1_000, 2_000, 3_000, 4_000, 900_000, HIGHEST, None]).filter(cover)
     assert_rows(passed, [(LOWEST,), (1_000,), (2_000,), (3_000,), (900_000,), (None,)])
 
 
-def test_a_covering_filter_holds_for_any_number_of_scattered_values(spark):
+def test_just_one_covering_filter_holds_for_each_of_any_number_of_scattered_values(spark):
     scattered = spark.range(30_000).selectExpr("xxhash64(id) AS code")
-    assert scattered.filter(covering_filter(scattered, "code")).count() == 30_000
-    assert scattered.filter(covering_filter(numbers(spark, []), "code")).isEmpty()
+    covered = reduce(DataFrame.union, map(scattered.filter, covering_filters(scattered, "code", max_ranges=100)))
+    assert_rows(covered, scattered)
+    assert covering_filters(numbers(spark, []), "code") == []
 
 
 def test_a_covering_filter_reaches_the_file_scan(spark):
-    nearby = materialize(spark.range(1_000)).filter(covering_filter(spark.range(70, 80), "id"))
+    nearby = materialize(spark.range(1_000)).filter(*covering_filters(spark.range(70, 80), "id"))
     assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)]" in physical_plan(nearby)

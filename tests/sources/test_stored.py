@@ -28,7 +28,7 @@ def test_writing_a_batch_again_has_no_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("snapshot_every", [3, 32])
 def test_a_keyed_table_shows_the_latest_row_as_of_any_batch(any_route, tmp_path, snapshot_every):
-    table = KeyedTable(any_route, str(tmp_path), SCHEMA, ["key"], snapshot_every)
+    table = KeyedTable(any_route, str(tmp_path), SCHEMA, ["key"], snapshot_every=snapshot_every)
     for number, batch in enumerate(BATCHES):
         table.write(any_route.createDataFrame(list(batch.items()), SCHEMA), number)
 
@@ -41,6 +41,14 @@ def test_a_keyed_table_shows_the_latest_row_as_of_any_batch(any_route, tmp_path,
     assert any("/batch=0/" in name for name in table.read().inputFiles()) == (snapshot_every == 32)
 
 
+def test_a_growing_table_is_compacted(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", snapshot_every=2)
+    for batch in range(4):
+        table.write(spark.range(batch), batch)
+    assert_rows(table.read(), zip([0, 0, 1, 0, 1, 2]))
+    assert all("/snapshots/" in name or "/batch=3/" in name for name in table.read().inputFiles())
+
+
 def test_few_changes_to_a_large_table_cause_no_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
     table.write(spark.range(100_000), 0)

@@ -7,7 +7,6 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygate.sources import stored
 from tallygate.sources.tables import BARCODES, ORDERS
 from tallygate.streaming import queries, sql
 from tallygate.streaming.drop_ingest import DropIngest
@@ -20,11 +19,11 @@ from tests.support import CLUSTER_LIKE, assert_matches_sql, assert_rows, setting
 WRITES_BEFORE_STOP = {
     "stream_reconcile_order_lists": 2,
     "stream_csv_drop_ingest": 0,
-    "stream_duplicate_alerts": 1,
-    "stream_overdue_orders": 1,
-    "stream_top_customers": 3,
+    "stream_duplicate_alerts": 0,
+    "stream_overdue_orders": 0,
+    "stream_top_customers": 2,
     "stream_hourly_barcode_counts": 0,
-    "stream_order_bursts": 1,
+    "stream_order_bursts": 2,
     "stream_stock_and_order_counts": 2,
 }
 
@@ -45,8 +44,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", WRITES_BEFORE_STOP)
-def test_shuffled_batches_with_a_stop_in_between(spark, deliver, stopper, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored, "SKIP_FROM_BATCHES", 1)
+def test_shuffled_batches_with_a_stop_in_between(spark, deliver, stopper, tmp_path, name):
     job, tables = getattr(queries, name), awkward_tables(seed=1)
     thirds = [{table: rows[part::3] for table, rows in tables.items()} for part in range(3)]
     if name == "stream_stock_and_order_counts":
@@ -78,6 +76,15 @@ def test_a_late_order_joins_two_bursts(deliver):
     assert_rows(deliver(queries.stream_order_bursts, ticket_orders=orders(34, 45)), [(10, at(0), at(34), 8)])
 
 
+def test_an_order_in_both_of_two_joined_bursts_counts_once(deliver):
+    def orders(ids_by_minute):
+        return [(minute, order, 10, at(700 + minute), at(999)) for minute, order in ids_by_minute.items()]
+
+    deliver(queries.stream_order_bursts, ticket_orders=orders({0: 1, 1: 2, 19: 2, 21: 3, 22: 4, 60: 5}))
+    across_midnight = deliver(queries.stream_order_bursts, ticket_orders=orders({10: 5, 11: 1}))
+    assert_rows(across_midnight, [(10, at(700), at(722), 5)])
+
+
 def test_a_barcode_issued_in_time_clears_the_alert(spark, deliver, tmp_path):
     job = queries.stream_overdue_orders
     assert deliver(job, ticket_orders=[(1, 1, 10, at(0), at(0))]).first().status == "missing"
