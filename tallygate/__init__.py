@@ -2,6 +2,8 @@
 
 from tallygate.errors import ConfigError, EmptyInputError, InputError, StorageError, TallygateError
 from tallygate.operators.validation import Validation, validate_not_null, validate_unique
+from tallygate.plans.customers.imports import import_customers
+from tallygate.plans.reconciliation.published import import_lists
 from tallygate.plans.reconciliation.run import Reconciliation, RunReport, reconcile, reconcile_files
 from tallygate.session import build_session
 from tallygate.sources.csv_files import read_csv
@@ -17,6 +19,8 @@ __all__ = [
     "TallygateError",
     "Validation",
     "build_session",
+    "import_customers",
+    "import_lists",
     "read_csv",
     "reconcile",
     "reconcile_files",

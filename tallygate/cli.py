@@ -1,4 +1,4 @@
-"""The command line: ``reconcile`` two CSV exports, ``run`` a job over a data folder, or ``list`` the jobs."""
+"""The command line: ``reconcile`` or ``import`` CSV files, ``run`` a job over a data folder, or ``list`` the jobs."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from tallygate.catalog import jobs
 from tallygate.errors import TallygateError
+from tallygate.plans.customers.imports import import_customers
+from tallygate.plans.reconciliation.published import import_lists
 from tallygate.plans.reconciliation.run import DUPLICATE_POLICIES, reconcile_files
 from tallygate.session import build_session
 from tallygate.sources.folders import workspace
@@ -16,6 +18,8 @@ from tallygate.sources.stored import publish_version
 
 logger = logging.getLogger("tallygate")
 
+_IMPORTS = {"customers": import_customers, "lists": import_lists}
+
 
 def _reconcile(options: argparse.Namespace) -> None:
     reconcile_files(
@@ -30,6 +34,11 @@ def _reconcile(options: argparse.Namespace) -> None:
     )
 
 
+def _import(options: argparse.Namespace) -> None:
+    table = _IMPORTS[options.what](build_session(), options.path, options.output)
+    logger.info("%d rows written to %s", table.count(), options.output)
+
+
 def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(), jobs()[options.job]
     keeps_tables = "output_dir" in inspect.signature(job).parameters
@@ -60,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--page-size", type=int, help="cut lists into rows of this many barcodes")
     reconcile.set_defaults(command=_reconcile)
 
+    load = commands.add_parser("import", help="load the customer list, or a run's published lists, into a table")
+    load.add_argument("what", choices=_IMPORTS)
+    load.add_argument("path", help="CSV file or folder")
+    load.add_argument("--output", required=True, help="folder for the versions of the table")
+    load.set_defaults(command=_import)
+
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from the list command")
     run.add_argument("--data", required=True, help="folder of input tables")

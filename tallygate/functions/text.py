@@ -36,3 +36,12 @@ def row_to_text(columns: Sequence[str]) -> Column:
         for name in columns
     )
     return F.concat_ws(SEPARATOR, *fields)
+
+
+def fields_to_text(names: Column, values: Column) -> Column:
+    """:func:`row_to_text` for rows that bring their own columns, as two arrays of text. A null array gives null."""
+
+    def field(name: Column, value: Column) -> Column:
+        return F.concat(F.lit('"'), name, F.lit('": '), F.coalesce(value, F.lit(NULL_TEXT)))
+
+    return F.array_join(F.zip_with(names, values, field), SEPARATOR)

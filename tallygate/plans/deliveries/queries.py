@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.plans.deliveries import checks
 from tallygate.plans.deliveries.run import reconcile_drops
+from tallygate.plans.deliveries.trace import trace_rejects
 from tallygate.sources.drops import parsed_lines
 from tallygate.sources.folders import materialize, new_folder, workspace
 from tallygate.sources.stored import save_table
@@ -55,3 +56,10 @@ def cross_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_csv_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile every delivered pair of files by itself, so that a bad pair stops only its own run."""
     return reconcile_drops(CSV_DROPS.read(spark, data_dir), output_dir or new_folder(spark, "drop-runs"))
+
+
+def reject_source_trace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every row that a delivery's run rejects with its source lines, extra columns included."""
+    folder = output_dir or new_folder(spark, "traced-rejects")
+    with workspace(spark):
+        return save_table(trace_rejects(CSV_DROPS.read(spark, data_dir)), folder).drop("barcodes_file", "orders_file")

@@ -116,3 +116,19 @@ FROM typed o JOIN typed b USING (drop_id, order_id) JOIN outcomes USING (drop_id
 WHERE outcome = 'ok' AND o.dataset = 'orders' AND b.barcode IS NOT NULL
 GROUP BY ALL
 """
+
+REJECT_SOURCE_TRACE = f"""
+WITH {_OUTCOMES}, traced AS (
+    SELECT drop_id, dataset, line_no, barcode, try_cast(order_text AS BIGINT) AS order_id,
+           array_to_string(list_transform(
+               list_zip(header, fields), lambda pair: '"' || pair[1] || '": ' || if(pair[2] = '', 'None', pair[2])
+           ), ', ') AS record
+    FROM lines WHERE drop_id IN (SELECT drop_id FROM outcomes WHERE outcome = 'ok')
+), b AS (FROM traced WHERE dataset = 'barcodes'), o AS (FROM traced WHERE dataset = 'orders')
+SELECT drop_id, 'Orders without barcodes found' AS rule, o.line_no AS order_line_no, b.line_no AS barcode_line_no,
+       o.record AS order_record, b.record AS barcode_record
+FROM o LEFT JOIN b USING (drop_id, order_id) WHERE b.barcode IS NULL
+UNION ALL
+SELECT drop_id, 'Duplicate barcodes found', NULL, line_no, NULL, record
+FROM b QUALIFY count(*) OVER (PARTITION BY drop_id, barcode) > 1
+"""

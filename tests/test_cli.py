@@ -33,6 +33,12 @@ def test_reconcile(tmp_path, caplog):
     assert part.read_text() == "customer_id,order_id,barcodes\n5,1,\"['007', 'A']\"\n"
 
 
+def test_import(tmp_path, caplog):
+    (tmp_path / "lists.csv").write_text('customer_id,order_id,barcodes\n5,1,"[9, 8]"\n')
+    assert cli.main(["import", "lists", str(tmp_path / "lists.csv"), "--output", str(tmp_path / "out")]) == 0
+    assert "2 rows written" in caplog.text
+
+
 @pytest.mark.parametrize(("job", "has_tables"), [("customer_ticket_ranking", False), ("error_log_import", True)])
 def test_run(spark, small_dir, tmp_path, job, has_tables):
     assert cli.main(["run", job, "--data", small_dir, "--output", str(tmp_path)]) == 0
