@@ -11,6 +11,9 @@ from tallygate.operators.validation import drop_null_rows, duplicate_rows
 from tallygate.plans.tickets import order_claims, tickets_per_order, valid_barcodes
 from tallygate.sources.folders import materialize
 
+# An order with more customers than this is crowded.
+FEW_CUSTOMERS = 4
+
 
 def _copies(barcodes: DataFrame) -> DataFrame:
     return duplicate_rows(drop_null_rows(barcodes, "barcode"), "barcode")
@@ -24,12 +27,7 @@ def duplicate_kinds(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
         F.expr("sum(if(order_id IS NULL, copies, 0))").alias("unused_copies"),
         F.count("order_id").alias("order_count"),
     )
-    buyers = orders.select("order_id", "customer_id").dropna()
-    holders = (
-        pair_join(placements, buyers.distinct(), ["order_id"], probe=buyers)
-        .groupBy("barcode")
-        .agg(F.count_distinct("customer_id").alias("customer_count"))
-    )
+    holders = _customer_counts(placements.select("barcode", "order_id"), orders)
     kind = F.expr(
         """CASE WHEN order_count > 1 AND customer_count > 1 THEN 'several_customers'
                 WHEN order_count > 1 THEN 'several_orders'
@@ -39,6 +37,31 @@ def duplicate_kinds(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
     return spread.join(holders, "barcode", "left").fillna({"customer_count": 0}).withColumn("kind", kind)
 
 
+def _customer_counts(placements: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many different customers the orders of each barcode have.
+
+    A barcode is paired only with the customers of orders that have few. Those of crowded orders are gathered once
+    for each distinct ``crowd``, the set of such orders that a barcode is on, however many barcodes share it.
+    """
+    buyers = materialize(orders.select("order_id", "customer_id").dropna().distinct())
+    crowded = materialize(buyers.groupBy("order_id").count().filter(F.col("count") > FEW_CUSTOMERS).drop("count"))
+    crowds = materialize(
+        spread_join(placements, crowded, ["order_id"], "left_semi")
+        .groupBy("barcode")
+        .agg(F.sort_array(F.collect_list("order_id")).alias("orders"))
+        .withColumn("crowd", F.sha2(F.col("orders").cast("string"), 256))
+    )
+    crowd_orders = crowds.select("crowd", F.explode("orders").alias("order_id")).distinct()
+    members = materialize(pair_join(crowd_orders, buyers, ["order_id"]).select("crowd", "customer_id").distinct())
+    in_crowds = spread_join(crowds, members.groupBy("crowd").count(), ["crowd"]).select("barcode", "count")
+
+    few = spread_join(buyers, crowded, ["order_id"], "left_anti")
+    placed = spread_join(placements, crowds.drop("orders"), ["barcode"], "left")
+    paired = spread_join(placed, few, ["order_id"], probe=placements).drop("order_id").distinct()
+    others = paired.join(members, ["crowd", "customer_id"], "left_anti").groupBy("barcode").count()
+    return in_crowds.union(others).groupBy("barcode").agg(F.sum("count").alias("customer_count"))
+
+
 def policy_impact(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
     """Each buyer's tickets and rank when duplicates are reported and when they are dropped."""
     clean = tickets_per_order(valid_barcodes(barcodes)).withColumnRenamed("tickets", "clean")

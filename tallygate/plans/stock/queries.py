@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.operators.validation import null_rows
 from tallygate.plans.stock import forecast, unused
 from tallygate.plans.tickets import valid_barcodes
+from tallygate.sources.folders import materialize, workspace
 from tallygate.sources.tables import BARCODES, ORDERS
 
 
@@ -27,5 +28,8 @@ def ticket_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unused_stock_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the four weeks after the export and how much valid unused stock each day leaves."""
-    barcodes = BARCODES.read(spark, data_dir)
-    return forecast.stock_runway(forecast.daily_demand(barcodes), null_rows(valid_barcodes(barcodes), "order_id"))
+    # Only a valid barcode uses up stock; the house code, re-sent rows and null barcodes do not.
+    valid = valid_barcodes(BARCODES.read(spark, data_dir))
+    with workspace(spark) as keep:
+        valid = materialize(valid.select("order_id", "issued_at"))
+        return keep(forecast.stock_runway(forecast.daily_demand(valid), null_rows(valid, "order_id")))
