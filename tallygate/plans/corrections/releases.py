@@ -21,8 +21,8 @@ class TicketStore:
         self.tickets = KeyedTable(
             spark,
             f"{folder}/barcodes",
-            "barcode bigint, status string, order_id bigint, customer_id bigint, released_from bigint, "
-            "issued_to bigint",
+            "issued_to bigint, barcode bigint, status string, order_id bigint, customer_id bigint, "
+            "released_from bigint",
             ["barcode"],
         )
 

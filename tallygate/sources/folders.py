@@ -102,15 +102,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if path.rpartition("/")[0] == shared_root(spark):
+        # No workspace will remove this table, and no DataFrame that reads it outlives the process.
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint`` it keeps column pruning and gives
-    the optimizer true sizes, which otherwise compound from join to join in a loop.
+    the optimizer true sizes, which otherwise compound from join to join in a loop. The table is removed when
+    the current :func:`workspace` ends, or else when the process does.
     """
     return _store(rows, new_folder(rows.sparkSession, "step"), partition_by)
 
