@@ -26,8 +26,10 @@ _SCORING_BATCH_BYTES = 1 << 21
 
 _OUTPUT_RATE = 0.5
 # A bucket's class ratio is smoothed by this many evenly spread sightings, and half trusted at this G statistic.
-_PRIOR_SIGHTINGS = 2
+_PRIOR_SIGHTINGS = 8
 _HALF_TRUSTED_AT = 20
+# A bucket learns at the full rate from this share of the highest log ratio on.
+_FULL_CONTRAST = 2 / 3
 _CERTAIN = 50.0
 
 Batch = tuple[Bags, np.ndarray]
@@ -43,7 +45,7 @@ class Training:
     epochs: int = 5
     learning_rate: float = 3.0
     focus: float = 0.0
-    """The higher, the more slowly buckets learn that both classes use alike. For labels that a few words decide."""
+    """For labels that a few words bring about: the higher, the more learning is left to buckets typical of class 1."""
     seed: int = 0
 
 
@@ -159,17 +161,17 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 
 def _contrast(batches: list[Batch], bucket_count: int) -> np.ndarray:
-    """How unevenly the classes use each bucket, from 0 to 1: its log ratio, discounted where chance may explain it."""
+    """How typical of class 1 each bucket is, from 0 to 1: its log ratio, discounted where chance may explain it."""
     sightings = np.zeros((2, bucket_count), np.float32)
     for bags, classes in batches:
         for label in (0, 1):
             sightings[label, bags.buckets] += bags.sightings(classes == label)
     shares = (sightings.sum(axis=1, keepdims=True) + 1) / (sightings.sum() + 2)
-    ratio = np.abs(np.diff(np.log(sightings / shares + _PRIOR_SIGHTINGS), axis=0)[0])
+    ratio = np.maximum(np.diff(np.log(sightings / shares + _PRIOR_SIGHTINGS), axis=0)[0], 0)
     expected = np.maximum(sightings.sum(axis=0) * shares, 1e-9)
     evidence = np.abs(2 * (sightings * np.log(np.maximum(sightings, 1e-9) / expected)).sum(axis=0))
     contrast = ratio * evidence / (evidence + _HALF_TRUSTED_AT)
-    return contrast / max(contrast.max(), 1e-9)
+    return np.minimum(contrast / max(_FULL_CONTRAST * contrast.max(), 1e-9), 1)
 
 
 def _chance(logit_difference: np.ndarray) -> np.ndarray:

@@ -61,6 +61,8 @@ class Subwords:
 
     shortest: int = 3
     longest: int = 5
+    longest_stem: int = 0
+    """N-grams that start a word may be this long. The start and the end of a word each count as a character."""
     fold: bool = True
     """Whether to ignore case and the punctuation around a word."""
     word_pairs: bool = False
@@ -104,17 +106,21 @@ class Subwords:
         letters = np.frombuffer("".join(map(" {} ".format, words.to_pylist())).encode("utf-32-le"), np.uint32)
         word_at = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         starts = np.cumsum(lengths) - lengths
-        offsets = (np.arange(len(letters)) - starts[word_at]).astype(np.uint64)
+        offsets = np.arange(len(letters)) - starts[word_at]
 
         owners = [np.arange(len(words), dtype=np.int32)]
-        hashes = [_mix(np.add.reduceat(_mix(_mix(offsets << np.uint64(32) | letters)), starts))]
-        rolling = np.zeros(len(letters) + 1, np.uint64)
-        for size in range(1, self.longest + 1):
-            rolling = _mix(rolling[:-1] + letters[size - 1 :])
+        hashes = [_mix(np.add.reduceat(_mix(_mix(offsets.astype(np.uint64) << np.uint64(32) | letters)), starts))]
+        room = lengths[word_at] - offsets
+        at, rolling = np.arange(len(letters)), np.zeros(len(letters), np.uint64)
+        for size in range(1, max(self.longest, self.longest_stem) + 1):
+            going_on = room[at] >= max(size, self.shortest)
+            if size > self.longest:
+                going_on &= offsets[at] == 0
+            at = at[going_on]
+            rolling = _mix(rolling[going_on] + letters[at + size - 1])
             if size >= self.shortest:
-                inside = word_at[: len(rolling)] == word_at[size - 1 :]
-                owners.append(word_at[size - 1 :][inside])
-                hashes.append(rolling[inside])
+                owners.append(word_at[at])
+                hashes.append(rolling)
         return np.concatenate(owners), np.concatenate(hashes)
 
 

@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with a bag of subwords, so that new spellings of a slur are caught as well.
 
-A few words make a long text toxic, and the mean dilutes them. Training therefore concentrates on the n-grams that
-set the classes apart, which leaves the vectors of all other words close to zero.
+A few words make a long text toxic, no word makes it harmless, and the mean dilutes those few. Training therefore
+concentrates on the n-grams that toxic texts use more, which leaves the vectors of all other words close to zero.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from tallygate.llm.corpus import on_all_cores
 from tallygate.llm.subwords import Subwords
 
 THRESHOLD = 0.3
-SUBWORDS = Subwords(shortest=3, longest=5, fold=True, padding=20)
+SUBWORDS = Subwords(shortest=4, longest=6, longest_stem=9, fold=True, padding=50)
 TRAINING = Training(learning_rate=300.0, focus=4.0)
 
 
