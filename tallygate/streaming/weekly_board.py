@@ -10,9 +10,12 @@ from tallygate.functions.times import day_of
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import top_per_group
 from tallygate.plans.tickets import assigned_barcodes, most_tickets_first, order_claims
+from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
 
+_MIDNIGHT = "day * 86400L AS midnight"
+
 
 class WeeklyBoard(StreamJob):
     """The first ``top_n`` customers of every window of ``days`` days; a window starts at each midnight.
@@ -27,7 +30,8 @@ class WeeklyBoard(StreamJob):
         self.claims = AppendTable(
             spark, f"{folder}/claims", "order_id bigint, customer_id bigint, day int, order_rows bigint"
         )
-        self.sales = AppendTable(spark, f"{folder}/sales", "day int, customer_id bigint, sold bigint")
+        # Lookups read keys that lie close together as one range, so a day is filed under its first second.
+        self.sales = AppendTable(spark, f"{folder}/sales", "midnight bigint, day int, customer_id bigint, sold bigint")
         self.board = KeyedTable(
             spark,
             f"{folder}/board",
@@ -56,13 +60,14 @@ class WeeklyBoard(StreamJob):
             spread_join(earlier_claims, added, ["order_id"])
         )
         sold = completed.groupBy("day", "customer_id").agg(F.expr("sum(order_rows * tickets)").alias("sold"))
-        self.board.write(self._rank_windows(self.sales.write(sold, batch), batch), batch)
+        new_sales = self.sales.write(sold.selectExpr(_MIDNIGHT, "*"), batch)
+        self.board.write(self._rank_windows(new_sales, batch), batch)
 
     def _rank_windows(self, new_sales: DataFrame, batch: int) -> DataFrame:
         starts = materialize(self._in_windows(new_sales.select("day").distinct()).select("start").distinct())
         days = starts.select(F.explode(F.sequence("start", F.col("start") + self.days - 1)).alias("day"))
         # Shuffled by customer before each day is copied into its windows; a batch adds one row per customer and day.
-        sales = self.sales.lookup(days, before=batch).unionByName(new_sales).repartition("customer_id")
+        sales = self.sales.lookup(days.selectExpr(_MIDNIGHT), batch).unionByName(new_sales).repartition("customer_id")
         totals = (
             self._in_windows(sales)
             .join(starts, "start", "left_semi")
