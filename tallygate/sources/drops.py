@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
 from tallygate.functions.columns import computed_once
+from tallygate.operators.skew import reads_little
 
 NEEDED_COLUMNS = {"barcodes": ("barcode", "order_id"), "orders": ("order_id", "customer_id")}
 DATASETS = tuple(NEEDED_COLUMNS)
@@ -52,19 +53,25 @@ def with_header(files: DataFrame) -> DataFrame:
 def split_lines(files: DataFrame, file_key: Sequence[str] = FILE_KEY) -> DataFrame:
     """Replace ``text`` by a row per line: ``line_no`` from 1 and ``line_text``. A missing file keeps one row.
 
-    Lines are shuffled in blocks, so the work on one very large file is shared by many tasks.
+    A file's first block of lines, for most files the only one, stays where it was read. Further blocks are shuffled,
+    so the work on one very large file is shared by many tasks.
     """
     others = [name for name in files.columns if name != "text"]
-    blocks = F.expr(
-        f"transform(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}), at -> slice(lines, at + 1, {_LINES_PER_BLOCK}))"
-    )
-    return (
-        files.select(*others, F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-        .select(*others, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(*file_key, "block_no")
-        .select(*others, "block_no", F.posexplode_outer("block").alias("at", "line_text"))
-        .selectExpr(*others, f"bigint(block_no) * {_LINES_PER_BLOCK} + at + 1 AS line_no", "line_text")
-    )
+
+    def blocks_of(some: DataFrame) -> DataFrame:
+        lines = some.select(*others, F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+        starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_LINES_PER_BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice("lines", start + 1, _LINES_PER_BLOCK))
+        return lines.select(*others, F.posexplode(blocks).alias("block_no", "block"))
+
+    if files.isStreaming or reads_little(files):
+        # A small table is read by one task, and a stream would keep its state twice if it were read twice.
+        blocks = blocks_of(files).repartition(*file_key, "block_no")
+    else:
+        further = blocks_of(files.filter(F.octet_length("text") >= _LINES_PER_BLOCK)).filter("block_no > 0")
+        blocks = blocks_of(files).filter("block_no = 0").union(further.repartition(*file_key, "block_no"))
+    lines = blocks.select(*others, "block_no", F.posexplode_outer("block").alias("at", "line_text"))
+    return lines.selectExpr(*others, f"bigint(block_no) * {_LINES_PER_BLOCK} + at + 1 AS line_no", "line_text")
 
 
 def parsed_lines(drops: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:

@@ -41,8 +41,11 @@ def test_sold_barcodes_are_an_inner_join(plan_of):
 
 
 def test_filters_do_not_make_lines_be_parsed_again(plan_of):
-    once_for_the_header_and_once_per_line = 2
-    assert plan_of("csv_read_by_header").count("regexp_extract_all") == once_for_the_header_and_once_per_line
+    lines, blocks = plan_of("csv_read_by_header").split("Union")
+    first_blocks, further_blocks, _ = blocks.split("FileScan")
+    # Each line is parsed once, and each scan parses the headers once.
+    assert [part.count("regexp_extract_all") for part in (lines, first_blocks, further_blocks)] == [1, 1, 1]
+    assert ["Exchange" in part for part in (lines, first_blocks, further_blocks)] == [False, False, True]
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, small_dir):
