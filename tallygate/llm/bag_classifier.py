@@ -1,12 +1,11 @@
 """A two-class text classifier: subword embeddings, averaged per text, under a linear softmax (Joulin et al., 2017).
 
-Embeddings and output layer are trained together in numpy on a sample of bounded size. Scoring runs on the
-executors over whole texts and shuffles nothing.
+One task trains embeddings and output layer together, in numpy, on a sample of bounded size. Scoring then runs over
+all whole texts and shuffles nothing.
 """
 
 from __future__ import annotations
 
-import io
 import json
 from dataclasses import asdict, dataclass
 
@@ -16,47 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygate.llm.bag_training import SIGNS, Training, Weights, chance, train
 from tallygate.llm.batches import cuts
 from tallygate.llm.corpus import on_all_cores
-from tallygate.llm.subwords import Bags, Subwords
+from tallygate.llm.subwords import Subwords
 
-_TRAINING_BATCH_BYTES = 1 << 18
-_FEWEST_BATCHES = 32
-_SCORING_BATCH_BYTES = 1 << 21
-
-_OUTPUT_RATE = 0.5
-# A bucket's class ratio is smoothed by this many evenly spread sightings, and half trusted at this G statistic.
-_PRIOR_SIGHTINGS = 8
-_HALF_TRUSTED_AT = 20
-# A bucket learns at the full rate from this share of the highest log ratio on.
-_FULL_CONTRAST = 2 / 3
-_CERTAIN = 50.0
-
-Batch = tuple[Bags, np.ndarray]
-
-
-@dataclass(frozen=True)
-class Training:
-    max_rows: int = 4_000
-    """The most labelled documents of each class that are drawn for training."""
-    max_bytes: int = 8 << 20
-    """The most text of each class that is trained on. Texts are taken whole, so a larger one is never drawn."""
-    dimensions: int = 8
-    epochs: int = 5
-    learning_rate: float = 3.0
-    focus: float = 0.0
-    """For labels that a few words bring about: the higher, the more learning is left to buckets typical of class 1."""
-    seed: int = 0
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
 class BagClassifier:
     subwords: Subwords
-    embeddings: np.ndarray
-    """A vector for each bucket."""
-    output: np.ndarray
-    """A column of weights for each class."""
-    bias: np.ndarray
+    weights: Weights
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, subwords: Subwords, training: Training) -> BagClassifier:
@@ -65,60 +35,27 @@ class BagClassifier:
         Other labels, nulls and unknown ids are ignored. A null text is empty, and equal texts of one class count
         once. Without an example of class 1 every text scores 0, and with only such examples 1.
         """
-        sample = _sample(docs, labels, training)
-        random = np.random.default_rng(training.seed)
-        embeddings = np.zeros((1 << subwords.bucket_bits, training.dimensions), np.float32)
-        output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-        model = cls(subwords, embeddings, output, np.zeros(2))
-
-        seen = set(sample["label"].to_pylist())
-        if len(seen) < 2:
-            model.bias[max(seen, default=0)] = _CERTAIN
-            return model
-        shuffled = sample.take(random.permutation(len(sample)))
-        texts, classes = shuffled["text"].combine_chunks(), shuffled["label"].to_numpy()
-        sizes = pc.binary_length(texts).to_numpy() + 1
-        batch_bytes = min(_TRAINING_BATCH_BYTES, sizes.sum() // _FEWEST_BATCHES + 1)
-        batches = [(subwords.bags(texts[rows]), classes[rows]) for rows in cuts(sizes, batch_bytes)]
-        model._descend(batches, training, random)
-        return model
-
-    def _descend(self, batches: list[Batch], training: Training, random: np.random.Generator) -> None:
-        """Stochastic gradient descent on the cross entropy, with AdaGrad steps.
-
-        A softmax of two classes depends only on the difference of their logits, and averaging is linear. So buckets
-        are projected on that difference before they are averaged, which gives the same gradients for less work.
-        """
-        rates = training.learning_rate * _contrast(batches, len(self.embeddings)) ** training.focus
-        bucket_squares, output_squares, bias_squares = np.full(len(self.embeddings), 1e-20), 1e-12, 1e-12
-        signs = np.array([-1.0, 1.0])
-        for number in np.concatenate([random.permutation(len(batches)) for _ in range(training.epochs)]):
-            bags, classes = batches[number]
-            vectors, direction = self.embeddings[bags.buckets], self.output @ signs
-            errors = (_chance(bags.average(vectors @ direction) + self.bias @ signs) - classes) / len(classes)
-            by_bucket = bags.share_out(errors)
-            by_output, by_bias = by_bucket @ vectors, errors.sum()
-
-            bucket_squares[bags.buckets] += by_bucket**2 * (direction @ direction)
-            output_squares += by_output @ by_output
-            bias_squares += by_bias**2
-            steps = rates[bags.buckets] * by_bucket / np.sqrt(bucket_squares[bags.buckets])
-            self.embeddings[bags.buckets] = vectors - np.outer(steps, direction)
-            self.output[:] -= np.outer(_OUTPUT_RATE * by_output / np.sqrt(output_squares), signs)
-            self.bias[:] -= _OUTPUT_RATE * by_bias / np.sqrt(bias_squares) * signs
+
+        def train_in_task(sample: pa.Table) -> pa.Table:
+            return pa.table({"weights": [train(sample, subwords, training).to_bytes()]})
+
+        trained = _sample(docs, labels, training).groupBy().applyInArrow(train_in_task, "weights binary").collect()
+        return cls(subwords, Weights.from_bytes(trained[0].weights) if trained else Weights.certain_of(0))
 
     def probability(self, spark: SparkSession, text: Column | str) -> Column:
         """The chance of class 1 for a whole text. Null scores as empty, which is by the bias alone."""
-        subwords, bias = self.subwords, float(self.bias[1] - self.bias[0])
+        subwords, (buckets, embeddings, output, bias) = self.subwords, self.weights
         # One number per bucket, whatever the corpus: 4 MB at 20 bits.
-        logits = spark.sparkContext.broadcast(self.embeddings @ np.diff(self.output).ravel().astype(np.float32))
+        projected = np.zeros(1 << subwords.bucket_bits, np.float32)
+        projected[buckets] = embeddings @ (output @ SIGNS).astype(np.float32)
+        logits = spark.sparkContext.broadcast(projected)
 
         def score(texts: pa.Array) -> pa.Array:
             means = np.empty(len(texts))
-            for rows in cuts(pc.binary_length(texts).to_numpy(), _SCORING_BATCH_BYTES):
+            for rows in cuts(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
                 bags = subwords.bags(texts[rows])
                 means[rows] = bags.average(logits.value[bags.buckets])
-            return pa.array(_chance(means + bias))
+            return pa.array(chance(means + bias @ SIGNS))
 
         return F.arrow_udf(score, "double")(_readable(text))
 
@@ -130,22 +67,20 @@ class BagClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder on any file system that Spark reaches."""
-        arrays = io.BytesIO()
-        np.savez_compressed(arrays, embeddings=self.embeddings, output=self.output, bias=self.bias)
-        row = pa.table({"subwords": [json.dumps(asdict(self.subwords))], "arrays": [arrays.getvalue()]})
+        row = pa.table({"subwords": [json.dumps(asdict(self.subwords))], "weights": [self.weights.to_bytes()]})
         spark.createDataFrame(row).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BagClassifier:
         row = spark.read.parquet(path).first()
-        return cls(Subwords(**json.loads(row.subwords)), **np.load(io.BytesIO(row.arrays)))
+        return cls(Subwords(**json.loads(row.subwords)), Weights.from_bytes(row.weights))
 
 
 def _readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``text`` and ``label`` of the training rows. Ids are drawn first, so only their texts leave the scan."""
     known = labels.select("doc_id", F.col("label").cast("double")).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = known.distinct().orderBy(F.xxhash64("doc_id", F.lit(training.seed)))
@@ -157,23 +92,4 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("text"))
     so_far = F.sum(F.when(size <= training.max_bytes, size)).over(in_turn)
     fitting = texts.withColumn("needed", F.greatest(so_far, size)).filter(F.col("needed") <= training.max_bytes)
-    return fitting.drop("needed").toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-
-
-def _contrast(batches: list[Batch], bucket_count: int) -> np.ndarray:
-    """How typical of class 1 each bucket is, from 0 to 1: its log ratio, discounted where chance may explain it."""
-    sightings = np.zeros((2, bucket_count), np.float32)
-    for bags, classes in batches:
-        for label in (0, 1):
-            sightings[label, bags.buckets] += bags.sightings(classes == label)
-    shares = (sightings.sum(axis=1, keepdims=True) + 1) / (sightings.sum() + 2)
-    ratio = np.maximum(np.diff(np.log(sightings / shares + _PRIOR_SIGHTINGS), axis=0)[0], 0)
-    expected = np.maximum(sightings.sum(axis=0) * shares, 1e-9)
-    evidence = np.abs(2 * (sightings * np.log(np.maximum(sightings, 1e-9) / expected)).sum(axis=0))
-    contrast = ratio * evidence / (evidence + _HALF_TRUSTED_AT)
-    return np.minimum(contrast / max(_FULL_CONTRAST * contrast.max(), 1e-9), 1)
-
-
-def _chance(logit_difference: np.ndarray) -> np.ndarray:
-    """The softmax of two logits, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(logit_difference / 2)
+    return fitting.drop("needed")

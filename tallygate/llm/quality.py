@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallygate.llm.bag_classifier import BagClassifier, Training
+from tallygate.llm.bag_classifier import BagClassifier
+from tallygate.llm.bag_training import Training
 from tallygate.llm.subwords import Subwords
 
 THRESHOLD = 0.5

@@ -95,7 +95,7 @@ class Subwords:
         return Bags(
             Means(_narrow(text_of), _narrow(word_of), np.bincount(text_of, minlength=len(texts)) + self.padding),
             Means(_narrow(owners), _narrow(places), np.bincount(owners, minlength=word_count)),
-            np.flatnonzero(used),
+            _narrow(np.flatnonzero(used)),
         )
 
     def _hashes(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

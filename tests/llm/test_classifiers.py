@@ -78,7 +78,7 @@ def test_training_ignores_layout_repeats_and_unusable_labels(spark, model):
     odd_docs = documents(spark, [*docs, *docs[:50], (None, "blockhead"), (500, "w1"), (501, "w2")]).repartition(3)
     odd_labels = labels(spark, [*flags, *flags[:9], (None, 1), (500, None), (501, 7), (999, 1)])
     again = toxicity.train_toxicity(with_clashing_columns(odd_docs), with_clashing_columns(odd_labels))
-    assert np.array_equal(again.embeddings, model.embeddings) and np.array_equal(again.output, model.output)
+    assert all(map(np.array_equal, again.weights, model.weights))
 
 
 @pytest.mark.parametrize("bound", [{"max_rows": 1}, {"max_bytes": 4}])
@@ -86,7 +86,8 @@ def test_the_sample_keeps_to_its_bounds(spark, bound):
     docs = documents(spark, enumerate(["aaa", "bbb", "ccc", "ddd"]))
     flags = labels(spark, enumerate([0, 0, 1, 1]))
     fitted = quality.train_quality(docs, flags, replace(quality.TRAINING, **bound))
-    seen = [fitted.embeddings[fitted.subwords.bags(pa.array([row.text])).buckets].any() for row in docs.collect()]
+    buckets = (fitted.subwords.bags(pa.array([row.text])).buckets for row in docs.collect())
+    seen = [np.isin(own, fitted.weights.buckets).any() for own in buckets]
     assert sum(seen[:2]) == sum(seen[2:]) == 1
 
 
