@@ -18,7 +18,7 @@ from tallygate.errors import ConfigError
 from tallygate.llm.batches import per_value, utf8
 from tallygate.llm.corpus import doc_key, on_all_cores, packed
 from tallygate.llm.hamming_join import hamming_links
-from tallygate.operators.components import connected_components
+from tallygate.operators.components import connected_components, shared_links
 from tallygate.operators.joins import spread_join
 from tallygate.sources.folders import materialize, workspace
 
@@ -78,7 +78,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     with workspace(docs.sparkSession) as keep:
         copies = printed.groupBy("fingerprint")
         distinct = materialize(copies.agg(F.min("doc").alias("doc"), F.count("*").alias("rows")))
-        components = connected_components(materialize(hamming_links(distinct, max_distance)))
+        # Several grids find the same link.
+        memberships = materialize(hamming_links(distinct, max_distance).distinct())
+        components = connected_components(memberships, materialize(shared_links(memberships)))
         labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         in_groups = labelled.filter("rows > 1 OR component IS NOT NULL")
         in_groups = materialize(in_groups.withColumn("component", F.coalesce("component", "fingerprint")))
