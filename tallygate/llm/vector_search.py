@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.errors import ConfigError
@@ -60,7 +60,7 @@ def top_inner_products(
 
     with workspace(vectors.sparkSession) as keep:
         shard_count = math.ceil(vectors.count() / shard_size) + 1
-        by_length = _usable(vectors).repartitionByRange(shard_count, F.desc("norm"), "id")
+        by_length = _contenders(_usable(vectors), k).repartitionByRange(shard_count, F.desc("norm"), "id")
         shards = materialize(by_length.withColumn("shard", F.spark_partition_id()))
         reach = materialize(shards.groupBy("shard").agg(F.max("norm").alias("longest")))
         last_shard = reach.agg(F.max("shard")).first()[0] or 0
@@ -90,6 +90,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return computed_once(typed.select("id", "vector"), norm=F.sqrt(square)).dropna(subset=["id", "norm"])
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, only the lowest ``k`` ids besides a query's own can ever be ranked.
+
+    Spark drops the others before the shuffle, so one vector may stand in any share of the rows.
+    """
+    place = F.dense_rank().over(Window.partitionBy("norm", "vector").orderBy("id"))
+    return vectors.withColumn("place", place).filter(F.col("place") <= k + 1).drop("place")
+
+
 def _further_visits(asked: DataFrame, reach: DataFrame, last_shard: int) -> DataFrame:
     """Each query with every later shard whose longest vector might reach its threshold."""
     asked = asked.withColumn("threshold", F.coalesce("threshold", F.lit(LOWEST_SCORE)))

@@ -42,6 +42,13 @@ def test_matches_brute_force_over_many_shards_and_blocks(cluster_like, shape):
     assert_rows(found, by_hand(asked, vectors, 5))
 
 
+def test_a_vector_on_most_rows_yields_to_its_lowest_ids(spark):
+    vectors = spark.range(30_000).selectExpr("id AS vec_id", "array(IF(id = 7, 6, 5), 0) AS vector")
+    found = top_inner_products(vectors.filter("vec_id IN (0, 7, 999)"), vectors, 3, exclude_self=True)
+    expected = {0: [7, 1, 2], 7: [0, 1, 2], 999: [7, 0, 1]}
+    assert_rows(found.drop("score"), [(query, *hit) for query, ids in expected.items() for hit in enumerate(ids, 1)])
+
+
 def test_short_vectors_win_where_all_scores_are_negative(spark):
     vectors, asked = [(number, [number, number]) for number in range(1, 200)], [(1, [-3, -1])]
     found = top_inner_products(table(spark, asked), table(spark, vectors), 2, shard_size=50, bucket_size=8)
