@@ -7,6 +7,9 @@ always read whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.llm import mixing
@@ -16,7 +19,7 @@ from tallygate.llm.line_dedup import dedupe_lines
 from tallygate.llm.queries import source_mix_plan, toxicity_model
 from tallygate.llm.simhash import drop_near_duplicates
 from tallygate.llm.toxicity import drop_toxic
-from tallygate.sources.folders import workspace
+from tallygate.sources.folders import publish, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +57,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again."""
+    """Apply all stages to the folder's documents.
+
+    Each result is stored in the shared folder and read again, and is removed as soon as the next one is stored.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        with workspace(spark) as keep:
+            return keep(last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
+
+
+def publish_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """:func:`run`, but keep each stage's result in ``output_dir``. Called again after a stop, it skips those done."""
+
+    def write(stage: Callable, docs: DataFrame, path: str) -> None:
+        with workspace(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+
     docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark) as keep_result:
-        for name, stage in STAGES:
-            with workspace(spark) as keep_for_next:
-                keep = keep_result if name == STAGES[-1][0] else keep_for_next
-                docs = keep(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        publish(spark, f"{output_dir}/{name}", partial(write, stage, docs))
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs

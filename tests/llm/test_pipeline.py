@@ -9,7 +9,7 @@ from tallygate.llm.decontamination import contamination
 from tallygate.llm.simhash import near_duplicate_groups
 from tallygate.sources.folders import children, materialize, shared_root
 from tests.llm.corpora import CLASHING, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, files_in
 
 SCHEMA = "doc_id bigint, text string, source string"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -19,10 +19,14 @@ def ids(rows):
     return {row.doc_id for row in rows.select("doc_id").collect()}
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path):
+    corpus_pipeline.publish_stages(spark, medium_dir, str(tmp_path))
+    written = files_in(tmp_path)
+    corpus_pipeline.publish_stages(spark, medium_dir, str(tmp_path))
+    assert files_in(tmp_path) == written
+
     tables = [read_table(spark, medium_dir, "documents")]
-    for stage in STAGES.values():
-        tables.append(materialize(stage(spark, tables[-1], medium_dir)))
+    tables += [spark.read.parquet(f"{tmp_path}/{name}") for name in STAGES]
     raw, harmless, trimmed, distinct, clean, mixed = tables
     assert all(table.dtypes == raw.dtypes for table in tables[:-1])
 
