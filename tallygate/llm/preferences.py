@@ -48,20 +48,16 @@ def format_preferences(
     shared = F.when(F.col("forks_so_far") == F.col("forks"), F.col("common")).otherwise(0)
 
     pieces = {"prompt": F.slice("chosen", 1, shared)} | {side: F.slice(side, shared + 1, part_turns) for side in _SIDES}
-    render = per_value(template.render, _RENDERED)
-    rendered = parts.select(
+    # One call for all three pieces, so that a task loads the vocabulary once.
+    render = per_value(lambda *three: tuple(map(template.render, three)), pa.struct(dict.fromkeys(pieces, _RENDERED)))
+    counts = {f"{name}_turns": F.size(piece) for name, piece in pieces.items()}
+    return parts.withColumns({**counts, "rendered": render(*pieces.values())}).select(
         "conv_id",
         "part",
-        *(F.size(piece).alias(f"{name}_turns") for name, piece in pieces.items()),
-        *(render(piece).alias(name) for name, piece in pieces.items()),
-    )
-    return rendered.select(
-        "conv_id",
-        "part",
-        *(f"{name}_turns" for name in pieces),
-        *(F.col(f"{name}.text").alias(name) for name in pieces),
-        *(F.col(f"{name}.ids").alias(f"{name}_ids") for name in pieces),
-        *(F.col(f"{side}.mask").alias(f"{side}_mask") for side in _SIDES),
+        *counts,
+        *(F.col(f"rendered.{name}.text").alias(name) for name in pieces),
+        *(F.col(f"rendered.{name}.ids").alias(f"{name}_ids") for name in pieces),
+        *(F.col(f"rendered.{side}.mask").alias(f"{side}_mask") for side in _SIDES),
     )
 
 
