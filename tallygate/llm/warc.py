@@ -22,6 +22,7 @@ _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECAS
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _RECORDS_AT_ONCE = 256
+_JUNK_AT_ONCE = 1 << 16
 
 
 class Message(NamedTuple):
@@ -107,7 +108,8 @@ def _cut_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
 def _first_length(data: bytearray) -> int:
     """The length of the record, or of the junk, that ``data`` starts with; -1 if it cannot be told yet."""
     if not data.startswith(_VERSION):
-        return data.find(_VERSION)
+        junk = data.find(_VERSION)
+        return len(data) if junk < 0 and len(data) > _JUNK_AT_ONCE else junk
     head = data.find(BLANK_LINE)
     if head < 0:
         return -1

@@ -78,7 +78,7 @@ def _decode(body: bytes, content_type: str) -> str:
         text = body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _read_html(source: str) -> Page:

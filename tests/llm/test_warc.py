@@ -129,6 +129,13 @@ def test_files_give_back_their_records_whatever_these_hold(spark, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path / "crawl")).drop("file"), placed * 2)
 
 
+def test_a_file_of_junk_is_handed_on_in_pieces(spark, tmp_path):
+    junk = b"no record\r\n\r\n" * 20_000
+    (tmp_path / "junk.gz").write_bytes(gzip.compress(junk))
+    pieces = [row.record for row in sorted(read_warc(spark, str(tmp_path)).collect())]
+    assert len(pieces) > 1 and b"".join(pieces) == junk
+
+
 def test_from_files_to_files_with_a_very_long_page(spark, tmp_path):
     (tmp_path / "in.warc.gz").write_bytes(gzip.compress(response(1, b"<p>line" * 200_000)))
     derive_files(spark, str(tmp_path / "in.warc.gz"), str(tmp_path / "out"))
