@@ -166,11 +166,14 @@ def _verified(candidates: DataFrame) -> DataFrame:
     """The passages that hold enough of their window, going by words and not by hashes."""
     width, slack = F.col("width"), F.col("slack")
     passage = F.slice("context", F.col("start") - F.col("context_start") + 1, F.size("window"))
-    passages = computed_once(candidates.withColumn("passage", passage), found=_stretches("passage", width))
+    passages = computed_once(candidates, passage=passage)
+    passages = computed_once(passages, found=F.when(slack > 0, _stretches("passage", width)))
 
     def is_held(shingle: Column, offset: Column) -> Column:
         first = F.greatest(offset - slack, F.lit(0))
         return F.array_contains(F.slice("found", first + 1, offset + slack - first + 1), shingle)
 
-    matches = passages.filter(F.size(F.filter(_stretches("window", width), is_held)) >= F.col("needed"))
+    holds_enough = F.size(F.filter(_stretches("window", width), is_held)) >= F.col("needed")
+    # Holding every shingle in its place is being equal, which is far quicker to tell.
+    matches = passages.filter(F.when(slack > 0, holds_enough).otherwise(F.col("passage") == F.col("window")))
     return matches.select("doc", "item_id", "start", (F.col("start") + F.size("passage")).alias("end"))
