@@ -64,11 +64,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]], part: int
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables as views."""
+    """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(data_dir) / f"{table.name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
