@@ -2,14 +2,13 @@
 
 import math
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallygate.llm import __main__ as command_line
 from tallygate.llm import queries, sql
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 ODD_ROWS = {
     "documents": [(1, None, None), (2, "", "a"), (3, "Short ITEM!", "a"), (4, "a short item, MIT license", None)],
@@ -36,12 +35,7 @@ def data_folder(folder, tables):
 @pytest.mark.parametrize("name", ["benchmark_contamination", "nearest_embeddings"])
 def test_results_match_their_sql(spark, small_dir, tmp_path, name, tables):
     data_dir = small_dir if tables == "sample" else data_folder(tmp_path, ODD_ROWS)
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    found, expected = getattr(queries, name)(spark, data_dir), connection.sql(getattr(sql, name.upper()))
-    assert found.columns == expected.columns
-    assert_rows(found, expected.fetchall())
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(sql, name.upper()), data_dir)
 
 
 @pytest.mark.parametrize("name", command_line.JOBS)
