@@ -37,7 +37,7 @@ class Ledger:
     def build(cls, orders: DataFrame, barcodes: DataFrame, duplicates: str, page_size: int | None = None) -> Ledger:
         """Both tables should be stored, and ``barcodes`` needs the columns that give its file order."""
         tally = materialize(_tally(barcodes))
-        repeats = materialize(tally.filter("is_repeated").select("barcode"))
+        repeats = tally.filter("is_repeated").select("barcode")
         hot_barcodes = hot_by_count(barcodes, tally.filter("is_repeated"), ["barcode"], "copies")
         copies = salted_join(barcodes, repeats, ["barcode"], hot_barcodes, "left_semi", null_safe=True)
         kept, kept_tally = barcodes, tally

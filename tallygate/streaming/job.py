@@ -65,7 +65,8 @@ class StreamJob(ABC):
         """
 
         def split_and_apply(both: DataFrame, batch: int) -> None:
-            stored = materialize(both, partition_by=["part"])
+            # Each file holds only one part, so a scan for the other skips it.
+            stored = materialize(both)
             apply(*(stored.filter(F.col("part") == part).select(f"{part}.*") for part in parts), batch)
 
         parts = {"new": rows, "total": totals}
