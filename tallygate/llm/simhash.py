@@ -65,8 +65,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     If that document stands in several rows, a hash of the whole rows picks one.
     """
     followers = _groups(docs, shingle_words, max_distance).filter("doc != leader").select("doc")
-    kept = packed(docs, doc_key()).withColumn("tie", F.xxhash64(F.col("row").cast("string")))
-    # Spark thins repeated rows out before the shuffle, and the join then finds the rows in place.
+    # With the key in its stored type, the window and the join share one shuffle. Repeated rows are thinned before it.
+    key = doc_key().cast(followers.schema["doc"].dataType).alias("doc")
+    kept = packed(docs, key).withColumn("tie", F.xxhash64(F.col("row").cast("string")))
     kept = kept.withColumn("place", F.row_number().over(Window.partitionBy("doc").orderBy("tie"))).filter("place = 1")
     return kept.join(followers, "doc", "left_anti").select("row.*")
 

@@ -10,7 +10,7 @@ from tallygate.llm import queries
 from tallygate.llm.hamming_join import embedding, grid_masks, hamming_links
 from tallygate.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpora import CLASHING, documents, prose, table_rows, with_clashing_columns
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
 
 ALL_BITS = (1 << 64) - 1
 
@@ -90,6 +90,12 @@ def test_odd_rows_and_a_hot_group(cluster_like):
     assert_rows(drop_near_duplicates(rows), [(*row, *CLASHING) for row in kept])
 
 
+def test_texts_are_shuffled_once(cluster_like):
+    plan = physical_plan(drop_near_duplicates(documents(cluster_like, [(1, "a"), (2, "a")])))
+    above_the_texts, _ = plan.split("ExistingRDD")
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
