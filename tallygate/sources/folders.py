@@ -74,6 +74,19 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def change_suffixes(spark: SparkSession, own_folder: str, old: str, new: str) -> None:
+    """Give the part files that the caller has just written, at any depth, an ending that Spark's writers lack."""
+    file_system, location = _locate(spark, own_folder)
+    for entry in file_system.listStatus(location):
+        path = entry.getPath().toString()
+        if entry.isDirectory():
+            change_suffixes(spark, path, old, new)
+        elif path.endswith(old):
+            _, renamed = _locate(spark, path.removesuffix(old) + new)
+            if file_system.exists(renamed) or not file_system.rename(entry.getPath(), renamed):
+                raise StorageError(f"Unable to give {path} the ending {new}.")
+
+
 def partition_name(column: str, value: str) -> str:
     """The folder name that Spark reads as this partition value. Unsafe ASCII is percent-encoded."""
     escaped = re.sub(r"[^\w.\x80-\U0010ffff-]", lambda found: f"%{ord(found[0]):02X}", value)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallygate import ConfigError, StorageError, workspace
-from tallygate.sources.folders import SHARED_FOLDER_SETTING, materialize, publish, shared_root
+from tallygate.sources.folders import SHARED_FOLDER_SETTING, change_suffixes, materialize, publish, shared_root
 from tests.support import Stopped, Stopper, files_in
 
 
@@ -52,3 +52,11 @@ def test_a_foreign_folder_is_left_alone(spark, tmp_path):
     with pytest.raises(StorageError):
         publish(spark, str(tmp_path), spark.range(1).write.parquet)
     assert files_in(tmp_path) == before
+
+
+def test_part_files_get_their_new_ending_in_every_partition(spark, tmp_path):
+    rows = spark.createDataFrame([("a/b: 100%", "one"), ("c.txt", "two")], "kind string, line string")
+    rows.write.partitionBy("kind").text(str(tmp_path / "out"))
+    change_suffixes(spark, str(tmp_path / "out"), ".txt", ".log")
+    assert [file.suffix for file in tmp_path.glob("out/*/part-*")] == [".log", ".log"]
+    assert sorted(spark.read.text(str(tmp_path / "out")).select("kind", "value").collect()) == rows.collect()
