@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
@@ -14,6 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.columns import computed_once
+from tallygate.llm.batches import per_value
+from tallygate.sources.folders import change_suffixes
+
 # Ends both the header of a record and the record itself.
 BLANK_LINE = b"\r\n\r\n"
 
@@ -23,6 +28,8 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _RECORDS_AT_ONCE = 256
 _JUNK_AT_ONCE = 1 << 16
+# A gzip member ends with its unpacked size, whose last byte is this below 16 MiB.
+_MEMBER_END = b"\0"
 
 
 class Message(NamedTuple):
@@ -66,36 +73,64 @@ def build_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of the ``.gz`` and ``.warc`` files at ``path``, with its ``file`` and unpacked ``offset``.
 
-    A file is one task. Compressed files are streamed and may be of any size; a plain one is loaded whole. Records
-    are cut by their length, so a payload may hold anything. Damaged stretches become rows of their own.
+    A file streams through one task and may be of any size; only plain ones are shuffled on the way. Records are cut
+    by their length, so a payload may hold anything. Damaged stretches become rows of their own, but a file that
+    cannot be unpacked to its end fails the read, which names it.
     """
-    pieces = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    streamed = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)))
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    return streamed.union(whole).mapInArrow(_records_of_files, "file string, offset bigint, record binary")
+    unpacked = _pieces(spark, path, "*.gz", BLANK_LINE).withColumn("size", F.lit(None))
+    # Spark splits a plain file between tasks. A single byte leaves them no doubt where one ends and the next begins.
+    plain = _pieces(spark, path, "*.warc", b"\n").withColumn("piece_no", F.monotonically_increasing_id())
+    rejoined = plain.repartition("file").sortWithinPartitions("file", "split", "piece_no").drop("piece_no")
+    pieces = unpacked.unionByName(rejoined).select("file", "size", "piece")
+    return pieces.mapInArrow(_records_of_files, "file string, offset bigint, record binary")
 
 
 def write_warc(records: DataFrame, path: str, *partition_by: str) -> None:
-    """Write the non-null values of ``record`` to a new folder of gzipped files, each compressed as one stream."""
-    unterminated = F.substring("record", 1, F.length("record") - len(BLANK_LINE)).cast("string")
-    lines = records.filter("record IS NOT NULL").select(*partition_by, unterminated)
-    writer = lines.write.partitionBy(*partition_by).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep=BLANK_LINE.decode())
+    """Write the non-null values of ``record`` to a new folder of ``.warc.gz`` files.
+
+    Each record is a gzip member of its own, as the standard recommends, so other tools can index and seek to it.
+    """
+    member = per_value(_unterminated_member, pa.binary())("record")
+    members = computed_once(records.select(*partition_by, "record"), member=member)
+    lines = members.filter("member IS NOT NULL").select(*partition_by, F.col("member").cast("string"))
+    lines.write.partitionBy(*partition_by).text(path, compression="none", lineSep=_MEMBER_END.decode())
+    change_suffixes(records.sparkSession, path, ".txt", ".warc.gz")
+
+
+def _unterminated_member(record: bytes | None) -> bytes | None:
+    """A record gzipped but for the last byte, which the text writer adds. A huge one is followed by an empty member."""
+    if record is None:
+        return None
+    member = gzip.compress(record, compresslevel=1, mtime=0)
+    if not member.endswith(_MEMBER_END):
+        member += gzip.compress(b"", mtime=0)
+    return member.removesuffix(_MEMBER_END)
+
+
+def _pieces(spark: SparkSession, path: str, pattern: str, separator: bytes) -> DataFrame:
+    """The files' bytes in pieces that end with ``separator``. A file's last piece gains it if it has none."""
+    return spark.read.text(path, lineSep=separator.decode(), pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.concat(F.col("value").cast("binary"), F.lit(separator)).alias("piece"),
+    )
 
 
 def _records_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = ((file.as_py(), chunk.as_py()) for batch in batches for file, chunk in zip(*batch.columns))
-    for file, own in groupby(chunks, itemgetter(0)):
-        records = _cut_records(map(itemgetter(1), own))
+    """Cut each file's pieces into records. Where its unpacked size is known, nothing is kept beyond it."""
+    pieces = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    for (file, size), own in groupby(pieces, itemgetter(0, 1)):
+        records = _cut_records(map(itemgetter(2), own), size)
         while some := list(islice(records, _RECORDS_AT_ONCE)):
             offsets, values = zip(*some)
             yield pa.record_batch({"file": [file] * len(some), "offset": offsets, "record": values})
 
 
-def _cut_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+def _cut_records(pieces: Iterable[bytes], size: int | None) -> Iterator[tuple[int, bytes]]:
     pending, offset = bytearray(), 0
-    for chunk in chunks:
-        pending += chunk
+    for piece in pieces:
+        pending += piece if size is None else piece[: size - offset - len(pending)]
         while 0 < (length := _first_length(pending)) <= len(pending):
             if not (record := bytes(pending[:length])).isspace():
                 yield offset, record

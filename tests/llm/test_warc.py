@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
 
 import pytest
 
@@ -12,7 +14,7 @@ from tallygate.llm.warc import Message, read_warc, write_warc
 from tallygate.llm.warc_derivatives import derive_files, derive_records
 from tallygate.llm.web_text import read_page
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 PAGE = (
     b'<!DOCTYPE html><title>A &amp; B</title><script>var t="</p>";</script><!-- <a href="/hidden"> -->'
@@ -129,6 +131,46 @@ def test_files_give_back_their_records_whatever_these_hold(spark, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path / "crawl")).drop("file"), placed * 2)
 
 
+def gzip_members(data):
+    while data:
+        unpacker = zlib.decompressobj(wbits=31)
+        yield unpacker.decompress(data)
+        assert unpacker.eof
+        data = unpacker.unused_data
+
+
+def test_every_written_record_can_be_unpacked_by_itself(spark, tmp_path):
+    rng = random.Random(3)
+    sources = [response(number, rng.randbytes(rng.randrange(300))) for number in range(5_000)]
+    sources.insert(7, response(-1, b"x" * (17 << 20)))
+    write_warc(records(spark, sources), str(tmp_path / "written"))
+    files = sorted((tmp_path / "written").glob("part-*"))
+    assert all(file.name.endswith(".warc.gz") for file in files)
+    members = [member for file in files for member in gzip_members(file.read_bytes()) if member]
+    assert list(map(sha1, members)) == list(map(sha1, sources))
+    found = read_warc(spark, str(tmp_path / "written")).selectExpr("sha1(record)")
+    assert_rows(found, [(hashlib.sha1(source).hexdigest(),) for source in sources])
+
+
+def test_no_records_make_a_folder_without_any(spark, tmp_path):
+    write_warc(records(spark, []), str(tmp_path / "written"))
+    assert read_warc(spark, str(tmp_path / "written")).isEmpty()
+
+
+def test_a_truncated_plain_file_is_read_in_many_splits(spark, tmp_path):
+    sources = [response(number, b"\r\n" * number + response(0, bytes(range(256)))) for number in range(12)]
+    sources[-1] = sources[-1][:-30]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(sources))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        assert [row.record for row in sorted(read_warc(spark, str(tmp_path)).collect())] == sources
+
+
+def test_a_compressed_file_that_breaks_off_is_named(spark, tmp_path):
+    (tmp_path / "broken.warc.gz").write_bytes(gzip.compress(response(1))[:-40])
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*broken\.warc\.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_a_file_of_junk_is_handed_on_in_pieces(spark, tmp_path):
     junk = b"no record\r\n\r\n" * 20_000
     (tmp_path / "junk.gz").write_bytes(gzip.compress(junk))
