@@ -8,6 +8,7 @@ most of the rest (Xiao, Wang, Lin and Yu, 2008), and what remains is verified on
 
 The corpus is scanned twice, for the rarities and for the prefixes. Its shingles are screened where they are
 made, by a filter of bounded size, so neither they nor the texts are shuffled, however large the benchmark is.
+A window that many items share, such as an instruction, is searched for once. Its items are named only at the end.
 """
 
 from __future__ import annotations
@@ -59,18 +60,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     document and get one row. Items that share an id count as one; an item without id hits words but is not
     listed. Other columns of either table are ignored.
     """
-    return _report(docs, benchmark, rule).select("doc.doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated")
+    with workspace(docs.sparkSession) as keep:
+        item_windows = materialize(_item_windows(benchmark, rule))
+        report = _report(docs, item_windows, rule)
+        listed = report.join(_items_hit(report, item_windows), "doc", "left")
+        item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+        return keep(listed.select("doc.doc_id", "n_words", "n_hit", item_ids, "spans", "contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that :func:`contamination` finds clean, unchanged and with their repeats."""
-    contaminated = materialize(_report(docs, benchmark, rule).filter("contaminated").select("doc"))
+    with workspace(docs.sparkSession) as keep:
+        contaminated = keep(_report(docs, _item_windows(benchmark, rule), rule).filter("contaminated").select("doc"))
     return packed(docs, doc_key()).join(contaminated, "doc", "left_anti").select("row.*")
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def _report(docs: DataFrame, item_windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A stored table of each ``doc`` with its verdict, its hit words and the ``item_sets`` that they come from."""
     with workspace(docs.sparkSession) as keep:
-        item_shingles = materialize(_item_shingles(benchmark, rule))
+        item_shingles = materialize(_item_shingles(_distinct_windows(item_windows), rule))
         # Items shorter than a shingle bring their own width, so there are at most shingle_words of them.
         widths = sorted(row.width for row in item_shingles.select("width").distinct().collect())
         doc_shingles = _doc_shingles(docs, widths or [rule.shingle_words])
@@ -78,17 +86,24 @@ def _report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFra
         sightings = materialize(_sightings(doc_shingles, prefixes, rule))
 
         candidates = pair_join(sightings.filter("maybe_known"), prefixes, ["shingle"])
-        spans = merge_spans(_verified(_within_bounds(candidates)), F.collect_set("item_id").alias("item_ids"))
+        spans = merge_spans(_verified(_within_bounds(candidates)), F.collect_set("item_set").alias("item_sets"))
         hits = spans.groupBy("doc").agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+            F.array_distinct(F.flatten(F.collect_list("item_sets"))).alias("item_sets"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
         )
         lengths = sightings.filter("position = 0").groupBy("doc").agg(F.max("n_words").cast("long").alias("n_words"))
         report = lengths.join(hits, "doc", "left").fillna(0, "n_hit")
-        lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")}
         contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * rule.hit_percent)
-        return keep(report.withColumns({**lists, "contaminated": contaminated}))
+        return keep(report.withColumns({"spans": F.coalesce("spans", F.array()), "contaminated": contaminated}))
+
+
+def _items_hit(report: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each ``doc`` with hits. A set of items counts once, however often it was hit."""
+    spelled = item_windows.withColumn("window", F.array_join("window", " "))
+    members = materialize(spread_join(spelled, _distinct_windows(spelled), ["window"]).drop("window").distinct())
+    named = pair_join(report.select("doc", F.explode("item_sets").alias("item_set")), members, ["item_set"])
+    return named.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _words() -> Column:
@@ -102,16 +117,25 @@ def _stretches(words: str, width: Column) -> Column:
     return F.transform(starts, lambda start: F.slice(words, start, width))
 
 
-def _item_shingles(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each ``shingle`` of each distinct ``window`` of an item."""
+def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``item_id`` with each of its distinct windows."""
     items = computed_once(benchmark.select("item_id", "text"), words=_words()).filter(F.size("words") > 0)
-    windows = items.select("item_id", F.explode(_stretches("words", F.lit(rule.window_words))).alias("window"))
+    return items.select("item_id", F.explode(_stretches("words", F.lit(rule.window_words))).alias("window")).distinct()
+
+
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """Each ``window`` once, with a hash of all the items that have it as ``item_set``."""
+    return item_windows.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+
+
+def _item_shingles(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each ``shingle`` of each ``window``."""
     width = F.least(F.size("window"), F.lit(rule.shingle_words))
     count = F.size("window") - width + 1
     needed = F.ceil(F.round(count * rule.containment, 9)).cast("int")
     # One shingle of a passage can stand for all its repeats in the window.
     repeats = count - F.size(F.array_distinct(_stretches("window", width)))
-    sized = windows.distinct().withColumns(
+    sized = windows.withColumns(
         {"width": width, "needed": needed, "slack": count - needed, "fewest_words": needed - repeats + width - 1}
     )
     shingles = sized.select("*", F.posexplode(_stretches("window", F.col("width"))).alias("offset", "shingle"))
@@ -131,7 +155,7 @@ def _rarest_prefixes(item_shingles: DataFrame, doc_shingles: DataFrame) -> DataF
     """Of each window, the ``slack + 1`` shingles that occur least often in the whole corpus."""
     screened = BloomFilter.for_broadcast(item_shingles, "shingle").mark(doc_shingles.select("shingle"), "shingle")
     frequencies = screened.filter("maybe_known").groupBy("shingle").agg(F.count("*").alias("frequency"))
-    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     counted = spread_join(item_shingles, frequencies, ["shingle"], "left")
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.filter("rank <= slack + 1").drop("frequency", "rank")
@@ -176,4 +200,4 @@ def _verified(candidates: DataFrame) -> DataFrame:
     holds_enough = F.size(F.filter(_stretches("window", width), is_held)) >= F.col("needed")
     # Holding every shingle in its place is being equal, which is far quicker to tell.
     matches = passages.filter(F.when(slack > 0, holds_enough).otherwise(F.col("passage") == F.col("window")))
-    return matches.select("doc", "item_id", "start", (F.col("start") + F.size("passage")).alias("end"))
+    return matches.select("doc", "item_set", "start", (F.col("start") + F.size("passage")).alias("end"))

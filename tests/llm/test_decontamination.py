@@ -53,6 +53,23 @@ def test_matches_brute_force_where_shingles_repeat_a_lot(cluster_like, rule):
     assert_rows(found.drop("spans"), [(doc_id, *by_hand(text, items, rule)) for doc_id, text in docs])
 
 
+def test_an_instruction_of_many_items_that_a_document_repeats_is_not_paired_out(any_route):
+    instruction = " ".join(f"rule{number}" for number in range(40))
+    items = [(number, f"{instruction} question{number}") for number in range(1_000)]
+    items.append((1_000, "a question alone"))
+    # Pairing every occurrence of the instruction's 28 windows with every item would make 140 million rows.
+    docs = [(1, f"{instruction} gap " * 5_000), (2, f"{instruction} question7"), (3, "A question alone?"), (4, "none")]
+    assert_rows(
+        contamination(documents(any_route, docs), benchmark(any_route, items)).drop("spans"),
+        [
+            (1, 205_000, 200_000, list(range(1_000)), True),
+            (2, 41, 41, list(range(1_000)), True),
+            (3, 3, 3, [1_000], True),
+            (4, 1, 0, [], False),
+        ],
+    )
+
+
 def test_boundaries_and_odd_rows(spark):
     item = " ".join(f"é{number}" for number in range(14))
     thirteen, twelve = item.rsplit(" ", 1)[0], item.rsplit(" ", 2)[0]
