@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import month_of
-from tallygate.operators.joins import join_on
+from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ordered import along, group_sum, row_place, running_sum, top_per_group
 from tallygate.plans.tickets import most_tickets_first, require_top_n, sold_orders
 from tallygate.sources.folders import materialize
@@ -51,6 +51,6 @@ def _previous_places(leaders: DataFrame, totals: DataFrame) -> DataFrame:
     )
     up_to_leader = """total_barcodes > leader_total
         OR total_barcodes = leader_total AND (leader_id IS NULL OR customer_id <= leader_id)"""
-    # At most top_n rows per calendar month.
-    rivals = earlier.join(F.broadcast(own), "order_month").filter(up_to_leader)
+    # Stored, so that its true size decides between a broadcast and salting the months.
+    rivals = spread_join(earlier, materialize(own), ["order_month"]).filter(up_to_leader)
     return rivals.groupBy("order_month", "place").agg(F.count("*").alias("previous_place"))
