@@ -28,8 +28,9 @@ from tallygate.operators.bloom import BloomFilter
 from tallygate.operators.joins import pair_join, spread_join
 from tallygate.sources.folders import materialize, workspace
 
-# Digits, the letters a-z and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, the letters a-z and everything beyond ASCII. Java looks listed characters up in a table; written as negated
+# ranges, the same class matches up to twenty times slower.
+_WORD = "[" + string.digits + string.ascii_lowercase + r"\x{80}-\x{10FFFF}]+"
 
 
 @dataclass(frozen=True)

@@ -70,6 +70,12 @@ def test_an_instruction_of_many_items_that_a_document_repeats_is_not_paired_out(
     )
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    docs = [(code, f"a{chr(code)}b") for code in [*range(0x101), 0x2028, 0xFFFF, 0x1F600, 0x10FFFF]]
+    found = contamination(documents(spark, docs), benchmark(spark, [(1, "a b")]))
+    assert_rows(found.drop("spans"), [(code, *by_hand(text, [(1, "a b")], OverlapRule())) for code, text in docs])
+
+
 def test_boundaries_and_odd_rows(spark):
     item = " ".join(f"é{number}" for number in range(14))
     thirteen, twelve = item.rsplit(" ", 1)[0], item.rsplit(" ", 2)[0]
