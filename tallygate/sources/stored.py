@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, StructType
 from tallygate.errors import StorageError
 from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ranges import covering_filters
+from tallygate.operators.sizing import partition_by
 from tallygate.operators.skew import reads_little, source_bytes
 from tallygate.sources.folders import folder_numbers, materialize, publish
 
@@ -68,9 +69,17 @@ class AppendTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one batch unless it is there already, and return it as stored."""
-        self._publish(rows.to(self._fields), f"{self.path}/batch={batch}")
+    def require_history(self, batch: int) -> None:
+        """Refuse to go on with ``batch`` if this table, which every batch adds to, lacks the one before."""
+        if batch > 0 and batch - 1 not in self.batches():
+            raise StorageError(f"{self.path} lacks batch {batch - 1}. Start the job again in a new folder.")
+
+    def write(self, rows: DataFrame, batch: int, as_partitioned: bool = False) -> DataFrame:
+        """Store one batch unless it is there already, and return it as stored.
+
+        ``as_partitioned`` spares a shuffle for rows that come in ranges of the first column, or are never looked up.
+        """
+        self._publish(rows.to(self._fields), f"{self.path}/batch={batch}", as_partitioned)
         if batch > 0 and batch % self.snapshot_every == 0:
             oldest, newer = self._layers(before=batch + 1)
             if 2 * source_bytes(self.read_batches(newer)) >= source_bytes(oldest):
@@ -107,11 +116,11 @@ class AppendTable:
         # Written down, so that the history is searched once however often the caller reads what was found.
         return materialize(spread_join(nearby, wanted, [column], "left_semi", null_safe=True))
 
-    def _publish(self, rows: DataFrame, folder: str) -> None:
+    def _publish(self, rows: DataFrame, folder: str, as_partitioned: bool = False) -> None:
         key = self._fields[0]
-        if isinstance(key.dataType, IntegralType) and not reads_little(rows):
+        if not as_partitioned and isinstance(key.dataType, IntegralType) and not reads_little(rows):
             # Each file gets its own range of keys. The hash lets a hot key span several.
-            rows = rows.repartitionByRange(key.name, F.xxhash64(*self._fields.names))
+            rows = partition_by(rows, key.name, F.xxhash64(*self._fields.names), ranged=True)
         writer = rows.sortWithinPartitions(key.name).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         publish(self.spark, folder, writer.parquet)
 

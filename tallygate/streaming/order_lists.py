@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.functions.text import list_to_text
-from tallygate.operators.joins import spread_join
+from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ordered import ordered_lists
+from tallygate.operators.sizing import aggregate_by
 from tallygate.plans.tickets import claimed_barcodes, order_claims
 from tallygate.session import side_by_side
+from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
-from tallygate.streaming import sightings
 from tallygate.streaming.job import StreamJob, interleave
+from tallygate.streaming.sightings import Sightings
 
 _FIELDS = ("seq", "order_id")
 
@@ -21,12 +23,13 @@ _FIELDS = ("seq", "order_id")
 class LiveOrderLists(StreamJob):
     """The valid barcodes of every order. A barcode is taken back when its duplicate turns up.
 
-    Spark's state tells which barcodes are repeats. A batch rebuilds only the lists of orders that it gave a row,
+    A table sorted by barcode tells which are repeats. A batch rebuilds only the lists of orders that it gave a row,
     gave a barcode or took one from, out of tables that are sorted by order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
+        self.sightings = Sightings(spark, f"{folder}/sightings", _FIELDS)
         self.moves = AppendTable(spark, f"{folder}/moves", "order_id bigint, seq bigint, barcode bigint, move int")
         schema = "order_id bigint, customer_id bigint, order_rows bigint"
         self.claims = AppendTable(spark, f"{folder}/claims", schema)
@@ -38,26 +41,30 @@ class LiveOrderLists(StreamJob):
             orders.filter("order_id IS NOT NULL").select("order_id", "customer_id"),
             barcodes.filter("barcode IS NOT NULL").select("barcode", "seq", "order_id"),
         )
-        return [self._each_batch_with_totals(rows, sightings.folded(rows.filter("NOT is_order"), _FIELDS), self._apply)]
+        return [self._each_batch(rows, self._apply)]
 
     def read(self) -> DataFrame:
         return self.lists.read()
 
-    def _apply(self, rows: DataFrame, totals: DataFrame, batch: int) -> None:
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        orders = rows.filter("is_order").select("order_id", "customer_id")
         new_claims, new_moves = side_by_side(
             self.spark,
-            lambda: self.claims.write(order_claims(rows.filter("is_order")), batch),
-            lambda: self.moves.write(_moves(rows.filter("NOT is_order"), totals), batch),
+            # Stored, because every pass over the batch reads its barcodes as well.
+            lambda: self.claims.write(order_claims(materialize(orders)), batch),
+            lambda: self.moves.write(_moves(*self.sightings.record(rows.filter("NOT is_order"), batch)), batch),
         )
         touched = new_claims.select("order_id").union(new_moves.select("order_id"))
 
         moves = self.moves.lookup(touched, before=batch).unionByName(new_moves)
-        valid = moves.filter("move > 0").join(moves.filter("move < 0").select("barcode"), "barcode", "left_anti")
+        # Usually few. Spark sees how few only once they are stored, and then spares the moves a shuffle.
+        taken = materialize(moves.filter("move < 0").select("barcode"))
+        valid = join_on(moves.filter("move > 0"), taken, ["barcode"], "left_anti", sized=True)
         barcodes = ordered_lists(valid, ["order_id"], "barcode", ["seq"], "barcodes")
         claim_rows = self.claims.lookup(touched, before=batch).unionByName(new_claims)
-        claims = claim_rows.groupBy("customer_id", "order_id").agg(F.sum("order_rows").alias("order_rows"))
+        claims = aggregate_by(claim_rows, ["customer_id", "order_id"], F.sum("order_rows").alias("order_rows"))
         lists = (
-            spread_join(claims, barcodes, ["order_id"], "left", probe=claim_rows)
+            spread_join(claims, barcodes, ["order_id"], "left", probe=claim_rows, sized=True)
             .withColumn("barcodes", claimed_barcodes())
             .select(
                 "customer_id",
@@ -67,13 +74,12 @@ class LiveOrderLists(StreamJob):
                 list_to_text("barcodes").alias("barcodes"),
             )
         )
-        self.lists.write(lists, batch)
+        self.lists.write(lists, batch, as_partitioned=True)
 
 
-def _moves(barcodes: DataFrame, totals: DataFrame) -> DataFrame:
+def _moves(own: DataFrame, earlier: DataFrame) -> DataFrame:
     """A barcode's first row puts it on that row's order, and its second takes it off that order again."""
-    given = totals.filter("copies = 1 AND order_id_count = 1").selectExpr("barcode", *_FIELDS, "1 AS move")
-    repeats = totals.filter("copies > 1")
-    again = spread_join(barcodes, repeats.select("barcode"), ["barcode"], "left_semi")
-    taken = sightings.before_and_after(again, repeats, _FIELDS).filter("earlier_copies = 1 AND order_id IS NOT NULL")
-    return given.union(taken.selectExpr("barcode", *_FIELDS, "-1"))
+    sold_once = "copies = 1 AND order_id IS NOT NULL"
+    given = join_on(own.filter(sold_once), earlier.select("barcode"), ["barcode"], "left_anti", sized=True)
+    taken = earlier.filter(sold_once)
+    return given.selectExpr("barcode", *_FIELDS, "1 AS move").union(taken.selectExpr("barcode", *_FIELDS, "-1"))

@@ -9,9 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.operators.sizing import aggregate_by
+from tallygate.sources.stored import AppendTable
+
+
+class Sightings:
+    """Each batch's barcodes with their ``copies``. Where that is 1, the integer ``fields`` are those of the one row."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str]):
+        self.fields = fields
+        self.table = AppendTable(spark, path, ", ".join(f"{name} bigint" for name in ("barcode", "copies", *fields)))
+
+    def record(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Return its barcodes as it saw them, and those of them that earlier batches saw as they did."""
+        self.table.require_history(batch)
+        own = self.table.write(self._per_barcode(rows, F.count("*"), ranged=True), batch, as_partitioned=True)
+        return own, self._per_barcode(self.table.lookup(own.select("barcode"), before=batch), F.sum("copies"))
+
+    def _per_barcode(self, rows: DataFrame, copies: Column, ranged: bool = False) -> DataFrame:
+        fields = (F.min(name).alias(name) for name in self.fields)
+        return aggregate_by(rows, ["barcode"], copies.alias("copies"), *fields, ranged=ranged)
+
 
 def folded(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``barcode`` with its ``copies``, and the XOR and count of the values of each integer field."""

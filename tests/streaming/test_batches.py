@@ -15,7 +15,7 @@ from tallygate.streaming.overdue_orders import OverdueOrders
 from tests.awkward_tables import awkward_tables
 from tests.support import CLUSTER_LIKE, assert_matches_sql, assert_rows, settings, write_tables
 
-# How many of a batch's table writes succeed before the job is stopped: all but the last.
+# How many of a batch's table writes succeed before the job is stopped.
 WRITES_BEFORE_STOP = {
     "stream_reconcile_order_lists": 2,
     "stream_csv_drop_ingest": 0,

@@ -113,7 +113,12 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many rows the tasks of ``action`` read from files, going by an event log in the new ``folder``."""
+    """How many rows the tasks of ``action`` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, action))
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of ``action``, going by an event log in the new ``folder``."""
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -130,7 +135,7 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def files_in(folder: Path) -> dict[Path, int]:
