@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygate.functions.times import day_of
 from tallygate.operators.joins import spread_join
 from tallygate.operators.ordered import top_per_group
-from tallygate.plans.tickets import assigned_barcodes, most_tickets_first, order_claims
+from tallygate.operators.sizing import aggregate_by, partition_by
+from tallygate.plans.tickets import assigned_barcodes, most_tickets_first, order_claims, tickets_per_order
+from tallygate.session import side_by_side
 from tallygate.sources.folders import materialize
 from tallygate.sources.stored import AppendTable, KeyedTable
 from tallygate.streaming.job import StreamJob, interleave
@@ -20,7 +22,7 @@ _MIDNIGHT = "day * 86400L AS midnight"
 class WeeklyBoard(StreamJob):
     """The first ``top_n`` customers of every window of ``days`` days; a window starts at each midnight.
 
-    A batch adds only the sales that it completes: its orders with all barcodes so far, which Spark's state
+    A batch adds only the sales that it completes: its orders with all barcodes so far, which a stored table
     counts, and earlier orders with its barcodes. Just the windows that hold such a sale are ranked again.
     """
 
@@ -30,6 +32,7 @@ class WeeklyBoard(StreamJob):
         self.claims = AppendTable(
             spark, f"{folder}/claims", "order_id bigint, customer_id bigint, day int, order_rows bigint"
         )
+        self.tickets = AppendTable(spark, f"{folder}/tickets", "order_id bigint, tickets bigint")
         # Lookups read keys that lie close together as one range, so a day is filed under its first second.
         self.sales = AppendTable(spark, f"{folder}/sales", "midnight bigint, day int, customer_id bigint, sold bigint")
         self.board = KeyedTable(
@@ -45,21 +48,28 @@ class WeeklyBoard(StreamJob):
             timed.select("order_id", "customer_id", F.unix_date(day_of("ordered_at")).alias("day")),
             assigned_barcodes(barcodes).select("order_id", "barcode"),
         )
-        sold_orders = _per_order(rows).filter("order_rows > 0 AND tickets > 0")
-        return [self._each_batch_with_totals(rows, sold_orders, self._apply)]
+        return [self._each_batch(rows, self._apply)]
 
     def read(self) -> DataFrame:
         return self.board.read()
 
-    def _apply(self, rows: DataFrame, totals: DataFrame, batch: int) -> None:
-        claims = self.claims.write(order_claims(rows.filter("is_order"), by=["day"]), batch)
-        both = totals.alias("total").join(_per_order(rows).alias("own"), "order_id")
-        added = both.filter("own.tickets > 0 AND total.order_rows > own.order_rows").select("order_id", "own.tickets")
-        earlier_claims = self.claims.lookup(added.select("order_id"), before=batch)
-        completed = spread_join(claims, totals.drop("order_rows"), ["order_id"]).unionByName(
-            spread_join(earlier_claims, added, ["order_id"])
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        self.tickets.require_history(batch)
+        orders = rows.filter("is_order").select("order_id", "customer_id", "day")
+        claims, tickets = side_by_side(
+            self.spark,
+            # Stored, because every pass over the batch reads its barcodes as well.
+            lambda: self.claims.write(order_claims(materialize(orders), by=["day"]), batch),
+            lambda: self.tickets.write(tickets_per_order(rows, probe=rows), batch),
         )
-        sold = completed.groupBy("day", "customer_id").agg(F.expr("sum(order_rows * tickets)").alias("sold"))
+        earlier_claims = self.claims.lookup(tickets.select("order_id"), before=batch)
+        earlier_counts = self.tickets.lookup(claims.select("order_id"), before=batch)
+        earlier_tickets = aggregate_by(earlier_counts, ["order_id"], F.sum("tickets").alias("tickets"))
+        completed = spread_join(claims, tickets.unionByName(earlier_tickets), ["order_id"], sized=True).unionByName(
+            spread_join(earlier_claims, tickets, ["order_id"], sized=True)
+        )
+        pairs = F.expr("sum(order_rows * tickets)").alias("sold")
+        sold = aggregate_by(completed, ["day", "customer_id"], pairs, probe=claims.unionByName(earlier_claims))
         new_sales = self.sales.write(sold.selectExpr(_MIDNIGHT, "*"), batch)
         self.board.write(self._rank_windows(new_sales, batch), batch)
 
@@ -67,10 +77,10 @@ class WeeklyBoard(StreamJob):
         starts = materialize(self._in_windows(new_sales.select("day").distinct()).select("start").distinct())
         days = starts.select(F.explode(F.sequence("start", F.col("start") + self.days - 1)).alias("day"))
         # Shuffled by customer before each day is copied into its windows; a batch adds one row per customer and day.
-        sales = self.sales.lookup(days.selectExpr(_MIDNIGHT), batch).unionByName(new_sales).repartition("customer_id")
+        sales = self.sales.lookup(days.selectExpr(_MIDNIGHT), batch).unionByName(new_sales)
         totals = (
-            self._in_windows(sales)
-            .join(starts, "start", "left_semi")
+            self._in_windows(partition_by(sales, "customer_id", growth=self.days))
+            .join(F.broadcast(starts), "start", "left_semi")
             .groupBy(F.date_from_unix_date("start").alias("window_start"), "customer_id")
             .agg(F.sum("sold").alias("total_barcodes"))
         )
@@ -78,7 +88,3 @@ class WeeklyBoard(StreamJob):
 
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("start", F.explode(F.sequence(F.col("day") - self.days + 1, "day")))
-
-
-def _per_order(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(F.count_if("is_order").alias("order_rows"), F.count("barcode").alias("tickets"))

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, write_tables
 NOON = datetime(2024, 1, 5, 12)
 TABLES_PER_JOB = [
     ("stream_reconcile_order_lists", 4),
+    ("stream_top_customers", 4),
 ]
 
 

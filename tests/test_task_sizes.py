@@ -14,6 +14,7 @@ NOON = datetime(2024, 1, 5, 12)
 IDS = range(10**6, 10**6 + 16_000)
 JOBS = [
     "stream_reconcile_order_lists",
+    "stream_top_customers",
 ]
 
 
@@ -39,3 +40,9 @@ def rows_per_task(spark, folder, data_dir: str, name: str) -> list[int]:
 @pytest.mark.parametrize("name", JOBS)
 def test_no_task_receives_a_quarter_of_the_barcodes(spark, tmp_path, busy_dir, name):
     assert max(rows_per_task(spark, tmp_path, busy_dir, name)) < len(IDS) / 4
+
+
+def test_no_task_ranks_a_quarter_of_a_weeks_customers(spark, tmp_path):
+    rows = [(at, at, at, NOON, NOON) for at in IDS]
+    data_dir = write_tables(tmp_path / "data", {"ticket_orders": rows, "barcodes": rows})
+    assert max(rows_per_task(spark, tmp_path, data_dir, "stream_top_customers")) < len(IDS) / 4
