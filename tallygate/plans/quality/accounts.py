@@ -44,7 +44,7 @@ def daily_scorecard(barcodes: DataFrame, orders: DataFrame, lookback_days: int =
         "received_day",
         barcodes.select(day, F.lit(1).alias("barcode_rows")),
         unique_rows(barcodes.select("barcode", day), "barcode").selectExpr("received_day", "1 AS unique_rows"),
-        with_tickets(orders, barcodes).select(
+        with_tickets(orders, barcodes, probe=barcodes).select(
             day, F.lit(1).alias("order_rows"), F.expr("int(tickets = 0)").alias("bare_order_rows")
         ),
     ).withColumn("duplicate_rows", F.col("barcode_rows") - F.col("unique_rows"))

@@ -15,6 +15,7 @@ IDS = range(10**6, 10**6 + 16_000)
 JOBS = [
     "stream_reconcile_order_lists",
     "stream_top_customers",
+    "daily_quality_scorecard",
 ]
 
 
