@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import spread_join
+from tallygate.operators.sizing import aggregate_by
 from tallygate.operators.validation import require_rows, unique_rows
 from tallygate.plans.reconciliation.run import DUPLICATE_POLICIES
 from tallygate.plans.tickets import leaders, order_claims
@@ -31,15 +32,16 @@ def _counts_per_order(barcodes: DataFrame) -> DataFrame:
     """For each policy, the barcode rows it keeps on each order and how many of them have a barcode."""
     kept = {"report": barcodes, "drop": unique_rows(barcodes, "barcode")}
     tagged = reduce(DataFrame.union, (rows.withColumn("policy", F.lit(policy)) for policy, rows in kept.items()))
+    flagged = tagged.selectExpr("order_id", "policy", "barcode IS NOT NULL AS has_barcode")
     counts = []
     for policy in DUPLICATE_POLICIES:
         counts.append(F.expr(f"count_if(policy = '{policy}') AS {policy}_rows"))
-        counts.append(F.expr(f"count_if(policy = '{policy}' AND barcode IS NOT NULL) AS {policy}_tickets"))
-    return tagged.groupBy("order_id").agg(*counts)
+        counts.append(F.expr(f"count_if(policy = '{policy}' AND has_barcode) AS {policy}_tickets"))
+    return aggregate_by(flagged, ["order_id"], *counts, probe=barcodes)
 
 
 def _counts_per_customer(orders: DataFrame, per_order: DataFrame) -> DataFrame:
-    claims = spread_join(order_claims(orders), per_order, ["order_id"], "left", probe=orders)
+    claims = spread_join(order_claims(orders), per_order, ["order_id"], "left", probe=orders, sized=True)
     counts = [F.expr("sum(order_rows) AS order_rows")]
     for policy in DUPLICATE_POLICIES:
         rows, sold = f"{policy}_rows", f"{policy}_tickets"
