@@ -17,6 +17,7 @@ JOBS = [
     "stream_top_customers",
     "daily_quality_scorecard",
     "reconcile_run_report",
+    "key_audit",
 ]
 
 
