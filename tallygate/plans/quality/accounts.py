@@ -7,32 +7,40 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.times import day_of, month_of
 from tallygate.operators.calendar import daily_totals, total_of_days_before
-from tallygate.operators.joins import spread_join
+from tallygate.operators.joins import join_on
+from tallygate.operators.sizing import aggregate_by
 from tallygate.operators.validation import unique_rows, with_copies
 from tallygate.plans.tickets import with_tickets
 
 
 def barcode_ledger(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
     """Barcode rows by month and ``fate``. Every row counts once, also those neither sold nor unused."""
-    order_rows = orders.groupBy("order_id").agg(F.count("*").alias("order_rows"))
+    order_rows = aggregate_by(orders, ["order_id"], F.count("*").alias("order_rows"))
     rows = barcodes.select("barcode", "order_id", month_of("received_at").alias("received_month"))
+    fault = F.expr("CASE WHEN barcode IS NULL THEN 'no_barcode' WHEN copies > 1 THEN 'duplicate' END")
     fate = F.expr(
-        """CASE WHEN barcode IS NULL THEN 'no_barcode'
-                WHEN copies > 1 THEN 'duplicate'
+        """CASE WHEN fault IS NOT NULL THEN fault
                 WHEN order_id IS NULL THEN 'unused'
                 WHEN order_rows IS NULL THEN 'unknown_order'
                 WHEN order_rows > 1 THEN 'repeated_order'
                 ELSE 'sold' END"""
     )
+    judged = with_copies(rows, "barcode").withColumn("fault", fault)
+    # An order is left with one row for each month and fate, so counting these rows counts distinct orders.
+    placed = aggregate_by(judged, ["order_id", "received_month", "fault"], F.count("*").alias("rows"), probe=rows)
     # A barcode that occurs once is distinct without being compared, so only the repeated ones are shuffled.
-    distinct_barcodes = F.expr("count(if(copies = 1, barcode, NULL)) + count(DISTINCT if(copies > 1, barcode, NULL))")
+    repeated = aggregate_by(judged.filter("fault = 'duplicate'"), ["barcode", "received_month"], probe=rows)
     return (
-        spread_join(with_copies(rows, "barcode"), order_rows, ["order_id"], "left", probe=rows)
-        .groupBy("received_month", fate.alias("fate"))
+        join_on(placed, order_rows, ["order_id"], "left", sized=True)
+        .withColumns({"fate": fate, "barcodes": F.expr("if(fault IS NULL, rows, 0)")})
+        .unionByName(
+            repeated.selectExpr("received_month", "'duplicate' AS fate", "1 AS barcodes"), allowMissingColumns=True
+        )
+        .groupBy("received_month", "fate")
         .agg(
-            F.count("*").alias("barcode_rows"),
-            distinct_barcodes.alias("distinct_barcodes"),
-            F.count_distinct("order_id").alias("distinct_orders"),
+            F.sum("rows").alias("barcode_rows"),
+            F.sum("barcodes").alias("distinct_barcodes"),
+            F.count("order_id").alias("distinct_orders"),
         )
     )
 

@@ -18,6 +18,7 @@ JOBS = [
     "daily_quality_scorecard",
     "reconcile_run_report",
     "key_audit",
+    "barcode_ledger",
 ]
 
 
