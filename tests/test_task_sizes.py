@@ -19,6 +19,7 @@ JOBS = [
     "reconcile_run_report",
     "key_audit",
     "barcode_ledger",
+    "reseller_link_distance",
 ]
 
 
