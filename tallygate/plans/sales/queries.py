@@ -19,7 +19,8 @@ def _orders_and_valid_barcodes(spark: SparkSession, data_dir: str) -> tuple[Data
 
 def customer_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buyers by their valid tickets, with the share of all tickets held down to each place."""
-    return rankings.full_ranking(barcodes_per_buyer(*_orders_and_valid_barcodes(spark, data_dir)))
+    totals = barcodes_per_buyer(*_orders_and_valid_barcodes(spark, data_dir), probe=BARCODES.read(spark, data_dir))
+    return rankings.full_ranking(totals)
 
 
 def top_customers_by_month(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
