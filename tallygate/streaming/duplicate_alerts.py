@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.functions.times import from_micros, micros_of
-from tallygate.operators.joins import salted_join
+from tallygate.operators.joins import join_on, salted_join
 from tallygate.operators.skew import hot_by_count
 from tallygate.sources.folders import materialize
 from tallygate.sources.stored import KeyedTable
-from tallygate.streaming import sightings
 from tallygate.streaming.job import StreamJob
+from tallygate.streaming.sightings import Sightings
 
 _FIELDS = ("seq", "order_id", "received_micros")
 
@@ -20,20 +20,20 @@ _FIELDS = ("seq", "order_id", "received_micros")
 class DuplicateAlerts(StreamJob):
     """One alert per repeated barcode, naming its two earliest rows, however far apart they came.
 
-    Spark's state tells which barcodes of a batch are repeats, and the first row of those that are so for the first
+    A table sorted by barcode tells which of a batch are repeats, and the first row of those that are so for the first
     time. A stored alert is read only when its barcode comes yet again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
+        self.sightings = Sightings(spark, f"{folder}/sightings", _FIELDS)
         row = "struct<seq: bigint, order_id: bigint, received_micros: bigint>"
         schema = f"barcode bigint, copies bigint, first {row}, second {row}"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["barcode"])
 
     def start(self, barcodes: DataFrame) -> list[StreamingQuery]:
         rows = barcodes.filter("barcode IS NOT NULL").withColumn("received_micros", micros_of("received_at"))
-        repeats = sightings.folded(rows, _FIELDS).filter("copies > 1")
-        return [self._each_batch_with_totals(rows.select("barcode", *_FIELDS), repeats, self._apply)]
+        return [self._each_batch(rows.select("barcode", *_FIELDS), self._apply)]
 
     def read(self) -> DataFrame:
         detected_at = from_micros(F.greatest("first.received_micros", "second.received_micros"))
@@ -47,10 +47,10 @@ class DuplicateAlerts(StreamJob):
             "detected_at",
         )
 
-    def _apply(self, rows: DataFrame, repeats: DataFrame, batch: int) -> None:
-        hot = hot_by_count(rows, repeats, ["barcode"], "copies")
-        rows = salted_join(rows, repeats.select("barcode"), ["barcode"], hot, "left_semi")
-        changes = materialize(sightings.before_and_after(rows, repeats, _FIELDS))
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        changes = materialize(_repeats(*self.sightings.record(rows, batch)))
+        hot = hot_by_count(rows, changes, ["barcode"], "copies")
+        rows = salted_join(rows, changes.select("barcode"), ["barcode"], hot, "left_semi", sized=True)
         alerted = self.alerts.lookup(changes.filter("earlier_copies > 1").select("barcode"), before=batch)
         candidates = materialize(
             rows.unionByName(changes.filter("earlier_copies = 1").select(*rows.columns)).unionByName(
@@ -63,5 +63,12 @@ class DuplicateAlerts(StreamJob):
         self.alerts.write(later.groupBy(*firsts.columns).agg(_earliest().alias("second")), batch)
 
 
+def _repeats(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's repeated barcodes, with all their ``copies``, their ``earlier_copies`` and the earlier fields."""
+    earlier = earlier.withColumnRenamed("copies", "earlier_copies")
+    both = join_on(own.select("barcode", "copies"), earlier, ["barcode"], "left", sized=True)
+    return both.withColumn("copies", F.expr("copies + coalesce(earlier_copies, 0)")).filter("copies > 1")
+
+
 def _earliest() -> Column:
     return F.struct(*(F.min_by(name, "seq").alias(name) for name in _FIELDS))

@@ -1,8 +1,7 @@
-"""Remembering every barcode in Spark's state store, as a count and the row it had while it was the only one.
+"""Remembering every barcode of a stream, as a count and the row it had while it was the only one.
 
-A streaming aggregation is combined before the shuffle, so the house code burdens no task, but it tells only a key's
-totals after a batch. A row's fields are therefore folded in by XOR, which the batch's own rows undo again. If just
-one row came before, what is left is that row.
+No barcode may ever be forgotten, and Spark's default state store would hold them all in the executors' memory. They
+are kept in a table sorted by barcode instead, of which a batch reads only the pages around its own.
 """
 
 from __future__ import annotations
@@ -32,20 +31,3 @@ class Sightings:
     def _per_barcode(self, rows: DataFrame, copies: Column, ranged: bool = False) -> DataFrame:
         fields = (F.min(name).alias(name) for name in self.fields)
         return aggregate_by(rows, ["barcode"], copies.alias("copies"), *fields, ranged=ranged)
-
-
-def folded(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each ``barcode`` with its ``copies``, and the XOR and count of the values of each integer field."""
-    bits = (F.bit_xor(F.coalesce(name, F.lit(0))).alias(name) for name in fields)
-    counts = (F.count(name).alias(f"{name}_count") for name in fields)
-    return rows.groupBy("barcode").agg(F.count("*").alias("copies"), *bits, *counts)
-
-
-def before_and_after(rows: DataFrame, totals: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The barcodes of ``totals`` with their ``copies`` after a batch of ``rows`` and their ``earlier_copies``.
-
-    Where there was one earlier copy, the ``fields`` are that row's.
-    """
-    both = totals.alias("total").join(folded(rows, fields).alias("own"), "barcode")
-    earlier = (f"if(total.{name}_count > own.{name}_count, total.{name} ^ own.{name}, NULL) {name}" for name in fields)
-    return both.selectExpr("barcode", "total.copies", "total.copies - own.copies AS earlier_copies", *earlier)

@@ -14,6 +14,7 @@ NOON = datetime(2024, 1, 5, 12)
 TABLES_PER_JOB = [
     ("stream_reconcile_order_lists", 4),
     ("stream_top_customers", 4),
+    ("stream_duplicate_alerts", 2),
 ]
 
 
