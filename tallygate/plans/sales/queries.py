@@ -25,8 +25,8 @@ def customer_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_by_month(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """The customers with most valid tickets in each month, with names and their place the month before."""
-    customers = CUSTOMERS.read(spark, data_dir)
-    return rankings.monthly_leaders(*_orders_and_valid_barcodes(spark, data_dir), customers, top_n)
+    customers, barcodes = CUSTOMERS.read(spark, data_dir), BARCODES.read(spark, data_dir)
+    return rankings.monthly_leaders(*_orders_and_valid_barcodes(spark, data_dir), customers, top_n, probe=barcodes)
 
 
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

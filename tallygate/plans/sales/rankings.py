@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.times import month_of
 from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ordered import along, group_sum, row_place, running_sum, top_per_group
+from tallygate.operators.sizing import aggregate_by
 from tallygate.plans.tickets import most_tickets_first, require_top_n, sold_orders
 from tallygate.sources.folders import materialize
 
@@ -26,14 +27,14 @@ def full_ranking(totals: DataFrame) -> DataFrame:
     return ranked.withColumn("running_share", F.try_divide("running_barcodes", "_all")).drop("_all", *order)
 
 
-def monthly_leaders(orders: DataFrame, barcodes: DataFrame, customers: DataFrame, top_n: int = 5) -> DataFrame:
+def monthly_leaders(
+    orders: DataFrame, barcodes: DataFrame, customers: DataFrame, top_n: int = 5, probe: DataFrame | None = None
+) -> DataFrame:
     """Each month's first ``top_n`` customers with their names and their place the month before."""
     require_top_n(top_n)
-    totals = materialize(
-        sold_orders(orders.filter("ordered_at IS NOT NULL"), barcodes)
-        .groupBy(month_of("ordered_at").alias("order_month"), "customer_id")
-        .agg(F.sum("tickets").alias("total_barcodes"))
-    )
+    dated = orders.filter("ordered_at IS NOT NULL").withColumn("order_month", month_of("ordered_at"))
+    sold, total = sold_orders(dated, barcodes, probe), F.sum("tickets").alias("total_barcodes")
+    totals = materialize(aggregate_by(sold, ["order_month", "customer_id"], total, probe=dated))
     leaders = materialize(top_per_group(totals, ["order_month"], most_tickets_first(), top_n))
     placed = join_on(leaders, _previous_places(leaders, totals), ["order_month", "place"], "left")
     # Narrowed first, because an outer join cannot broadcast the few leaders that it preserves.

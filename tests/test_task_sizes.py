@@ -22,6 +22,7 @@ JOBS = [
     "reseller_link_distance",
     "customer_ticket_ranking",
     "stream_duplicate_alerts",
+    "top_customers_by_month",
 ]
 
 
