@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.text import list_to_text
-from tallygate.operators.joins import spread_join
+from tallygate.operators.joins import join_on
 from tallygate.operators.ordered import ordered_lists
 from tallygate.operators.validation import drop_null_rows
 from tallygate.plans.corrections.tables import STARTING_BATCH, barcode_table, order_table
@@ -39,51 +39,59 @@ class PublishedLists:
         """Merge both feeds and return the :meth:`differences`. Catches up on a refresh that was stopped."""
         pending = self.lists.next_batch()
         batch = max(pending, self.barcodes.rows.next_batch(), self.orders.rows.next_batch())
-        with workspace(self.spark):
-            side_by_side(
+        with workspace(self.spark) as keep:
+            (replaced, _), _ = side_by_side(
                 self.spark,
-                lambda: self.barcodes.merge(barcode_changes, batch),
+                lambda: self.barcodes.replace(barcode_changes, batch),
                 lambda: self.orders.merge(order_changes, batch),
             )
-            touched = materialize(self._orders_touched_since(pending))
-            held = spread_join(self.barcodes.current(), touched, ["order_id"], "left_semi")
+            touched = materialize(self._orders_touched_since(pending, replaced if pending == batch else None))
+            held = self.barcodes.rows.search(touched).filter("NOT is_deleted").select("barcode", "order_id")
             rebuilt = _build(self.orders.rows.lookup(touched).filter("NOT is_deleted"), materialize(held))
-            different = _old_and_new(self.lists.lookup(touched), rebuilt).filter(
-                "NOT (old_customer_id <=> new_customer_id AND old_barcodes <=> new_barcodes)"
-            )
+            same = "old_customer_id <=> new_customer_id AND old_barcodes <=> new_barcodes"
+            different = keep(_old_and_new(self.lists.lookup(touched), rebuilt).filter(f"NOT ({same})"))
             self.lists.write(
                 different.selectExpr("order_id", "new_customer_id AS customer_id", "new_barcodes AS barcodes"), batch
             )
-        return self.differences(batch)
+        return _with_change_kind(different)
 
     def differences(self, batch: int) -> DataFrame:
         """The lists that one refresh added, removed or changed, which are those to send again."""
         new = self.lists.read_batches([batch])
-        return _old_and_new(self.lists.lookup(new.select("order_id"), before=batch), new).selectExpr(
-            "order_id",
-            """CASE WHEN old_barcodes IS NULL THEN 'added'
-                    WHEN new_barcodes IS NULL THEN 'removed'
-                    ELSE 'changed' END AS change_kind""",
-            "old_customer_id",
-            "new_customer_id",
-            "old_barcodes",
-            "new_barcodes",
-        )
+        return _with_change_kind(_old_and_new(self.lists.lookup(new.select("order_id"), before=batch), new))
 
     def read(self) -> DataFrame:
         return drop_null_rows(self.lists.read(), "barcodes")
 
-    def _orders_touched_since(self, batch: int) -> DataFrame:
-        """The orders that changed themselves, gained a barcode or lost one."""
+    def _orders_touched_since(self, batch: int, left_behind: DataFrame | None) -> DataFrame:
+        """The orders that changed themselves, gained a barcode or lost one.
+
+        ``left_behind`` are the barcode rows that gave way since then; they are looked up unless given.
+        """
         moved = self.barcodes.changed_since(batch)
-        left_behind = self.barcodes.rows.lookup(moved.select("barcode"), before=batch)
+        if left_behind is None:
+            left_behind = self.barcodes.rows.lookup(moved.select("barcode"), before=batch)
         orders = self.orders.changed_since(batch).select("order_id")
         return orders.union(moved.select("order_id")).union(left_behind.select("order_id")).dropna().distinct()
 
 
 def _build(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     lists = ordered_lists(drop_null_rows(barcodes, "order_id"), ["order_id"], "barcode", [], "barcodes")
-    return lists.join(orders, "order_id").select("order_id", "customer_id", list_to_text("barcodes").alias("barcodes"))
+    owned = join_on(lists, orders, ["order_id"], sized=True)
+    return owned.select("order_id", "customer_id", list_to_text("barcodes").alias("barcodes"))
+
+
+def _with_change_kind(different: DataFrame) -> DataFrame:
+    return different.selectExpr(
+        "order_id",
+        """CASE WHEN old_barcodes IS NULL THEN 'added'
+                WHEN new_barcodes IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_kind""",
+        "old_customer_id",
+        "new_customer_id",
+        "old_barcodes",
+        "new_barcodes",
+    )
 
 
 def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:

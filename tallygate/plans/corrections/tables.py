@@ -29,8 +29,8 @@ class CorrectedTable:
 
     def start(self, export: DataFrame) -> None:
         """Begin with the export's rows whose key is not null and occurs once, unless that has been done."""
-        valid = valid_key_rows(export.select(self.key, self.value), self.key)
-        self.rows.write(as_starting_changes(valid), STARTING_BATCH)
+        valid = valid_key_rows(export.select(self.key, self.value), self.key, ranged=True)
+        self.rows.write(as_starting_changes(valid), STARTING_BATCH, as_partitioned=True)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Apply changes, quarantine those without a key, and return the ones that took effect."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tallygate.errors import StorageError
+from tallygate.functions.columns import computed_once
 from tallygate.operators.joins import join_on, spread_join
 from tallygate.operators.ranges import covering_filters
 from tallygate.operators.sizing import partition_by
@@ -113,8 +114,11 @@ class AppendTable:
             return spread_join(rows, wanted.distinct(), [column], "left_semi", null_safe=True)
         wanted = materialize(wanted.distinct())
         nearby = reduce(DataFrame.union, map(rows.filter, covering_filters(wanted, column)), rows.limit(0))
+        # Otherwise Spark would move the join below the union, and hash the wanted values once for each filter.
+        nearby = computed_once(nearby.withColumnRenamed(column, "_key"), **{column: F.col("_key")})
+        found = spread_join(nearby, wanted, [column], "left_semi", null_safe=True, sized=True)
         # Written down, so that the history is searched once however often the caller reads what was found.
-        return materialize(spread_join(nearby, wanted, [column], "left_semi", null_safe=True))
+        return materialize(found.select(*rows.columns))
 
     def _publish(self, rows: DataFrame, folder: str, as_partitioned: bool = False) -> None:
         key = self._fields[0]
@@ -153,12 +157,11 @@ class KeyedTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. The oldest layer, usually by far the largest, is filtered but not regrouped."""
-        oldest, newer = self._layers(before)
-        if not newer:
-            return oldest.drop("batch")
-        changed = self._scan(self.path, newer)
-        untouched = join_on(oldest, changed.select(*self.keys), self.keys, "left_anti", null_safe=True)
-        return untouched.drop("batch").unionByName(self._newest(changed) if newer[1:] else changed.drop("batch"))
+        return self._current(before, lambda rows: rows)
+
+    def search(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """:meth:`lookup` for distinct, non-null values of a column that may change. It scans the whole table."""
+        return self._current(before, lambda rows: spread_join(rows, wanted, wanted.columns, "left_semi", sized=True))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that have one of the ``wanted`` values in the integer column of that name.
@@ -168,6 +171,15 @@ class KeyedTable(AppendTable):
         found = self._matching(wanted, before)
         return self._newest(found) if self.batches(before)[1:] else found.drop("batch")
 
+    def _current(self, before: int | None, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        oldest, newer = self._layers(before)
+        picked = pick(oldest.drop("batch"))
+        if not newer:
+            return picked
+        changed = self._scan(self.path, newer)
+        untouched = join_on(picked, changed.select(*self.keys), self.keys, "left_anti", null_safe=True, sized=True)
+        return untouched.unionByName(pick(self._newest(changed) if newer[1:] else changed.drop("batch")))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch").alias(name) for name in self._fields.names if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).select(*self._fields.names)

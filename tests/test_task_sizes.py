@@ -54,3 +54,8 @@ def test_no_task_ranks_a_quarter_of_a_weeks_customers(spark, tmp_path):
     rows = [(at, at, at, NOON, NOON) for at in IDS]
     data_dir = write_tables(tmp_path / "data", {"ticket_orders": rows, "barcodes": rows})
     assert max(rows_per_task(spark, tmp_path, data_dir, "stream_top_customers")) < len(IDS) / 4
+
+
+def test_a_refresh_shuffles_the_barcodes_few_times_and_in_small_shares(spark, tmp_path, busy_dir):
+    received = rows_per_task(spark, tmp_path, busy_dir, "order_list_refresh")
+    assert max(received) < len(IDS) / 4 and sum(received) < 5 * len(IDS)
