@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import join_on
-from tallygate.operators.sizing import TASK_BYTES_SETTING, aggregate_by, task_count
+from tallygate.operators.sizing import aggregate_by
+from tallygate.operators.skew import TASK_BYTES_SETTING, task_count
 from tallygate.sources.folders import materialize
 from tests.support import assert_rows, physical_plan, settings
 
